@@ -166,3 +166,52 @@ class RunDefaults:
 
 
 DEFAULTS = RunDefaults()
+
+# Lead attribution (flagship lead detail) ------------------------------------
+
+# utm_source values (exact, lower-cased) and referrer/utm_source substrings that
+# make a Referral event an organic search visit.
+SEARCH_ENGINE_SOURCES = ("google", "bing", "chatgpt", "perplexity", "gemini", "duckduckgo", "yahoo", "yandex", "brave", "claude")
+SEARCH_SOURCE_SUBSTRINGS = ("chatgpt", "perplexity", "gemini")
+SEARCH_REFERRER_SUBSTRINGS = ("google", "bing", "chatgpt", "perplexity", "yahoo", "duckduckgo", "brave", "yandex", "gemini", "claude")
+
+# Google-organic markers: campaign prefixes and medium values.
+GOOGLE_ORGANIC_CAMPAIGN_PREFIXES = ("gbp", "gmb")
+GOOGLE_ORGANIC_MEDIUMS = ("gbp", "gmb", "organic")
+
+# CRM lead-source custom field values and the refined source each maps to.
+LEAD_SOURCE_FIELD_MAP = (
+    ("Walk-in", "Walk-in"),
+    ("Meta Ads", "Paid Social"),
+    ("Social Media DM", "Social media"),
+    ("Website Form", "Organic Search"),
+    ("Chatbot", "Web Chat"),
+    ("Email Marketing", "Email"),
+)
+# Raw contact source values (lower-cased, exact) and their refined source.
+RAW_SOURCE_MAP = (
+    ("check-in app", "Walk-in"),
+    ("fb", "Paid Social"),
+    ("facebook", "Paid Social"),
+    ("ig", "Social media"),
+    ("instagram", "Social media"),
+)
+# Pipelines whose name starts with one of these are legacy imports.
+LEGACY_PIPELINE_PREFIXES = ("Legacy", "Old CRM", "Archive")
+# Appointment titles marking a walk-in (lower-cased substrings).
+WALK_IN_TITLES = ("walk-in", "walk in")
+# Stage that marks junk leads; they are reported as No Activity.
+JUNK_STAGE = "Junk Leads"
+
+# Display groups of refined sources for source summaries.
+DISPLAY_GROUPS = (
+    ("Paid Social", "Paid Leads"),
+    ("Paid Search", "Paid Leads"),
+    ("Organic Search", "Organic Search"),
+    ("Social media", "Social media"),
+    ("Referral", "Referral"),
+    ("Walk-in", "Walk-in"),
+    ("Direct", "Direct"),
+    ("Queries", "Queries"),
+)
+DISPLAY_GROUP_OTHER = "Others"

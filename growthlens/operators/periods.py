@@ -38,7 +38,8 @@ def assign_periods(df: DataFrame, date_col: str | Column, periods: DataFrame) ->
     a row once per period, as intended.
     """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    p = F.broadcast(periods.select("period_id", "tag", F.col("since").alias("_p_since"), F.col("until").alias("_p_until")))
+    extra = [c for c in periods.columns if c not in ("since", "until") and c not in df.columns]
+    p = F.broadcast(periods.select(*extra, F.col("since").alias("_p_since"), F.col("until").alias("_p_until")))
     return df.join(p, (d >= F.col("_p_since")) & (d <= F.col("_p_until")), "inner").drop("_p_since", "_p_until")
 
 
