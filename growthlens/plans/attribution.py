@@ -306,6 +306,7 @@ def conversion_events(wh: Warehouse) -> DataFrame:
         local_date(F.coalesce("last_stage_change_at", "last_status_change_at", "updated_at")).alias("conversion_date"),
         "pipeline_name",
         "stage_name",
+        F.coalesce("last_stage_change_at", "last_status_change_at", "updated_at").alias("conversion_at"),
     )
 
 
