@@ -162,6 +162,8 @@ class RunDefaults:
 
     window: Window = field(default_factory=lambda: Window(dt.date(2026, 4, 1), dt.date(2026, 6, 30)))
     as_of: dt.datetime = dt.datetime(2026, 7, 1, 0, 0, 0)
+    # "Now" of the loading and upkeep jobs: just after the last landed rows.
+    load_as_of: dt.datetime = dt.datetime(2027, 1, 1, 0, 0, 0)
     fx: float = 1.0
 
 

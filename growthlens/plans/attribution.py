@@ -520,6 +520,30 @@ def lead_detail(wh: Warehouse, periods: DataFrame, as_of: dt.datetime) -> DataFr
 
 
 def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
+    url = F.col("page_url")
+    attr_label = lambda c: (
+        F.when(F.lower(c) == "paid social", F.lit("Paid Social"))
+        .when(F.lower(c) == "organic search", F.lit("Organic Search"))
+        .when(F.lower(c) == "referral", F.lit("Referral"))
+        .when(F.lower(c) == "social media", F.lit("Social media"))
+        .when(F.lower(c).isin("direct", "direct traffic"), F.lit("Direct"))
+    )
+    # Helper columns are computed once and referenced by name below, which
+    # keeps the classification expression (and the plan) small.
+    df = df.select(
+        "*",
+        F.lower(F.coalesce(url_param(url, "utm_source"), F.lit(""))).alias("_utm_src"),
+        F.lower(F.coalesce(F.col("referrer"), F.lit(""))).alias("_ref"),
+        _google_organic(
+            F.col("attribution_campaign"), F.col("first_attribution_medium"), F.col("latest_attribution_medium"), F.col("sub_campaign"), url
+        ).alias("_google_organic"),
+        _search_referral(url, F.col("referrer")).alias("_search_ref"),
+        attr_label(F.coalesce(F.col("first_attribution_source"), F.lit(""))).alias("_attr_first"),
+        attr_label(F.coalesce(F.col("latest_attribution_source"), F.lit(""))).alias("_attr_latest"),
+        _map_values(F.col("stored_lead_source"), config.LEAD_SOURCE_FIELD_MAP).alias("_field_src"),
+        _map_values(F.col("raw_source"), config.RAW_SOURCE_MAP, lower=True).alias("_raw_src"),
+        local_date(F.col("a")["date_added"]).alias("_appt_booked_date"),
+    )
     has_sub = F.coalesce(F.col("has_sub"), F.lit(False))
     has_appt = F.col("a").isNotNull()
     has_opp = F.col("pipeline").isNotNull()
@@ -528,23 +552,13 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     chan_not_email = chan.isNotNull() & (chan != "Email")
     chan_absent_or_email = chan.isNull() | (chan == "Email")
     has_email = F.length(F.coalesce(F.col("email"), F.lit(""))) > 0
-    url = F.col("page_url")
     ev = F.col("form_source")
-    ref = F.lower(F.coalesce(F.col("referrer"), F.lit("")))
-    utm_src = F.lower(F.coalesce(url_param(url, "utm_source"), F.lit("")))
+    ref = F.col("_ref")
+    utm_src = F.col("_utm_src")
     sub_campaign = F.lower(F.coalesce(F.col("sub_campaign"), F.lit("")))
-    google_organic = _google_organic(
-        F.col("attribution_campaign"), F.col("first_attribution_medium"), F.col("latest_attribution_medium"), F.col("sub_campaign"), url
-    )
+    google_organic = F.col("_google_organic")
     created_in = F.coalesce(F.col("is_created"), F.lit(False))
     facebook_signal = (chan == "Facebook") | ref.contains("facebook") | ref.contains("fb.") | utm_src.isin("fb", "facebook")
-    attr_label = lambda c: (
-        F.when(F.lower(c) == "paid social", F.lit("Paid Social"))
-        .when(F.lower(c) == "organic search", F.lit("Organic Search"))
-        .when(F.lower(c) == "referral", F.lit("Referral"))
-        .when(F.lower(c) == "social media", F.lit("Social media"))
-        .when(F.lower(c).isin("direct", "direct traffic"), F.lit("Direct"))
-    )
     pipeline = F.coalesce(F.col("pipeline"), F.lit(""))
     sales_or_client = pipeline.startswith("L2C") | pipeline.startswith("CLT")
     legacy = F.lit(False)
@@ -571,7 +585,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         # 5-7: Google organic markers and web event sources
         .when(google_organic, F.lit("Organic Search"))
         .when(ev == "Organic Search", F.lit("Organic Search"))
-        .when((ev == "Referral") & _search_referral(url, F.col("referrer")), F.lit("Organic Search"))
+        .when((ev == "Referral") & F.col("_search_ref"), F.lit("Organic Search"))
         .when(ev == "Referral", F.lit("Referral"))
         .when(ev == "Social media", F.lit("Social media"))
         .when(ev.isin("Direct", "Direct traffic"), F.lit("Direct"))
@@ -587,8 +601,8 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         # 12-13: contact-level canonical source and attribution
         .when(F.col("canonical_source") == "meta_paid", F.lit("Paid Social"))
         .when(F.col("canonical_source").isin("organic_seo", "website_form"), F.lit("Organic Search"))
-        .when(attr_label(F.coalesce(F.col("first_attribution_source"), F.lit(""))).isNotNull(), attr_label(F.col("first_attribution_source")))
-        .when(attr_label(F.coalesce(F.col("latest_attribution_source"), F.lit(""))).isNotNull(), attr_label(F.col("latest_attribution_source")))
+        .when(F.col("_attr_first").isNotNull(), F.col("_attr_first"))
+        .when(F.col("_attr_latest").isNotNull(), F.col("_attr_latest"))
         # 14: had a deal before the period
         .when(F.col("first_opp_date") < F.col("since"), F.lit("Returning Client"))
         # 15: booked directly
@@ -600,8 +614,8 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         # 18: nothing at all
         .when(~has_sub & chan.isNull() & ~has_opp & ~has_appt & ~paid, F.when(created_in, F.lit("Unknown")).otherwise(F.lit("No Activity")))
         # 19: CRM lead-source field, then raw contact source
-        .when(_map_values(F.col("stored_lead_source"), config.LEAD_SOURCE_FIELD_MAP).isNotNull(), _map_values(F.col("stored_lead_source"), config.LEAD_SOURCE_FIELD_MAP))
-        .when(_map_values(F.col("raw_source"), config.RAW_SOURCE_MAP, lower=True).isNotNull(), _map_values(F.col("raw_source"), config.RAW_SOURCE_MAP, lower=True))
+        .when(F.col("_field_src").isNotNull(), F.col("_field_src"))
+        .when(F.col("_raw_src").isNotNull(), F.col("_raw_src"))
         # 20: legacy pipeline
         .when(legacy, F.lit("Unknown"))
         # 21: remaining channels
@@ -621,7 +635,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         .otherwise(F.lit("Other social"))
     )
     a = F.col("a")
-    appt_booked_date = local_date(a["date_added"])
+    appt_booked_date = F.col("_appt_booked_date")
     gate = appt_booked_date >= F.col("lead_date")
     gate_flag = lambda cond: F.when(has_appt & F.coalesce(gate, F.lit(False)) & cond, 1).otherwise(0)
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
@@ -638,7 +652,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         "is_created",
         "is_revived",
         "form_source",
-        F.nullif(F.lower(url_param(url, "utm_source")), F.lit("")).alias("utm_source"),
+        F.nullif(F.col("_utm_src"), F.lit("")).alias("utm_source"),
         F.col("dm_channel"),
         F.when(chan == "Phone/SMS", F.when(F.col("dm_last_type") == "TYPE_SMS", F.lit("SMS")).otherwise(F.lit("Call"))).otherwise(chan).alias("query_channel"),
         social.alias("social_platform"),
@@ -668,3 +682,175 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 def run_lead_detail(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of) -> DataFrame:
     wh = Warehouse.open(spark, root)
     return lead_detail(wh, window_periods(spark, window, with_prior=False), as_of)
+
+
+# ---------------------------------------------------------------- earlier cohorts
+
+UNIFIED_VARIANTS = ("unified", "created", "forecast", "fresh")
+
+
+def _short_source(event_source: Column, canonical: Column) -> Column:
+    """Short source ladder: the latest submission's event source, else the
+    contact's canonical source mapped to a label, else Unknown."""
+    mapped = (
+        F.when(canonical == "meta_paid", F.lit("Paid Social"))
+        .when(canonical.isin("organic_seo", "website_form"), F.lit("Organic Search"))
+        .when(canonical == "referral", F.lit("Referral"))
+        .when(canonical == "chatbot", F.lit("Web Chat"))
+    )
+    return F.coalesce(blank_to_null(event_source), mapped, F.lit("Unknown"))
+
+
+def unified_leads(wh: Warehouse, window: Window) -> DataFrame:
+    """Earlier lead cohorts with shorter source ladders, one row per variant and contact.
+
+    ``unified``: created or revived, booked by meeting date in the window.
+    ``created``: created only, with region and visa buckets.  ``forecast``:
+    created or revived in three source buckets with milestone flags.
+    ``fresh``: any submission in the window, or currently at New Lead.
+    """
+    periods = window_periods(wh.spark, window, with_prior=False)
+    cohort = lead_cohort(wh, periods)
+    c = wh.contacts.select(
+        "contact_id",
+        "city",
+        "visa_type",
+        classify(blank_to_null("source"), config.CANONICAL_SOURCE_RULES, config.CANONICAL_SOURCE_DEFAULT).alias("canonical"),
+    )
+    ls = latest_submission(wh.submissions).select("contact_id", F.col("event_source").alias("ev"))
+    lo, hi = F.lit(window.since), F.lit(window.until)
+    appts = wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
+        F.max(local_date("start_time").between(lo, hi)).alias("met_in_window"),
+        F.max((F.col("canonical_outcome") == "show") & local_date("start_time").between(lo, hi)).alias("showed"),
+    )
+    base = c.join(ls, "contact_id", "left").join(appts, "contact_id", "left")
+    src = _short_source(F.col("ev"), F.col("canonical"))
+    t = lambda col: F.coalesce(F.col(col), F.lit(False))
+    unified = cohort.where(F.col("is_created") | F.col("is_revived")).select("contact_id", "lead_date")
+    created = cohort.where("is_created").select("contact_id", "lead_date")
+    fresh_subs = wh.submissions.where(
+        F.col("contact_id").isNotNull() & local_date("submitted_at").between(lo, hi)
+    ).groupBy("contact_id").agg(F.min(local_date("submitted_at")).alias("lead_date"))
+    at_new = wh.opportunities_named.where(F.col("stage_name") == "New Lead").select("contact_id", F.lit(None).cast("date").alias("lead_date"))
+    fresh = fresh_subs.unionByName(at_new).where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(F.min("lead_date").alias("lead_date"))
+    bucket3 = F.when(src == "Paid Social", F.lit("Paid")).when(src.isin("Organic Search", "Referral", "Direct"), F.lit("Organic")).otherwise(F.lit("Other"))
+    parts = []
+    for name, frame, bucket in (
+        ("unified", unified, src),
+        ("created", created, src),
+        ("forecast", unified, bucket3),
+        ("fresh", fresh, src),
+    ):
+        parts.append(
+            frame.join(base, "contact_id", "left").select(
+                F.lit(name).alias("variant"),
+                "contact_id",
+                "lead_date",
+                bucket.alias("source_bucket"),
+                region_of("city").alias("region"),
+                F.coalesce(blank_to_null("visa_type"), F.lit("Unknown")).alias("visa_bucket"),
+                t("met_in_window").alias("booked"),
+                t("showed").alias("showed"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_unified_leads(spark, root: str, window: Window = DEFAULTS.window) -> DataFrame:
+    return unified_leads(Warehouse.open(spark, root), window)
+
+
+# ---------------------------------------------------------------- source write-back
+
+
+def latest_source_changes(wh: Warehouse) -> DataFrame:
+    """Each contact's stored and computed lead source and the kind of change.
+
+    Generic computed values are upgraded to the latest submission's display
+    name, else the latest-booked appointment's calendar name.  Labels:
+    unchanged, skip, new, overwrite_generic, overwrite_real.
+    """
+    generic = list(config.GENERIC_SOURCES)
+    ls = latest_source(wh).select("contact_id", F.col("latest_source").alias("computed0"))
+    sub = latest_submission(wh.submissions).select("contact_id", F.col("display_name").alias("sub_name"))
+    appt = latest_booked_appointment(wh.appointments).select("contact_id", F.col("calendar_name").alias("cal_name"))
+    j = (
+        wh.contacts.select("contact_id", F.col("stored_lead_source").alias("stored_value"))
+        .join(ls, "contact_id", "left")
+        .join(sub, "contact_id", "left")
+        .join(appt, "contact_id", "left")
+    )
+    is_generic = lambda c: F.coalesce(c.isin(generic), F.lit(False))
+    upgraded = F.when(is_generic(F.col("computed0")), F.coalesce("sub_name", "cal_name", "computed0")).otherwise(F.col("computed0"))
+    j = j.withColumn("computed_value", upgraded)
+    comp, stored = F.col("computed_value"), F.col("stored_value")
+    label = (
+        F.when(comp == stored, F.lit("unchanged"))
+        .when(comp.isNull() | is_generic(comp), F.lit("skip"))
+        .when(stored.isNull() | (stored == ""), F.lit("new"))
+        .when(is_generic(stored), F.lit("overwrite_generic"))
+        .otherwise(F.lit("overwrite_real"))
+    )
+    return j.select("contact_id", "stored_value", "computed_value", label.alias("label"))
+
+
+def source_change_counts(changes: DataFrame) -> DataFrame:
+    """Number of contacts per change label."""
+    return changes.groupBy("label").agg(F.count("*").alias("contacts"))
+
+
+def run_latest_source_changes(spark, root: str) -> DataFrame:
+    return latest_source_changes(Warehouse.open(spark, root))
+
+
+# ---------------------------------------------------------------- UTM carry-over
+
+UTM_KEYS = ("utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term")
+SESSION_GAP_MINUTES = 30
+
+
+def carry_utm(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Carry the latest UTM set of a browsing session onto untagged events.
+
+    ``events`` has ``event_id, visitor_id, event_at, page_url``.  A session
+    ends after ``gap_minutes`` without events (and at the local day's end,
+    which bounds every window partition).  An event whose URL carries any
+    UTM key replaces the whole remembered set; untagged events inherit it.
+    """
+    from pyspark.sql import Window as W
+
+    e = events.where(F.col("visitor_id").isNotNull()).withColumn("_day", local_date("event_at"))
+    by_day = W.partitionBy("visitor_id", "_day").orderBy("event_at", "event_id")
+    gap = (F.col("event_at") - F.lag("event_at").over(by_day)) > F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    e = e.withColumn("_new", F.when(gap, 1).otherwise(0))
+    e = e.withColumn("session_no", F.sum("_new").over(by_day.rowsBetween(W.unboundedPreceding, 0)))
+    url = F.col("page_url")
+    tagged = F.lit(False)
+    for k in UTM_KEYS:
+        tagged = tagged | F.coalesce(url.contains(f"{k}="), F.lit(False))
+    own = F.when(tagged, F.struct(*[url_param(url, k).alias(k) for k in UTM_KEYS]))
+    sess = W.partitionBy("visitor_id", "_day", "session_no").orderBy("event_at", "event_id").rowsBetween(W.unboundedPreceding, 0)
+    carried = e.withColumn("has_own_utm", tagged).withColumn("_set", F.last(own, ignorenulls=True).over(sess))
+    return carried.select(
+        "event_id",
+        "visitor_id",
+        "event_at",
+        F.concat_ws("#", "visitor_id", F.col("_day").cast("string"), F.col("session_no").cast("string")).alias("session_id"),
+        "has_own_utm",
+        *[F.col("_set")[k].alias(k) for k in UTM_KEYS],
+    )
+
+
+def run_carry_utm(spark, root: str) -> DataFrame:
+    """UTM carry-over over submissions: each contact's fills are its page events."""
+    subs = Warehouse.open(spark, root).submissions
+    events = subs.select(
+        F.col("submission_id").alias("event_id"),
+        F.col("contact_id").alias("visitor_id"),
+        F.col("submitted_at").alias("event_at"),
+        "page_url",
+    )
+    return carry_utm(events)

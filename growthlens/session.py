@@ -18,7 +18,13 @@ BASE_CONF = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip per-call Python call-site capture; plans here are built from
+    # thousands of column expressions and the capture dominates build time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A union of differently partitioned children must not claim a partitioning
+    # (avoids a planner mismatch when such a union feeds a sort-merge join).
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
