@@ -477,11 +477,11 @@ def lead_detail(wh: Warehouse, periods: DataFrame, as_of: dt.datetime) -> DataFr
     feats = contact_features(wh)
     # Appointment choice: the latest valid booking in the period, else the latest valid booking.
     valid = wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull()).select(
-        "contact_id", "appointment_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time",
+        "contact_id", "appointment_id", "calendar_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time",
         local_date("date_added").alias("book_date"),
     )
     order = [F.col("date_added").desc_nulls_last(), F.col("appointment_id").desc()]
-    appt_cols = ["appointment_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time"]
+    appt_cols = ["appointment_id", "calendar_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time"]
     latest_any = latest_per_key(valid, ["contact_id"], order).select(
         "contact_id", F.struct(*appt_cols).alias("a_any")
     )
@@ -676,6 +676,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("visa_type").alias("visa"),
         F.coalesce(F.col("opp_owner"), F.col("assigned_user_id")).alias("owner_user_id"),
         "primary_opportunity_id",
+        F.when(gate, a["calendar_id"]).alias("calendar_id"),
     )
 
 

@@ -605,3 +605,127 @@ def run_source_summary(spark, root: str, window: Window = DEFAULTS.window, as_of
     detail = attribution.lead_detail(wh, periods, as_of)
     q = qualified_leads(detail, attribution.campaign_accounts(wh.feeds["ad_insights"]))
     return source_summary(q, attribution.conversions(wh, periods), by)
+
+
+# ---------------------------------------------------------------- lead breakdowns
+
+
+def lead_breakdown(wh: Warehouse, detail: DataFrame, by: str = "source", grain: str = "lead") -> DataFrame:
+    """Leads by source or counsellor, at lead or deal grain, with status mix.
+
+    ``detail`` is one period of lead detail.  The counsellor of a lead is the
+    counsellor of its chosen appointment's calendar; a lead in a booking
+    stage with no calendar goes to its deal owner.
+    """
+    leads = detail.where((F.col("is_created") | F.col("is_revived")) & (F.col("refined_source") != "No Activity"))
+    if by == "source":
+        keyed = leads.withColumn("key", F.col("refined_source"))
+    elif by == "counsellor":
+        cal = F.broadcast(wh.calendars.select("calendar_id", F.col("counsellor_user_id").alias("_cu")))
+        booking_stage = F.lower(F.coalesce(F.col("stage"), F.lit(""))).contains("book")
+        keyed = leads.join(cal, "calendar_id", "left").withColumn(
+            "key",
+            F.coalesce(F.col("_cu"), F.when(booking_stage, F.col("owner_user_id")), F.lit("Unassigned")),
+        )
+    else:
+        raise ValueError(f"unknown breakdown {by!r}")
+    if grain == "lead":
+        agg = keyed.groupBy("key").agg(
+            F.countDistinct("contact_id").alias("contacts"),
+            F.sum("n_opps").cast("bigint").alias("deals"),
+            F.count_if(F.col("status") == "lost").alias("lost"),
+            F.sum("appt_booked").cast("bigint").alias("booked"),
+            F.sum("appt_showed").cast("bigint").alias("showed"),
+            F.count_if(F.col("status") == "open").alias("open"),
+            F.count_if(F.col("status") == "won").alias("won"),
+            F.count_if(F.col("pipeline").isNull()).alias("no_deal"),
+        )
+    elif grain == "deal":
+        deals = wh.opportunities.select("contact_id", "opportunity_id", F.col("status").alias("deal_status"))
+        d = keyed.select("key", "contact_id", "appt_booked", "appt_showed").join(deals, "contact_id", "left")
+        agg = d.groupBy("key").agg(
+            F.countDistinct("contact_id").alias("contacts"),
+            F.countDistinct("opportunity_id").alias("deals"),
+            F.countDistinct(F.when(F.col("deal_status") == "lost", F.col("opportunity_id"))).alias("lost"),
+            F.countDistinct(F.when(F.col("appt_booked") == 1, F.col("contact_id"))).alias("booked"),
+            F.countDistinct(F.when(F.col("appt_showed") == 1, F.col("contact_id"))).alias("showed"),
+            F.countDistinct(F.when(F.col("deal_status") == "open", F.col("opportunity_id"))).alias("open"),
+            F.countDistinct(F.when(F.col("deal_status") == "won", F.col("opportunity_id"))).alias("won"),
+            F.countDistinct(F.when(F.col("opportunity_id").isNull(), F.col("contact_id"))).alias("no_deal"),
+        )
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
+    return agg.select(
+        "key",
+        "contacts",
+        "deals",
+        F.greatest(F.col("deals") - F.col("contacts") + F.col("no_deal"), F.lit(0)).cast("bigint").alias("duplicate_deals"),
+        "lost",
+        "booked",
+        "showed",
+        ratio("contacts", F.sum("contacts").over(W.partitionBy())).alias("share"),
+        "open",
+        "won",
+        "no_deal",
+    )
+
+
+def run_lead_breakdown(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of, by: str = "source", grain: str = "lead") -> DataFrame:
+    wh = Warehouse.open(spark, root)
+    detail = attribution.lead_detail(wh, window_periods(spark, window, with_prior=False), as_of)
+    return lead_breakdown(wh, detail, by, grain)
+
+
+# ---------------------------------------------------------------- campaign economics
+
+
+def campaign_status(status: Column) -> Column:
+    """Active, Inactive or Other from an ad platform's effective status."""
+    s = F.upper(F.coalesce(status, F.lit("")))
+    return F.when(s == "ACTIVE", F.lit("Active")).when(s.isin("PAUSED", "ARCHIVED", "DELETED", "CAMPAIGN_PAUSED"), F.lit("Inactive")).otherwise(F.lit("Other"))
+
+
+def campaign_economics(wh: Warehouse, window: Window, as_of: dt.datetime, fx: float = 1.0) -> DataFrame:
+    """Spend outer-joined to paid leads per campaign key, with unit costs and rates."""
+    ads = wh.ads.where(F.col("date").between(F.lit(window.since), F.lit(window.until))).withColumn(
+        "campaign_key", campaign_key("campaign_name")
+    ).where(F.col("campaign_key").isNotNull())
+    spend = ads.groupBy("campaign_key").agg(
+        (F.sum("spend").cast("double") * fx).alias("spend"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("link_clicks").alias("link_clicks"),
+        F.max(F.struct("date", "effective_status", "campaign_name")).alias("_l"),
+    )
+    detail = attribution.lead_detail(wh, window_periods(wh.spark, window, with_prior=False), as_of)
+    paid = qualified_leads(detail, attribution.campaign_accounts(wh.feeds["ad_insights"])).where(
+        F.col("refined_source") == "Paid Social"
+    )
+    leads = paid.where(F.col("campaign_key").isNotNull()).groupBy("campaign_key").agg(
+        F.count("*").alias("leads"),
+        F.sum("appt_booked").alias("booked"),
+        F.sum("appt_showed").alias("showed"),
+        F.avg(F.when(F.col("appt_booked") == 1, F.greatest(F.datediff("appt_booked_date", "lead_date"), F.lit(0)))).alias("mean_days_to_book"),
+    )
+    j = spend.join(leads, "campaign_key", "full")
+    return j.select(
+        "campaign_key",
+        F.col("_l.campaign_name").alias("campaign_name"),
+        campaign_status(F.col("_l.effective_status")).alias("status"),
+        F.coalesce("spend", F.lit(0.0)).alias("spend"),
+        F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"),
+        F.coalesce("link_clicks", F.lit(0)).cast("bigint").alias("link_clicks"),
+        F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
+        F.coalesce("booked", F.lit(0)).cast("bigint").alias("booked"),
+        F.coalesce("showed", F.lit(0)).cast("bigint").alias("showed"),
+        ratio("spend", "leads").alias("cost_per_lead"),
+        ratio("spend", "booked").alias("cost_per_appointment"),
+        ratio("spend", "link_clicks").alias("cost_per_link_click"),
+        (ratio("spend", "impressions") * 1000).alias("cpm"),
+        ratio("booked", "leads").alias("booking_rate"),
+        ratio("showed", "booked").alias("show_rate"),
+        "mean_days_to_book",
+    )
+
+
+def run_campaign_economics(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of, fx: float = DEFAULTS.fx) -> DataFrame:
+    return campaign_economics(Warehouse.open(spark, root), window, as_of, fx)

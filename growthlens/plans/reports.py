@@ -451,6 +451,6 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 
     Uploaded reports are small single files, so each is read whole.
     """
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("report"), F.col("value").alias("content")
     )

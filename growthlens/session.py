@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # Analysis errors are raised to the caller; do not also log them.
+    jvm = spark._jvm
+    logger = jvm.org.apache.logging.log4j.LogManager.getLogger("DataFrameQueryContextLogger")
+    jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(logger.getName(), jvm.org.apache.logging.log4j.Level.OFF)
     return spark
 
 
