@@ -16,6 +16,11 @@ def scalar_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _SCALAR) and f.name not in exclude]
 
 
+def nested_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of top-level array and struct columns, in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType)) and f.name not in exclude]
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under ``order``.
 
@@ -32,7 +37,8 @@ def current_version(df: DataFrame, key: str | Sequence[str], update_col: str | N
 
     The row with the latest ``landed_at`` wins, then the latest update time;
     any remaining tie is broken by the greatest scalar column values in schema
-    order, so the choice never depends on input order.  With a single key
+    order, then the greatest nested (array, struct) values, so the choice never
+    depends on input order.  With a single key
     column, NULL keys are dropped; with a composite key NULL is a value.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -41,6 +47,7 @@ def current_version(df: DataFrame, key: str | Sequence[str], update_col: str | N
     if update_col:
         order.append(F.col(update_col).desc_nulls_last())
     order += [F.col(c).desc_nulls_last() for c in scalar_columns(df, exclude=tuple(used))]
+    order += [F.col(c).desc_nulls_last() for c in nested_columns(df, exclude=tuple(used))]
     if len(keys) == 1:
         df = df.where(F.col(keys[0]).isNotNull())
     return latest_per_key(df, keys, order)

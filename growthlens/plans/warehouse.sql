@@ -6,7 +6,8 @@ w_contacts_cur AS (
     SELECT * FROM crm_contacts WHERE contact_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY landed_at DESC NULLS LAST, date_updated DESC NULLS LAST,
         contact_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST, date_added DESC NULLS LAST,
-        source DESC NULLS LAST, assigned_to DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST) = 1
+        source DESC NULLS LAST, assigned_to DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST,
+        tags DESC NULLS LAST, custom_fields DESC NULLS LAST, attributions DESC NULLS LAST) = 1
 ),
 w_contacts AS (
     SELECT contact_id, contact_name, email, phone, date_added, date_updated, source,
@@ -70,8 +71,8 @@ w_members AS (
 ),
 w_users AS (
     SELECT user_id,
-        arg_min(CASE WHEN length(trim(name)) > 0 THEN name ELSE first_name || ' ' || last_name END, (calendar_id, pos)) AS full_name,
-        arg_min(first_name, (calendar_id, pos)) AS first_name,
+        arg_min_null(CASE WHEN length(trim(name)) > 0 THEN name ELSE first_name || ' ' || last_name END, (calendar_id, pos)) AS full_name,
+        arg_min_null(first_name, (calendar_id, pos)) AS first_name,
         bool_or(pos = 0) AS is_owner
     FROM w_members GROUP BY user_id
 ),
@@ -98,7 +99,8 @@ w_opps_cur AS (
         contact_id DESC NULLS LAST, name DESC NULLS LAST, pipeline_id DESC NULLS LAST, stage_id DESC NULLS LAST,
         status DESC NULLS LAST, monetary_value DESC NULLS LAST, assigned_to DESC NULLS LAST, source DESC NULLS LAST,
         lost_reason DESC NULLS LAST, days DESC NULLS LAST, created_at DESC NULLS LAST, last_stage_change_at DESC NULLS LAST,
-        last_status_change_at DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST) = 1
+        last_status_change_at DESC NULLS LAST, country DESC NULLS LAST, city DESC NULLS LAST,
+        followers DESC NULLS LAST, contact DESC NULLS LAST) = 1
 ),
 w_opps AS (
     SELECT opportunity_id, contact_id, pipeline_id, stage_id, status,
@@ -145,7 +147,8 @@ w_appts_cur AS (
     SELECT * FROM crm_appointments WHERE appointment_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY landed_at DESC NULLS LAST,
         contact_id DESC NULLS LAST, calendar_id DESC NULLS LAST, appointment_status DESC NULLS LAST,
-        start_time DESC NULLS LAST, end_time DESC NULLS LAST, date_added DESC NULLS LAST, title DESC NULLS LAST) = 1
+        start_time DESC NULLS LAST, end_time DESC NULLS LAST, date_added DESC NULLS LAST, title DESC NULLS LAST,
+        payment_details DESC NULLS LAST, payment DESC NULLS LAST, meta_payment DESC NULLS LAST) = 1
 ),
 w_appts AS (
     SELECT a.appointment_id, a.contact_id, a.calendar_id, c.calendar_name, a.appointment_status,
@@ -262,7 +265,8 @@ w_ads_cur AS (
         QUALIFY row_number() OVER (PARTITION BY account_id, campaign_id, date_start, country ORDER BY landed_at DESC NULLS LAST,
             campaign_name DESC NULLS LAST, objective DESC NULLS LAST, effective_status DESC NULLS LAST, spend DESC NULLS LAST,
             impressions DESC NULLS LAST, reach DESC NULLS LAST, frequency DESC NULLS LAST, clicks DESC NULLS LAST,
-            inline_link_clicks DESC NULLS LAST, ctr DESC NULLS LAST, cpc DESC NULLS LAST, cpm DESC NULLS LAST) = 1
+            inline_link_clicks DESC NULLS LAST, ctr DESC NULLS LAST, cpc DESC NULLS LAST, cpm DESC NULLS LAST,
+            actions DESC NULLS LAST, video_thruplay_watched_actions DESC NULLS LAST) = 1
     )
 ),
 w_ad_action_sums AS (
