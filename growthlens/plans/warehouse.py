@@ -26,8 +26,34 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Normalize the raw feeds under ``root`` on the fly."""
         return cls(Feeds(spark, root))
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store_root: str, feeds_root: str | None = None) -> "Warehouse":
+        """Read the current-state tables a refresh committed under ``store_root``.
+
+        Jobs then scan pruned, already-normalized Parquet instead of
+        re-deriving current versions from every landed pull.  Raw feeds (used
+        by the few jobs that read all landed versions) come from
+        ``feeds_root`` when given, else from the stored current raw rows.
+        """
+        from growthlens.operators.tables import SnapshotStore
+        from growthlens.plans.refresh import PUBLISHED
+
+        store = SnapshotStore(spark, store_root)
+        raw = {}
+        if feeds_root is None:
+            for name in store.tables():
+                if name.startswith("raw_"):
+                    raw[name[4:]] = store.read(name)
+        wh = cls(Feeds(spark, feeds_root, raw))
+        for table, prop in PUBLISHED.items():
+            df = store.read(table)
+            if df is not None:
+                wh.__dict__[prop] = df
+        return wh
+
     # dimensions -------------------------------------------------------
     @cached_property
     def stages(self) -> DataFrame:
