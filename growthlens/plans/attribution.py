@@ -90,37 +90,55 @@ def latest_counted_submission(subs: DataFrame) -> DataFrame:
     )
 
 
-def lead_cohort(wh: Warehouse, periods: DataFrame) -> DataFrame:
-    """Contacts that count as leads in each period.
+SUBMISSION_FIELDS = ("submitted_at", "submission_id", "kind", "event_source", "campaign", "utm_content", "session_source", "page_url", "referrer", "display_name")
+APPOINTMENT_FIELDS = ("date_added", "appointment_id", "calendar_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "start_time")
 
-    In the cohort: created in the period, or the all-time latest counted
-    submission is in it, or a valid appointment was booked in it.  Returns
-    ``period_id, tag, since, contact_id, lead_date, created_date, is_created,
-    is_revived, booked_in_range``.
+
+def submission_facts(subs: DataFrame) -> DataFrame:
+    """Per contact, in one aggregation: the latest submission and the latest
+    counted submission (surveys and named non-internal forms).
+
+    ``max`` of a struct led by (submitted_at, submission_id) picks the latest
+    row, ties to the greatest id; it aggregates partially before the shuffle.
     """
-    contacts = _not_bot(wh.contacts).select("contact_id", local_date("date_added").alias("created_date"))
-    last_sub = (
-        wh.submissions.where(F.col("contact_id").isNotNull() & counted_submission())
-        .groupBy("contact_id")
-        .agg(F.max("submitted_at").alias("last_sub_at"))
-        .select("contact_id", local_date("last_sub_at").alias("sub_date"))
+    s = subs.where(F.col("contact_id").isNotNull())
+    payload = F.struct(*[F.col(c) for c in SUBMISSION_FIELDS])
+    return s.groupBy("contact_id").agg(
+        F.max(payload).alias("sub_any"),
+        F.max(F.when(counted_submission(), payload)).alias("sub_counted"),
     )
-    bookings = wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull()).select(
-        "contact_id", local_date("date_added").alias("book_date")
+
+
+def valid_appointments(appts: DataFrame) -> DataFrame:
+    return appts.where(F.col("is_valid") & F.col("contact_id").isNotNull()).select(
+        "contact_id", F.struct(*[F.col(c) for c in APPOINTMENT_FIELDS]).alias("a"), local_date("date_added").alias("book_date")
     )
-    p = periods.select("period_id", "tag", "since", "until")
-    created_in = assign_periods(contacts, "created_date", p).select("contact_id", "period_id", F.lit(True).alias("c"), F.lit(None).cast("date").alias("b"))
-    sub_in = assign_periods(last_sub, "sub_date", p).select("contact_id", "period_id", F.lit(False).alias("c"), F.lit(None).cast("date").alias("b"))
-    booked_in = assign_periods(bookings, "book_date", p).select("contact_id", "period_id", F.lit(False).alias("c"), F.col("book_date").alias("b"))
-    hits = (
-        created_in.unionByName(sub_in)
-        .unionByName(booked_in)
+
+
+def bookings_in_periods(appts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per contact and period: first valid booking date and the latest valid booking."""
+    p = periods.select("period_id", "since", "until")
+    return (
+        assign_periods(valid_appointments(appts), "book_date", p)
         .groupBy("contact_id", "period_id")
-        .agg(F.min("b").alias("first_booking"))
+        .agg(F.min("book_date").alias("first_booking"), F.max("a").alias("a_in"))
+    )
+
+
+def _cohort(contacts: DataFrame, subs_facts: DataFrame, booked: DataFrame, periods: DataFrame) -> DataFrame:
+    base = _not_bot(contacts).select("contact_id", local_date("date_added").alias("created_date"))
+    last_sub = subs_facts.where(F.col("sub_counted").isNotNull()).select(
+        "contact_id", local_date(F.col("sub_counted.submitted_at")).alias("sub_date")
     )
+    p = periods.select("period_id", "tag", "since", "until")
+    created_in = assign_periods(base, "created_date", p).select("contact_id", "period_id")
+    sub_in = assign_periods(last_sub, "sub_date", p).select("contact_id", "period_id")
+    booked_in = booked.select("contact_id", "period_id")
+    hits = created_in.unionByName(sub_in).unionByName(booked_in).distinct()
     joined = (
-        hits.join(contacts, "contact_id")
+        hits.join(base, "contact_id")
         .join(last_sub, "contact_id", "left")
+        .join(booked.select("contact_id", "period_id", "first_booking"), ["contact_id", "period_id"], "left")
         .join(F.broadcast(p), "period_id")
     )
     in_win = lambda c: (F.col(c) >= F.col("since")) & (F.col(c) <= F.col("until"))
@@ -144,6 +162,17 @@ def lead_cohort(wh: Warehouse, periods: DataFrame) -> DataFrame:
     )
 
 
+def lead_cohort(wh: Warehouse, periods: DataFrame) -> DataFrame:
+    """Contacts that count as leads in each period.
+
+    In the cohort: created in the period, or the all-time latest counted
+    submission is in it, or a valid appointment was booked in it.  Returns
+    ``period_id, tag, since, until, contact_id, lead_date, created_date,
+    is_created, is_revived, booked_in_range``.
+    """
+    return _cohort(wh.contacts, submission_facts(wh.submissions), bookings_in_periods(wh.appointments, periods), periods)
+
+
 LEAD_COHORT_COLUMNS = ("contact_id", "lead_date", "is_created", "is_revived", "booked_in_range")
 
 
@@ -390,7 +419,7 @@ def _map_values(col: Column, mapping, lower: bool = False) -> Column:
     return expr
 
 
-def contact_features(wh: Warehouse) -> DataFrame:
+def contact_features(wh: Warehouse, subs_facts: DataFrame | None = None) -> DataFrame:
     """Window-free per-contact inputs of the lead attribution, one row per contact."""
     c = wh.contacts.select(
         "contact_id",
@@ -410,58 +439,59 @@ def contact_features(wh: Warehouse) -> DataFrame:
             "canonical_source"
         ),
     )
-    ls = latest_counted_submission(wh.submissions).select(
+    facts = subs_facts if subs_facts is not None else submission_facts(wh.submissions)
+    ls = facts.select(
         "contact_id",
-        F.lit(True).alias("has_sub"),
-        F.col("event_source").alias("form_source"),
-        F.col("campaign").alias("sub_campaign"),
-        "page_url",
-        "referrer",
-        F.col("display_name").alias("form_name"),
+        F.col("sub_counted").isNotNull().alias("has_sub"),
+        F.col("sub_counted.event_source").alias("form_source"),
+        F.col("sub_counted.campaign").alias("sub_campaign"),
+        F.col("sub_counted.page_url").alias("page_url"),
+        F.col("sub_counted.referrer").alias("referrer"),
+        F.col("sub_counted.display_name").alias("form_name"),
+        F.col("sub_any.campaign").alias("latest_source_campaign"),
     )
     chan = best_conversation(wh.conversations).select("contact_id", F.col("channel").alias("dm_channel"), F.col("last_message_type").alias("dm_last_type"))
     opps = wh.opportunities_named.where(F.col("contact_id").isNotNull())
     not_qm = F.coalesce(F.col("pipeline_name") != config.QUERY_PIPELINE, F.lit(True))
-    primary = latest_per_key(
-        opps.where(F.col("pipeline_name").isNotNull() & not_qm),
-        ["contact_id"],
-        [F.col("updated_at").desc_nulls_last(), F.col("opportunity_id").desc()],
-    ).select(
-        "contact_id",
-        F.col("opportunity_id").alias("primary_opportunity_id"),
-        F.col("pipeline_name").alias("pipeline"),
-        F.col("stage_name").alias("stage"),
-        "status",
-        F.col("assigned_to").alias("opp_owner"),
+    # Primary deal (latest update outside the query pipeline, ties to the
+    # greatest id) and deal counts in one aggregation per contact.
+    primary_struct = F.struct(
+        F.col("updated_at"), F.col("opportunity_id"), F.col("pipeline_name"), F.col("stage_name"), F.col("status"), F.col("assigned_to")
     )
     opp_stats = opps.groupBy("contact_id").agg(
+        F.max(F.when(F.col("pipeline_name").isNotNull() & not_qm, primary_struct)).alias("p"),
         F.count("*").alias("n_opps"),
         F.min(local_date("created_at")).alias("first_opp_date"),
         (F.sum(F.when(not_qm, 1).otherwise(0)) == 0).alias("is_query_only"),
+    ).select(
+        "contact_id",
+        F.col("p.opportunity_id").alias("primary_opportunity_id"),
+        F.col("p.pipeline_name").alias("pipeline"),
+        F.col("p.stage_name").alias("stage"),
+        F.col("p.status").alias("status"),
+        F.col("p.assigned_to").alias("opp_owner"),
+        "n_opps",
+        "first_opp_date",
+        "is_query_only",
     )
     paid = (
         wh.payments.where((F.col("status") == "succeeded") & F.col("contact_id").isNotNull())
         .groupBy("contact_id")
         .agg(F.lit(True).alias("paid_ever"))
     )
-    title = F.lower(F.coalesce(F.col("title"), F.lit("")))
+    title = F.lower(F.coalesce(F.col("a.title"), F.lit("")))
     walk = F.lit(False)
     for t in config.WALK_IN_TITLES:
         walk = walk | title.contains(t)
-    walkin = (
-        wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull() & walk)
-        .groupBy("contact_id")
-        .agg(F.lit(True).alias("walk_in"))
+    appt_stats = valid_appointments(wh.appointments).groupBy("contact_id").agg(
+        F.max(walk).alias("walk_in"), F.max("a").alias("a_any")
     )
-    lsrc = latest_source(wh).select("contact_id", F.col("latest_campaign").alias("latest_source_campaign"))
     return (
         c.join(ls, "contact_id", "left")
         .join(chan, "contact_id", "left")
-        .join(primary, "contact_id", "left")
         .join(opp_stats, "contact_id", "left")
         .join(paid, "contact_id", "left")
-        .join(walkin, "contact_id", "left")
-        .join(lsrc, "contact_id", "left")
+        .join(appt_stats, "contact_id", "left")
     )
 
 
@@ -472,48 +502,28 @@ def known_campaign_keys(ads: DataFrame) -> DataFrame:
 
 def lead_detail(wh: Warehouse, periods: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per lead and period with refined source, platform, campaign,
-    primary deal and the chosen appointment's outcome."""
-    cohort = lead_cohort(wh, periods)
-    feats = contact_features(wh)
-    # Appointment choice: the latest valid booking in the period, else the latest valid booking.
-    valid = wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull()).select(
-        "contact_id", "appointment_id", "calendar_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time",
-        local_date("date_added").alias("book_date"),
-    )
-    order = [F.col("date_added").desc_nulls_last(), F.col("appointment_id").desc()]
-    appt_cols = ["appointment_id", "calendar_id", "calendar_name", "appointment_status", "canonical_outcome", "title", "date_added", "start_time"]
-    latest_any = latest_per_key(valid, ["contact_id"], order).select(
-        "contact_id", F.struct(*appt_cols).alias("a_any")
-    )
-    in_period = assign_periods(valid, "book_date", periods.select("period_id", "since", "until"))
-    latest_in = latest_per_key(in_period, ["contact_id", "period_id"], order).select(
-        "contact_id", "period_id", F.struct(*appt_cols).alias("a_in")
-    )
+    primary deal and the chosen appointment's outcome.
+
+    Submissions and appointments are each reduced once and shared by the
+    cohort and the attribution features.  The chosen appointment is the
+    latest valid booking in the period, else the latest valid booking.
+    """
+    subs_facts = submission_facts(wh.submissions)
+    booked = bookings_in_periods(wh.appointments, periods)
+    cohort = _cohort(wh.contacts, subs_facts, booked, periods)
+    feats = contact_features(wh, subs_facts)
     campaign_keys = known_campaign_keys(wh.ads)
+    url_campaign = decode_campaign(F.coalesce(url_param(F.col("page_url"), "utm_campaign"), F.lit("")))
     base = (
         cohort.join(feats, "contact_id", "left")
-        .join(latest_in, ["contact_id", "period_id"], "left")
-        .join(latest_any, "contact_id", "left")
+        .join(booked.select("contact_id", "period_id", "a_in"), ["contact_id", "period_id"], "left")
         .withColumn("a", F.coalesce("a_in", "a_any"))
+        .withColumn("_url_campaign", url_campaign)
         .withColumn(
             "campaign",
-            first_nonempty(
-                F.col("sub_campaign"),
-                decode_campaign(F.coalesce(url_param(F.col("page_url"), "utm_campaign"), F.lit(""))),
-                F.col("latest_source_campaign"),
-                F.col("attribution_campaign"),
-            ),
-        )
-        .withColumn(
-            "_ck",
-            campaign_key(
-                first_nonempty(
-                    F.col("sub_campaign"),
-                    decode_campaign(F.coalesce(url_param(F.col("page_url"), "utm_campaign"), F.lit(""))),
-                    F.col("latest_source_campaign"),
-                )
-            ),
+            first_nonempty(F.col("sub_campaign"), F.col("_url_campaign"), F.col("latest_source_campaign"), F.col("attribution_campaign")),
         )
+        .withColumn("_ck", campaign_key(first_nonempty(F.col("sub_campaign"), F.col("_url_campaign"), F.col("latest_source_campaign"))))
     )
     base = base.join(campaign_keys.withColumn("known_campaign", F.lit(True)), F.col("_ck") == F.col("ck"), "left").drop("ck")
     return _classify_leads(base, as_of)
