@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from growthlens import config
@@ -423,15 +424,15 @@ def entry_cohort_funnel(wh: Warehouse, window: Window, pipeline: str = "L2C - Ed
         .unionByName(wh.spark.createDataFrame([("showed",), ("noshow",)], "stage_name string"))
         .distinct()
     )
-    size = cohort.agg(F.count("*").alias("_n"))
-    return (
-        stages.join(reached, "stage_name", "left")
-        .join(F.broadcast(size), how="inner", on=F.lit(True))
-        .select(
-            "stage_name",
-            F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"),
-            ratio(F.coalesce("reached", F.lit(0)), "_n").alias("share"),
-        )
+    # The cohort size rides along as one extra row and reaches every stage
+    # row through a window over this small per-stage aggregate.
+    size_row = cohort.agg(F.count("*").alias("reached")).select(F.lit(None).cast("string").alias("stage_name"), "reached", F.lit(True).alias("_size"))
+    rows = stages.join(reached, "stage_name", "left").withColumn("_size", F.lit(False)).unionByName(size_row)
+    n = F.max(F.when(F.col("_size"), F.col("reached"))).over(W.partitionBy())
+    return rows.withColumn("_n", n).where(~F.col("_size")).select(
+        "stage_name",
+        F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"),
+        ratio(F.coalesce("reached", F.lit(0)), "_n").alias("share"),
     )
 
 

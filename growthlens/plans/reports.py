@@ -71,9 +71,12 @@ def goal_progress(wh: Warehouse, window: Window, uplift: float = 1.16, min_booki
         ratio(F.sum(F.when(F.col("measure") == "bookings", F.col("current"))), F.sum(F.when(F.col("measure") == "leads", F.col("current")))).alias("cur_rate"),
         ratio(F.sum(F.when(F.col("measure") == "bookings", F.col("prior"))), F.sum(F.when(F.col("measure") == "leads", F.col("prior")))).alias("pri_rate"),
     )
-    measures = F.broadcast(wh.spark.createDataFrame([("leads",), ("bookings",), ("shows",)], "measure string"))
     regions = counts.select("region").distinct()
-    grid = regions.join(measures, how="inner", on=F.lit(True)).join(counts, ["region", "measure"], "left").fillna(0)
+    grid = (
+        regions.select("region", F.explode(F.array(F.lit("leads"), F.lit("bookings"), F.lit("shows"))).alias("measure"))
+        .join(counts, ["region", "measure"], "left")
+        .fillna(0)
+    )
     j = grid.join(rate, "region", "left")
     target = F.bround(F.lit(uplift) * F.greatest(F.col("current"), F.col("prior"), F.lit(1)).cast("double"), 0).cast("bigint")
     rate_target = F.greatest(F.coalesce("cur_rate", F.lit(0.0)), F.coalesce("pri_rate", F.lit(0.0)), F.lit(min_booking_rate))
@@ -299,7 +302,11 @@ def business_review(wh: Warehouse, window: Window, as_of: dt.datetime, grain: st
     spark = wh.spark
     buckets = F.broadcast(calendar_buckets(spark, window.since, window.until, grain))
     inb = lambda d: (F.col(d) >= F.col("period_start")) & (F.col(d) <= F.col("period_end"))
-    detail = attribution.lead_detail(wh, window_periods(spark, window, with_prior=False), as_of)
+    from growthlens.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    # The window's lead detail feeds four sections; it is materialized once.
+    detail = attribution.lead_detail(wh, window_periods(spark, window, with_prior=False), as_of).checkpoint()
     leads = detail.where(F.col("is_created") | F.col("is_revived")).join(buckets, inb("lead_date"))
     accounts = attribution.campaign_accounts(wh.feeds["ad_insights"])
     paid = leads.where(F.col("refined_source") == "Paid Social").withColumn("campaign_key", campaign_key("campaign")).join(
@@ -352,7 +359,12 @@ def insights(wh: Warehouse, window: Window, as_of: dt.datetime, keep: int = 3) -
     first ``keep`` are kept, warnings first.  Ad findings: the cheapest
     campaign with two bookings, wasted spend and funnel leaks.
     """
-    score = kpis.executive_scorecard(wh, window, as_of)
+    from growthlens.session import checkpoint_dir
+
+    # Several findings read the same small aggregates; each is materialized
+    # once in the shared checkpoint folder instead of being recomputed per use.
+    checkpoint_dir(wh.spark)
+    score = kpis.executive_scorecard(wh, window, as_of).checkpoint()
     rates = score.select("tag", "booking_rate", "show_rate", "leads", "queries")
     cur = rates.where(F.col("tag") == "current").select(*[F.col(c).alias("c_" + c) for c in ("booking_rate", "show_rate", "leads", "queries")])
     pri = rates.where(F.col("tag") == "prior").select(*[F.col(c).alias("p_" + c) for c in ("booking_rate", "show_rate")])
@@ -373,7 +385,7 @@ def insights(wh: Warehouse, window: Window, as_of: dt.datetime, keep: int = 3) -
             finding("executive", "query_share_high", F.lit("warning"), F.lit("queries"), ratio("c_queries", F.col("c_leads") + F.col("c_queries"))).alias("f")
         )
     )
-    util = staff.utilisation(wh, window).where((F.col("counsellor_user_id") != "ALL") & (F.col("booked") >= 3) & F.col("show_rate").isNotNull())
+    util = staff.utilisation(wh, window).checkpoint().where((F.col("counsellor_user_id") != "ALL") & (F.col("booked") >= 3) & F.col("show_rate").isNotNull())
     weakest = util.orderBy(F.col("show_rate").asc(), F.col("counsellor_user_id")).limit(1)
     out.append(weakest.select(finding("executive", "weakest_counsellor", F.lit("warning"), F.col("counsellor_user_id"), F.col("show_rate")).alias("f")))
     detail = attribution.lead_detail(wh, window_periods(wh.spark, window, with_prior=False), as_of)
@@ -382,7 +394,7 @@ def insights(wh: Warehouse, window: Window, as_of: dt.datetime, keep: int = 3) -
     perf = kpis.ad_performance(wh.ads, window.since, window.until, "campaign")
     top_ad = perf.orderBy(F.col("results").desc(), F.col("grain_value")).limit(1)
     out.append(top_ad.select(finding("executive", "top_ad", F.lit("info"), F.col("campaign_name"), F.col("results")).alias("f")))
-    actions = campaign_actions(wh, window)
+    actions = campaign_actions(wh, window).checkpoint()
     cheapest = actions.where(F.col("bookings") >= 2).orderBy(F.col("cost_per_booking").asc_nulls_last(), F.col("campaign_key")).limit(1)
     out.append(cheapest.select(finding("ads", "cheapest_campaign", F.lit("info"), F.col("campaign_key"), F.col("cost_per_booking")).alias("f")))
     wasted = actions.where((F.col("spend") > 0) & (F.col("bookings") == 0))
