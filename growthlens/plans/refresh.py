@@ -83,6 +83,11 @@ def _unprepare(feed: str, df: DataFrame) -> DataFrame:
     return df.drop("_dims") if feed == "web_reports" else df
 
 
+def feeds_with_marks(feeds: Feeds) -> set[str]:
+    """Feeds that carry a landing time and so get a high-water mark."""
+    return {f for f in FEED_NAMES if "landed_at" in feeds[f].columns}
+
+
 def landed_batch(feeds: Feeds, feed: str, since: dt.datetime | None, as_of: dt.datetime) -> DataFrame:
     """Rows of a feed landed in (since, as_of]; everything up to as_of when since is None.
 
@@ -103,6 +108,7 @@ def refresh_warehouse(
     store_root: str,
     as_of: dt.datetime,
     mode: str = "incremental",
+    parallel_commits: int = 4,
 ) -> DataFrame:
     """Refresh the warehouse under ``store_root`` and return row counts per table.
 
@@ -113,36 +119,43 @@ def refresh_warehouse(
     feeds = Feeds(spark, feeds_root)
     state = store.read(STATE_TABLE)
     marks = {r["feed"]: r["high_water"] for r in state.collect()} if (state is not None and mode == "incremental") else {}
-    current: dict[str, DataFrame] = {}
-    new_marks = []
-    for feed in FEED_NAMES:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def load(feed: str):
+        """Merge one feed's newly landed rows into its current raw table."""
         mark = marks.get(feed)
         since = None if mark is None else mark - dt.timedelta(days=LOOKBACK_DAYS.get(feed, DEFAULT_LOOKBACK_DAYS))
         batch = _prepare(feed, landed_batch(feeds, feed, since, as_of))
         if "landed_at" not in batch.columns:
             # A fixed dimension is replaced as a whole.
-            current[feed] = store.commit(f"raw_{feed}", batch)
-            continue
+            return feed, store.commit(f"raw_{feed}", batch), None
         stored = store.read(f"raw_{feed}") if mode == "incremental" else None
         key, upd = _raw_key(feed)
         merged = merge_latest(None if stored is None else _prepare(feed, stored), batch, key, upd)
-        current[feed] = store.commit(f"raw_{feed}", _unprepare(feed, merged))
-        hw = batch.agg(F.max("landed_at")).first()[0]
-        new_marks.append((feed, max([m for m in (hw, mark) if m is not None], default=None)))
+        committed = store.commit(f"raw_{feed}", _unprepare(feed, merged))
+        # The newest landed row of any key survives the merge, so the
+        # committed table's maximum is the new high-water mark.
+        hw = committed.agg(F.max("landed_at")).first()[0]
+        return feed, committed, max([m for m in (hw, mark) if m is not None], default=None)
+
+    with ThreadPoolExecutor(max_workers=parallel_commits) as pool:
+        loaded = list(pool.map(load, FEED_NAMES))
+    current = {feed: df for feed, df, _ in loaded}
+    new_marks = [(feed, hw) for feed, _, hw in loaded if feed in feeds_with_marks(feeds)]
     wh = Warehouse(Feeds(spark, None, current))
-    counts = []
-    for name, prop in PUBLISHED.items():
-        table = store.commit(name, getattr(wh, prop))
-        counts.append((name, table.count()))
     from growthlens.plans import funnels, kpis, matching
 
-    derived = {
-        "stage_timeline": funnels.stage_timeline(wh),
-        "lead_bridge": matching.match_ad_leads(wh.ad_leads, wh.contacts),
-        "daily_kpis": kpis.daily_kpis(wh, dt.date(2025, 1, 1), as_of.date()),
-    }
-    for name, df in derived.items():
-        counts.append((name, store.commit(name, df).count()))
+    outputs = {name: getattr(wh, prop) for name, prop in PUBLISHED.items()}
+    outputs["stage_timeline"] = funnels.stage_timeline(wh)
+    outputs["lead_bridge"] = matching.match_ad_leads(wh.ad_leads, wh.contacts)
+    outputs["daily_kpis"] = kpis.daily_kpis(wh, dt.date(2025, 1, 1), as_of.date())
+    # The derived tables are independent Spark jobs; submitting them from a
+    # few threads keeps the cluster busy while small tables commit.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallel_commits) as pool:
+        done = dict(zip(outputs, pool.map(lambda item: store.commit(item[0], item[1]).count(), outputs.items())))
+    counts = [(name, done[name]) for name in outputs]
     # The high-water mark is recorded only after every table is committed.
     store.commit(STATE_TABLE, spark.createDataFrame(new_marks, "feed string, high_water timestamp_ntz"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
