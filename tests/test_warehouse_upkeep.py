@@ -41,3 +41,27 @@ def test_streamed_daily_kpis_equal_batch(spark, small):
     got = stream_daily_kpis(spark, small, tempfile.mkdtemp(prefix="k-"), tempfile.mkdtemp(prefix="kc-"), w)
     want = kpis.daily_kpis(Warehouse.open(spark, small), w.since, w.until).select(*STREAM_KPI_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_jobs_over_the_store_equal_jobs_over_raw_feeds(spark, small):
+    from growthlens.config import DEFAULTS
+    from growthlens.operators import window_periods
+    from growthlens.plans import attribution, funnels, matching, staff
+    from growthlens.plans.warehouse import Warehouse
+
+    store = tempfile.mkdtemp(prefix="wh-store-")
+    refresh_warehouse(spark, small, store, dt.datetime(2100, 1, 1), mode="full")
+    w, as_of = DEFAULTS.window, DEFAULTS.as_of
+    jobs = {
+        "lead_detail": lambda wh: attribution.lead_detail(wh, window_periods(spark, w), as_of),
+        "daily_kpis": lambda wh: kpis.daily_kpis(wh, w.since, w.until),
+        "scorecard": lambda wh: kpis.executive_scorecard(wh, w, as_of),
+        "stage_at_message": lambda wh: funnels.stage_at_message(wh),
+        "paid_consultations": lambda wh: matching.paid_consultations(wh, w),
+        "employee_activity": lambda wh: staff.employee_activity(wh, w),
+        "campaign_economics": lambda wh: kpis.campaign_economics(wh, w, as_of),
+    }
+    for name, job in jobs.items():
+        a = sorted(map(repr, job(Warehouse.open(spark, small)).collect()))
+        b = sorted(map(repr, job(Warehouse.from_store(spark, store, small)).collect()))
+        assert a == b, name
