@@ -1,7 +1,7 @@
 -- Normalized warehouse tables over the raw feeds, as DuckDB common table
 -- expressions.  Every query check starts with these definitions.
 -- Parameters: {since} {until} {prior_since} {prior_until} {as_of} {load_as_of}.
-WITH
+WITH RECURSIVE
 w_contacts_cur AS (
     SELECT * FROM crm_contacts WHERE contact_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY landed_at DESC NULLS LAST, date_updated DESC NULLS LAST,
