@@ -141,7 +141,7 @@ def _cohort(contacts: DataFrame, subs_facts: DataFrame, booked: DataFrame, perio
         .join(booked.select("contact_id", "period_id", "first_booking"), ["contact_id", "period_id"], "left")
         .join(F.broadcast(p), "period_id")
     )
-    in_win = lambda c: (F.col(c) >= F.col("since")) & (F.col(c) <= F.col("until"))
+    in_win = lambda c: (F.col(c) >= F.col("since")) & (F.col(c) <= F.col("until"))
     is_created = F.coalesce(in_win("created_date"), F.lit(False))
     sub_in_win = F.coalesce(in_win("sub_date"), F.lit(False))
     is_revived = sub_in_win & (F.col("created_date") < F.col("since"))
@@ -531,7 +531,7 @@ def lead_detail(wh: Warehouse, periods: DataFrame, as_of: dt.datetime) -> DataFr
 
 def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     url = F.col("page_url")
-    attr_label = lambda c: (
+    attr_label = lambda c: (
         F.when(F.lower(c) == "paid social", F.lit("Paid Social"))
         .when(F.lower(c) == "organic search", F.lit("Organic Search"))
         .when(F.lower(c) == "referral", F.lit("Referral"))
@@ -647,7 +647,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     a = F.col("a")
     appt_booked_date = F.col("_appt_booked_date")
     gate = appt_booked_date >= F.col("lead_date")
-    gate_flag = lambda cond: F.when(has_appt & F.coalesce(gate, F.lit(False)) & cond, 1).otherwise(0)
+    gate_flag = lambda cond: F.when(has_appt & F.coalesce(gate, F.lit(False)) & cond, 1).otherwise(0)
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
     return df.select(
         "period_id",
@@ -736,7 +736,7 @@ def unified_leads(wh: Warehouse, window: Window) -> DataFrame:
     )
     base = c.join(ls, "contact_id", "left").join(appts, "contact_id", "left")
     src = _short_source(F.col("ev"), F.col("canonical"))
-    t = lambda col: F.coalesce(F.col(col), F.lit(False))
+    t = lambda col: F.coalesce(F.col(col), F.lit(False))
     unified = cohort.where(F.col("is_created") | F.col("is_revived")).select("contact_id", "lead_date")
     created = cohort.where("is_created").select("contact_id", "lead_date")
     fresh_subs = wh.submissions.where(
@@ -794,7 +794,7 @@ def latest_source_changes(wh: Warehouse) -> DataFrame:
         .join(sub, "contact_id", "left")
         .join(appt, "contact_id", "left")
     )
-    is_generic = lambda c: F.coalesce(c.isin(generic), F.lit(False))
+    is_generic = lambda c: F.coalesce(c.isin(generic), F.lit(False))
     upgraded = F.when(is_generic(F.col("computed0")), F.coalesce("sub_name", "cal_name", "computed0")).otherwise(F.col("computed0"))
     j = j.withColumn("computed_value", upgraded)
     comp, stored = F.col("computed_value"), F.col("stored_value")

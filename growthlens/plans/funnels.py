@@ -102,7 +102,7 @@ def milestone_funnel(wh: Warehouse, window: Window) -> DataFrame:
     ).select("contact_id")
     revived = attribution.lead_cohort(wh, periods).where("is_revived").select("contact_id")
     cohort = new_sales.unionByName(revived).where(F.col("contact_id").isNotNull()).distinct()
-    pre = lambda c: F.coalesce(F.col(c).startswith("Pre Sales"), F.lit(False))
+    pre = lambda c: F.coalesce(F.col(c).startswith("Pre Sales"), F.lit(False))
     ever_pre = (
         opps.where(pre("stage_name")).select("contact_id")
         .unionByName(wh.stage_events.where(pre("old_stage") | pre("new_stage")).select("contact_id"))
@@ -123,7 +123,7 @@ def milestone_funnel(wh: Warehouse, window: Window) -> DataFrame:
         .join(booked, "contact_id", "left")
         .join(conv, "contact_id", "left")
     )
-    t = lambda c: F.coalesce(F.col(c), F.lit(False))
+    t = lambda c: F.coalesce(F.col(c), F.lit(False))
     agg = flags.agg(
         F.count("*").alias("cohort"),
         F.count_if(t("ever_presales") & t("has_open")).alias("presales"),
@@ -303,7 +303,7 @@ def run_approx_dwell_quantiles(spark, root: str, as_of: dt.datetime = DEFAULTS.a
 def pipeline_thresholds(stages: DataFrame) -> DataFrame:
     """Per pipeline, the first position of each progress milestone."""
     name = F.col("stage_name")
-    first = lambda cond: F.min(F.when(cond, F.col("stage_order")))
+    first = lambda cond: F.min(F.when(cond, F.col("stage_order")))
     return stages.groupBy("pipeline_id").agg(
         first(name.isin("COE Received", "Application Submitted")).alias("t6"),
         first(F.col("funnel_step") == "paid").alias("t5"),
@@ -318,7 +318,7 @@ def deal_levels(wh: Warehouse) -> DataFrame:
     st = wh.stages.select("stage_id", F.col("pipeline_id").alias("_sp"), F.col("stage_order").alias("pos"))
     o = wh.opportunities.join(F.broadcast(st), (wh.opportunities["stage_id"] == st["stage_id"]) & (F.col("pipeline_id") == F.col("_sp")), "left").drop(st["stage_id"]).drop("_sp")
     o = o.join(F.broadcast(pipeline_thresholds(wh.stages)), "pipeline_id", "left")
-    at = lambda t: F.coalesce(F.col("pos") >= F.col(t), F.lit(False))
+    at = lambda t: F.coalesce(F.col("pos") >= F.col(t), F.lit(False))
     level = (
         F.when((F.col("status") == "won") | at("t6"), 6)
         .when(at("t5"), 5)
@@ -468,7 +468,7 @@ def chained_funnel(wh: Warehouse, window: Window, strict: bool = False) -> DataF
         opps.where(F.col("contact_id").isNotNull()), ["contact_id"], [F.col("updated_at").desc_nulls_last(), F.col("opportunity_id").desc()]
     ).select("contact_id", F.col("stage_name").alias("current_stage"))
     j = leads.join(qual, "contact_id", "left").join(appts, "contact_id", "left").join(pays, "contact_id", "left").join(conv, "contact_id", "left").join(current, "contact_id", "left")
-    t = lambda c: F.coalesce(F.col(c), F.lit(False))
+    t = lambda c: F.coalesce(F.col(c), F.lit(False))
     s1 = F.lit(True)
     s2 = s1 & t("q")
     s3 = s2 & t("b")
@@ -504,7 +504,7 @@ def funnel_cohort(wh: Warehouse, window: Window, as_of: dt.datetime) -> DataFram
     )
     pays = wh.payments.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(F.sum("net").alias("net_paid"))
     conv = attribution.conversion_events(wh).select("contact_id").distinct().withColumn("reached_converted", F.lit(True))
-    t = lambda c: F.coalesce(F.col(c), F.lit(False))
+    t = lambda c: F.coalesce(F.col(c), F.lit(False))
     return (
         detail.join(reach, "contact_id", "left")
         .join(appts, "contact_id", "left")

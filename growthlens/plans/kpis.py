@@ -41,7 +41,7 @@ DAILY_KPI_COLUMNS = (
 def daily_kpis(wh: Warehouse, since: dt.date, until: dt.date) -> DataFrame:
     """One zero-filled row per UTC date of since..until with the daily KPIs."""
     bounds = utc_day_bounds(since, until)
-    d = lambda ts: F.to_date(F.col(ts)).alias("date")
+    d = lambda ts: F.to_date(F.col(ts)).alias("date")
 
     contacts = wh.contacts.where(in_bounds("date_added", bounds))
     paid = classify("source", config.CANONICAL_SOURCE_RULES, config.CANONICAL_SOURCE_DEFAULT) == "meta_paid"

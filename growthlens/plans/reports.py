@@ -3,7 +3,7 @@ insights, uploaded-report comparison and result export.
 
 Multi-period reports evaluate every period in one plan: the periods frame is
 broadcast into the cohort's range joins instead of looping over periods on
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -301,7 +301,7 @@ def business_review(wh: Warehouse, window: Window, as_of: dt.datetime, grain: st
     """
     spark = wh.spark
     buckets = F.broadcast(calendar_buckets(spark, window.since, window.until, grain))
-    inb = lambda d: (F.col(d) >= F.col("period_start")) & (F.col(d) <= F.col("period_end"))
+    inb = lambda d: (F.col(d) >= F.col("period_start")) & (F.col(d) <= F.col("period_end"))
     from growthlens.session import checkpoint_dir
 
     checkpoint_dir(spark)
@@ -369,7 +369,7 @@ def insights(wh: Warehouse, window: Window, as_of: dt.datetime, keep: int = 3) -
     cur = rates.where(F.col("tag") == "current").select(*[F.col(c).alias("c_" + c) for c in ("booking_rate", "show_rate", "leads", "queries")])
     pri = rates.where(F.col("tag") == "prior").select(*[F.col(c).alias("p_" + c) for c in ("booking_rate", "show_rate")])
     moves = cur.join(pri, how="inner", on=F.lit(True))
-    finding = lambda section, code, sev, subject, value: F.struct(
+    finding = lambda section, code, sev, subject, value: F.struct(
         F.lit(section).alias("section"), F.lit(code).alias("code"), sev.alias("severity"), subject.alias("subject"), value.cast("double").alias("value")
     )
     out = []

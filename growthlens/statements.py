@@ -22,8 +22,8 @@ PRELUDE = "warehouse.sql"
 def parameters(defaults: RunDefaults = DEFAULTS) -> dict[str, str]:
     w = defaults.window
     p = w.prior()
-    ts = lambda t: f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
-    d = lambda x: f"DATE '{x:%Y-%m-%d}'"
+    ts = lambda t: f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
+    d = lambda x: f"DATE '{x:%Y-%m-%d}'"
     return {
         "since": d(w.since),
         "until": d(w.until),
@@ -42,7 +42,7 @@ def render(sql: str, params: dict[str, str]) -> str:
     return sql
 
 
-def oracle_sql(defaults: RunDefaults = DEFAULTS) -> dict[str, str]:
+def sql_statements(defaults: RunDefaults = DEFAULTS) -> dict[str, str]:
     """Query name to complete DuckDB SQL for the default parameters."""
     params = parameters(defaults)
     prelude = (SQL_DIR / PRELUDE).read_text(encoding="utf-8")
@@ -54,4 +54,4 @@ def oracle_sql(defaults: RunDefaults = DEFAULTS) -> dict[str, str]:
     return out
 
 
-__all__ = ["oracle_sql", "parameters", "render", "dt"]
+__all__ = ["parameters", "render", "sql_statements"]

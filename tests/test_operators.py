@@ -86,7 +86,7 @@ def test_with_totals_recomputes_rates_from_sums(spark):
 
 def test_top_k_folds_the_rest(spark):
     df = spark.createDataFrame([(c, n) for c, n in zip("abcde", [5, 4, 3, 2, 1])], "item string, n int")
-    fold = lambda rest: rest.agg(F.sum("n").alias("n")).select(F.lit("Others").alias("item"), "n")
+    fold = lambda rest: rest.agg(F.sum("n").alias("n")).select(F.lit("Others").alias("item"), "n")
     got = sorted((r.rank, r.item, r.n) for r in top_k(df, "item", [F.col("n").desc()], 2, fold).collect())
     assert got == [(1, "a", 5), (2, "b", 4), (3, "Others", 6)]
 

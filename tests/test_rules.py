@@ -46,7 +46,7 @@ def test_regions(spark):
 
 
 def test_funnel_steps(spark):
-    step = lambda c: classify(c, config.FUNNEL_STEP_RULES, config.FUNNEL_STEP_DEFAULT)
+    step = lambda c: classify(c, config.FUNNEL_STEP_RULES, config.FUNNEL_STEP_DEFAULT)
     assert _one(spark, step, "COE Payment Received") == "paid"
     assert _one(spark, step, "Show") == "show"
     assert _one(spark, step, "Won") == "coe_voe"
@@ -55,7 +55,7 @@ def test_funnel_steps(spark):
 
 
 def test_outcomes(spark):
-    out = lambda c: classify(c, config.OUTCOME_RULES, config.OUTCOME_DEFAULT)
+    out = lambda c: classify(c, config.OUTCOME_RULES, config.OUTCOME_DEFAULT)
     assert [_one(spark, out, s) for s in ("Showed", "No-Show", "invalid", "booked", None)] == [
         "show", "noshow", "cancelled", "pending", "pending",
     ]
