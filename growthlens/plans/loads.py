@@ -308,10 +308,11 @@ def url_path(url: Column) -> Column:
 def normalize_submissions(raw: DataFrame) -> DataFrame:
     """Form and survey fills flattened, one row per submission id.
 
-    Rows that share a submission id are identical copies, so any one is kept.
+    Rows that share a submission id are identical copies, so a hash
+    ``distinct`` of the flattened rows keeps exactly one.
     Keeps ``form_id``, ``survey_id``, ``form_name`` and ``survey_name``.
     """
-    dedup = raw.where(F.col("submission_id").isNotNull()).dropDuplicates(["submission_id"])
+    dedup = raw.where(F.col("submission_id").isNotNull())
     las = F.col("others.last_attribution_source")
     ev = F.col("others.event_data")
     form_display = first_nonempty(
@@ -335,7 +336,7 @@ def normalize_submissions(raw: DataFrame) -> DataFrame:
         "survey_id",
         "form_name",
         "survey_name",
-    )
+    ).distinct()
 
 
 SUBMISSION_COLUMNS = (
@@ -404,30 +405,39 @@ def normalize_conversations(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- messages and stage events
 
 
+MESSAGE_COLUMNS = ("message_id", "conversation_id", "contact_id", "user_id", "message_type", "direction", "date_added")
+
+
 def normalize_messages(raw: DataFrame) -> DataFrame:
-    """Message fact: one row per message id (repeats are identical copies)."""
-    return (
-        raw.where(F.col("message_id").isNotNull())
-        .dropDuplicates(["message_id"])
-        .select(
-            "message_id", "conversation_id", "contact_id", "user_id", "message_type", "direction", "date_added", "activity"
-        )
-    )
+    """Message fact: one row per message id.
+
+    Rows sharing a message id are identical copies, so a hash ``distinct``
+    over the kept columns removes repeats exactly, with map-side partial
+    aggregation and no sort.
+    """
+    return raw.where(F.col("message_id").isNotNull()).select(*MESSAGE_COLUMNS).distinct()
 
 
-def stage_events(messages: DataFrame) -> DataFrame:
-    """Deal stage changes logged as activity messages."""
+def stage_events(raw_messages: DataFrame) -> DataFrame:
+    """Deal stage changes logged as activity messages, one row per message.
+
+    The activity rows are filtered first and only they are de-duplicated.
+    """
     data = F.col("activity.data")
-    return messages.where(
-        (F.length(data["stage"]["new_stage_name"]) > 0) & data["id"].isNotNull()
-    ).select(
-        F.col("message_id").alias("event_id"),
-        data["id"].alias("opportunity_id"),
-        "contact_id",
-        data["pipeline"].alias("pipeline"),
-        data["stage"]["old_stage_name"].alias("old_stage"),
-        data["stage"]["new_stage_name"].alias("new_stage"),
-        F.col("date_added").alias("changed_at"),
+    return (
+        raw_messages.where(
+            F.col("message_id").isNotNull() & (F.length(data["stage"]["new_stage_name"]) > 0) & data["id"].isNotNull()
+        )
+        .select(
+            F.col("message_id").alias("event_id"),
+            data["id"].alias("opportunity_id"),
+            "contact_id",
+            data["pipeline"].alias("pipeline"),
+            data["stage"]["old_stage_name"].alias("old_stage"),
+            data["stage"]["new_stage_name"].alias("new_stage"),
+            F.col("date_added").alias("changed_at"),
+        )
+        .distinct()
     )
 
 
@@ -617,7 +627,7 @@ WEB_COLUMNS = (
 
 def normalize_ad_leads(raw: DataFrame) -> DataFrame:
     """Ad-platform leads, one row per lead id, with email and phone pulled out."""
-    dedup = raw.where(F.col("lead_id").isNotNull()).dropDuplicates(["lead_id"])
+    dedup = raw.where(F.col("lead_id").isNotNull())
 
     def field(name: str) -> Column:
         hit = F.try_element_at(F.filter("field_data", lambda f: f["name"] == name), F.lit(1))
@@ -627,7 +637,7 @@ def normalize_ad_leads(raw: DataFrame) -> DataFrame:
         "lead_id", "ad_id", "campaign_id", "form_id", "created_time",
         field("email").alias("lead_email"), field("phone_number").alias("lead_phone"), field("full_name").alias("lead_name"),
         field("city").alias("lead_city"),
-    )
+    ).distinct()
 
 
 # ---------------------------------------------------------------- packaged jobs

@@ -117,7 +117,7 @@ class Warehouse:
 
     @cached_property
     def stage_events(self) -> DataFrame:
-        return self._table("stage_events", lambda: loads.stage_events(self.messages))
+        return self._table("stage_events", lambda: loads.stage_events(self.feeds["crm_messages"]))
 
     @cached_property
     def payments(self) -> DataFrame:
