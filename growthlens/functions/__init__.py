@@ -18,6 +18,7 @@ from growthlens.functions.columns import (
     phone_key,
     ratio,
     to_number,
+    ts_lit,
     utc_day_bounds,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "phone_key",
     "ratio",
     "to_number",
+    "ts_lit",
     "utc_day_bounds",
 ]

@@ -73,10 +73,15 @@ def utc_day_bounds(since: dt.date, until: dt.date) -> tuple[dt.datetime, dt.date
     return local_day_bounds(since, until, 0)
 
 
+def ts_lit(value: dt.datetime) -> Column:
+    """A naive timestamp literal, independent of the session and machine time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_bounds(ts: ColumnOrName, bounds: tuple[dt.datetime, dt.datetime]) -> Column:
     lo, hi = bounds
     c = _col(ts)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ts_lit(lo)) & (c < ts_lit(hi))
 
 
 def email_key(c: ColumnOrName) -> Column:
@@ -117,7 +122,7 @@ def parse_flexible_time(c: ColumnOrName) -> Column:
     """
     c = _col(c)
     trimmed = F.trim(c)
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    epoch = ts_lit(dt.datetime(1970, 1, 1)) + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (trimmed.try_cast("decimal(20,0)") / 1000).cast("decimal(18,6)")
     )
     iso = F.regexp_extract(trimmed, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)", 1)

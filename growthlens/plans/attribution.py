@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
-from growthlens.functions import blank_to_null, campaign_key, classify, first_nonempty, local_date
+from growthlens.functions import blank_to_null, campaign_key, classify, first_nonempty, local_date, ts_lit
 from growthlens.operators import assign_periods, latest_per_key, window_periods
 from growthlens.plans.loads import counted_submission
 from growthlens.plans.warehouse import Warehouse
@@ -648,7 +648,7 @@ def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     appt_booked_date = F.col("_appt_booked_date")
     gate = appt_booked_date >= F.col("lead_date")
     gate_flag = lambda cond: F.when(has_appt & F.coalesce(gate, F.lit(False)) & cond, 1).otherwise(0)
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ts_lit(as_of)
     return df.select(
         "period_id",
         "tag",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
-from growthlens.functions import local_date, ratio
+from growthlens.functions import local_date, ratio, ts_lit
 from growthlens.operators import asof_join, latest_per_key, window_periods
 from growthlens.plans import attribution
 from growthlens.plans.loads import staff_messages
@@ -29,7 +29,7 @@ def _in_window(d: Column, window: Window) -> Column:
 
 
 def _local_as_of(as_of: dt.datetime) -> Column:
-    return local_date(F.lit(as_of).cast("timestamp_ntz"))
+    return local_date(ts_lit(as_of))
 
 
 # ---------------------------------------------------------------- stage timeline

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
-from growthlens.functions import campaign_key, classify, in_bounds, local_date, ratio, utc_day_bounds
+from growthlens.functions import campaign_key, classify, in_bounds, local_date, ratio, ts_lit, utc_day_bounds
 from growthlens.operators import assign_periods, calendar_buckets, compare_periods, date_spine, window_periods
 from growthlens.plans import attribution
 from growthlens.plans.warehouse import Warehouse
@@ -299,7 +299,7 @@ def crm_cards(wh: Warehouse, window: Window, as_of: dt.datetime) -> DataFrame:
     opp_p = assign_periods(opps, "d", periods)
     l2b = opp_p.join(booked, ["contact_id", "period_id"], "left_semi").groupBy("tag").agg(F.count("*").alias("lead_to_booking"))
     value = opp_p.groupBy("tag").agg(F.sum("monetary_value").alias("deal_value"))
-    past = appts.where(F.col("start_time") < F.lit(as_of).cast("timestamp_ntz")).select(
+    past = appts.where(F.col("start_time") < ts_lit(as_of)).select(
         "canonical_outcome", F.to_date("start_time").alias("d")
     )
     shows = assign_periods(past, "d", periods).groupBy("tag").agg(

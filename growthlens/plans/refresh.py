@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.config import DEFAULTS
+from growthlens.functions import ts_lit
 from growthlens.operators.tables import SnapshotStore, merge_latest
 from growthlens.plans.warehouse import Warehouse
 from growthlens.sources import FEED_NAMES, Feeds
@@ -96,9 +97,9 @@ def landed_batch(feeds: Feeds, feed: str, since: dt.datetime | None, as_of: dt.d
     df = feeds[feed]
     if "landed_at" not in df.columns:
         return df
-    df = df.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    df = df.where(F.col("landed_at") <= ts_lit(as_of))
     if since is not None:
-        df = df.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
+        df = df.where(F.col("landed_at") > ts_lit(since))
     return df
 
 
