@@ -1,5 +1,6 @@
 """Generic DataFrame operators shared by the jobs."""
 
+from growthlens.operators.components import connected_components
 from growthlens.operators.core import (
     asof_join,
     current_version,
@@ -20,6 +21,7 @@ __all__ = [
     "assign_periods",
     "calendar_buckets",
     "compare_periods",
+    "connected_components",
     "current_version",
     "date_spine",
     "latest_per_key",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps are stored naive in
 # UTC), adaptive execution with skew-join splitting, and ANSI-off arithmetic is
@@ -46,26 +46,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage.  Only when it is unset
-    (local runs and tests) a fresh private folder is created and registered.
+    On a cluster the setting must name storage that every executor sees; a
+    missing setting is an error there.  Only a local session, whose driver and
+    executors are one process, gets a fresh private folder instead.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="growthlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not current:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="growthlens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for a job's written tables."""
-    root = checkpoint_dir(spark)
-    if root.startswith("file:") or "://" not in root:
-        local_root = root[5:] if root.startswith("file:") else root
-        os.makedirs(local_root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
-    import uuid
+    """Create a new, unique folder under the checkpoint folder for a job's written tables."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
+
 
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet in the shared folder and read it back.
+
+    Cuts the lineage: a lost executor then costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    folder = f"{scratch_dir(spark, name)}/table"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
