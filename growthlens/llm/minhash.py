@@ -4,9 +4,9 @@ A document's set is its distinct five-word shingles. Minima of many hash functio
 give band keys, which bring candidates together, and packed low bits, whose
 agreement estimates similarity. Full sets confirm every link.
 
-Groups of copies are never compared all with all: each member of a bucket is
-compared with the bucket's first document, and only members that this leaves in
-different groups are compared further.
+Groups of copies are not compared all with all: each member of a bucket is compared
+with the bucket's hub, and only members that this leaves in different groups are
+compared further.
 """
 
 from __future__ import annotations
@@ -115,14 +115,52 @@ def _close(a: str, b: str) -> Column:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct (a, b) pairs of documents, as far as their whole texts confirm them."""
-    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = written(texts.join(needed, "id", "left_semi"), "candidate-texts")
+    """The (a, b) pairs of documents that their whole texts confirm."""
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
     return written(both.mapInArrow(_confirmed, pairs.schema), "confirmed")
 
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Pairs of each member and its bucket's hub, with the number of buckets they share.
+
+    The hub is the member that meets most others in all its buckets: in a group of
+    edited copies that is the text they come from, to which most of them are close.
+    """
+    met = written(members.groupBy("id").agg(F.sum("n").alias("met")), "met")
+    hubs = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
+    hubs = written(hubs.select("key", F.col("hub.id").alias("b")), "hubs")
+    pairs = members.join(hubs, "key").where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"), F.col("id").alias("seeker"))
+    return pairs.groupBy("a", "b", "seeker").agg(F.count("*").alias("shared"))
+
+
+def _closest_hub(pairs, members, groups, signed, tested) -> DataFrame:
+    """For each document the hub that it shares most buckets with."""
+    best = pairs.groupBy("seeker").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
+
+
+def _other_hubs(pairs, members, groups, signed, tested) -> DataFrame:
+    """All other pairs with a hub that still lie in different groups."""
+    apart = _grouped(_grouped(pairs.select("a", "b").distinct(), "a", groups), "b", groups).where("group_a <> group_b")
+    return apart.select("a", "b").join(tested, ["a", "b"], "left_anti")
+
+
+def _grouped(rows: DataFrame, col: str, groups: DataFrame) -> DataFrame:
+    own = groups.select(F.col("node").alias(col), F.col("component").alias("_group"))
+    return rows.join(own, col, "left").withColumn(f"group_{col}", F.coalesce("_group", col)).drop("_group")
+
+
+def _closest_elsewhere(pairs, members, groups, signed, tested) -> DataFrame:
+    """For each document outside its bucket's largest group the closest one of each other group."""
+    return _between_groups(members, groups, signed, tested, True)
+
+
+def _all_elsewhere(pairs, members, groups, signed, tested) -> DataFrame:
+    """All remaining pairs of such documents, so that no link is lost."""
+    return _between_groups(members, groups, signed, tested, False)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -141,18 +179,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single = signed.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
 
     banded = single.select("id", F.explode("keys").alias("key"))
-    buckets = written(banded.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = written(banded.join(buckets.where("n > 2").select("key", "b"), "key").select("key", F.col("id").alias("a"), "b"), "members")
-    pairs = buckets.where("n = 2").select("a", "b").unionByName(members.select("a", "b")).where("a <> b").distinct()
-    tested = written(_screen(pairs, signed), "pairs")
-    links = _confirm(tested, texts).unionByName(copies)
-    groups = written(connected_components(links), "groups")
-    for best_only in (True, False):
-        pairs = written(_between_groups(members, groups, signed, tested, best_only), "pairs")
-        if pairs.isEmpty():
+    buckets = written(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    members = written(banded.join(buckets.hint("merge"), "key"), "members")
+    ids = members.select("id").distinct()
+    texts = written(texts.join(ids.hint("merge"), "id", "left_semi"), "candidate-texts")
+    pairs = written(_screen(_with_hubs(members), signed), "pairs")
+
+    links, tested, groups = copies, None, written(connected_components(copies), "groups")
+    for choose in (_closest_hub, _other_hubs, _closest_elsewhere, _all_elsewhere):
+        chosen = written(choose(pairs, members, groups, signed, tested), "chosen")
+        if chosen.isEmpty():
             continue
-        more = _confirm(pairs, texts)
-        tested = tested.unionByName(pairs)
+        more = _confirm(chosen, texts)
+        tested = chosen if tested is None else tested.unionByName(chosen)
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = written(connected_components(links), "groups")
@@ -166,7 +205,7 @@ def _screen(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     facts = signed.select("id", F.struct("n_shingles", *BITS).alias("x"))
     both = pairs.join(facts.select(F.col("id").alias("a"), F.col("x").alias("xa")), "a")
     both = both.join(facts.select(F.col("id").alias("b"), F.col("x").alias("xb")), "b")
-    return both.where(_close("xa", "xb")).select("a", "b").distinct()
+    return both.where(_close("xa", "xb")).drop("xa", "xb")
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, tested: DataFrame, best_only: bool) -> DataFrame:
@@ -175,8 +214,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, te
     Only members outside a bucket's largest group look for partners. With
     ``best_only`` each of them gets its closest partner in each other group.
     """
-    own = members.select("key", F.col("a").alias("id")).join(groups.withColumnRenamed("node", "id"), "id", "left")
-    own = own.select("key", "id", F.coalesce("component", "id").alias("grp"))
+    own = _grouped(members.where("n > 2").select("key", "id"), "id", groups).withColumnRenamed("group_id", "grp")
     sizes = own.groupBy("key", "grp").agg(F.count("*").alias("n"))
     unlike = written(sizes.groupBy("key").agg(F.max_by("grp", "n").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-buckets")
     facts = signed.select("id", F.struct("n_shingles", *BITS).alias("x"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import contamination, language, minhash, packing, tokenfiles
+from growthlens.llm import contamination, language, licenses, minhash, packing, tokenfiles
 from growthlens.session import scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
@@ -57,6 +57,11 @@ def run_write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each group to keep."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
