@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import contamination, language, licenses, minhash, packing, tokenfiles
+from growthlens.llm import chat, contamination, language, licenses, minhash, packing, tokenfiles
 from growthlens.session import scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
@@ -27,6 +27,22 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string")) % FOLDS == 0
 
 
+def formatted_digests(conversations: DataFrame) -> DataFrame:
+    """Format whole-message rows by turn and describe each conversation as read back from the output."""
+    events = conversations.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    out = chat.format_conversations(chat.fold_events(events)).withColumn("turns", chat.parse_formatted(F.col("formatted")))
+    out = out.withColumn("learnt", chat.learnt_text(F.col("formatted"), F.col("loss_spans")))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return out.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def run_identify_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from the labelled documents that aren't held out."""
     docs = table(spark, folder, "documents")
