@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import chat, contamination, language, licenses, minhash, packing, tokenfiles
+from growthlens.llm import chat, contamination, language, licenses, markup, minhash, packing, tokenfiles, vectors
 from growthlens.session import scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
@@ -57,6 +57,16 @@ def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
+def run_extract_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return markup.extract_text(table(spark, folder, "pages"))
+
+
+def run_near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vectors.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
 def run_find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document, and whether they contaminate it."""
     found = contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
