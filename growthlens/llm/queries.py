@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import chat, contamination, language, licenses, markup, minhash, packing, tokenfiles, vectors
+from growthlens.llm import chat, contamination, language, licenses, markup, minhash, packing, quality, tokenfiles, vectors
 from growthlens.session import scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
@@ -43,6 +43,18 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def good_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents fit for training (good and not toxic) and unfit ones, less those held out."""
+    labels = table(spark, folder, "labels").where(~held_out())
+    return labels.select("doc_id", F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)").alias("good"))
+
+
+def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels that aren't held out."""
+    docs = table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs, good_labels(spark, folder)))
+
+
 def run_identify_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from the labelled documents that aren't held out."""
     docs = table(spark, folder, "documents")
@@ -53,7 +65,11 @@ def run_identify_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 4,096 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pack_documents(table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
