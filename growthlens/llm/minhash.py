@@ -127,20 +127,20 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     The hub is the member that meets most others in all its buckets: in a group of
     edited copies that is the text they come from, to which most of them are close.
     """
-    met = written(members.groupBy("id").agg(F.sum("n").alias("met")), "met")
-    hubs = members.join(met, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
+    degrees = written(members.groupBy("id").agg(F.sum("n").alias("met")), "degrees")
+    hubs = members.join(degrees, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
     hubs = written(hubs.select("key", F.col("hub.id").alias("b")), "hubs")
     pairs = members.join(hubs, "key").where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"), F.col("id").alias("seeker"))
     return pairs.groupBy("a", "b", "seeker").agg(F.count("*").alias("shared"))
 
 
-def _closest_hub(pairs, members, groups, signed, tested) -> DataFrame:
+def _closest_hub(pairs, met, groups, signed, tested) -> DataFrame:
     """For each document the hub that it shares most buckets with."""
     best = pairs.groupBy("seeker").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
     return best.select("best.a", "best.b").distinct()
 
 
-def _other_hubs(pairs, members, groups, signed, tested) -> DataFrame:
+def _other_hubs(pairs, met, groups, signed, tested) -> DataFrame:
     """All other pairs with a hub that still lie in different groups."""
     apart = _grouped(_grouped(pairs.select("a", "b").distinct(), "a", groups), "b", groups).where("group_a <> group_b")
     return apart.select("a", "b").join(tested, ["a", "b"], "left_anti")
@@ -151,14 +151,14 @@ def _grouped(rows: DataFrame, col: str, groups: DataFrame) -> DataFrame:
     return rows.join(own, col, "left").withColumn(f"group_{col}", F.coalesce("_group", col)).drop("_group")
 
 
-def _closest_elsewhere(pairs, members, groups, signed, tested) -> DataFrame:
-    """For each document outside its bucket's largest group the closest one of each other group."""
-    return _between_groups(members, groups, signed, tested, True)
+def _closest_elsewhere(pairs, met, groups, signed, tested) -> DataFrame:
+    """For each document outside its hub's largest group the closest one of each other group."""
+    return _between_groups(met, groups, signed, tested, True)
 
 
-def _all_elsewhere(pairs, members, groups, signed, tested) -> DataFrame:
+def _all_elsewhere(pairs, met, groups, signed, tested) -> DataFrame:
     """All remaining pairs of such documents, so that no link is lost."""
-    return _between_groups(members, groups, signed, tested, False)
+    return _between_groups(met, groups, signed, tested, False)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,11 +183,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = written(banded.join(buckets.hint("merge"), "key"), "members")
     ids = members.select("id").distinct()
     texts = written(texts.join(ids.hint("merge"), "id", "left_semi"), "candidate-texts")
-    pairs = written(_screen(_with_hubs(members), signed), "pairs")
+    met = written(_with_hubs(members), "hub-pairs")
+    pairs = written(_screen(met, signed), "pairs")
 
     links, tested, groups = copies, None, written(connected_components(copies), "groups")
     for choose in (_closest_hub, _other_hubs, _closest_elsewhere, _all_elsewhere):
-        chosen = written(choose(pairs, members, groups, signed, tested), "chosen")
+        chosen = written(choose(pairs, met, groups, signed, tested), "chosen")
         if chosen.isEmpty():
             continue
         more = _confirm(chosen, texts)
@@ -208,15 +209,18 @@ def _screen(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return both.where(_close("xa", "xb")).drop("xa", "xb")
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, tested: DataFrame, best_only: bool) -> DataFrame:
-    """Untested close pairs that share a bucket but lie in different groups.
+def _between_groups(met: DataFrame, groups: DataFrame, signed: DataFrame, tested: DataFrame, best_only: bool) -> DataFrame:
+    """Untested close pairs that share a hub but lie in different groups.
 
-    Only members outside a bucket's largest group look for partners. With
+    Only documents outside a hub's largest group look for partners. With
     ``best_only`` each of them gets its closest partner in each other group.
     """
-    own = _grouped(members.where("n > 2").select("key", "id"), "id", groups).withColumnRenamed("group_id", "grp")
+    hub = F.when(F.col("seeker") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    seats = met.select(hub.alias("key"), F.col("seeker").alias("id"))
+    seats = seats.unionByName(seats.select("key", F.col("key").alias("id")).distinct())
+    own = _grouped(seats, "id", groups).withColumnRenamed("group_id", "grp")
     sizes = own.groupBy("key", "grp").agg(F.count("*").alias("n"))
-    unlike = written(sizes.groupBy("key").agg(F.max_by("grp", "n").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-buckets")
+    unlike = written(sizes.groupBy("key").agg(F.max_by("grp", "n").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-hubs")
     facts = signed.select("id", F.struct("n_shingles", *BITS).alias("x"))
     rows = written(own.join(unlike, "key").join(facts, "id"), "mixed-members")
     few = rows.where("grp <> largest").select("key", F.col("id").alias("a"), F.col("grp").alias("ga"), F.col("x").alias("xa"))
