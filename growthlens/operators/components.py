@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     and links of a node to itself do not matter.  ``component`` is the smallest
     node reachable.  An empty table gives an empty result.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  Links turn
-    into stars around each component's smallest node in a number of steps that
-    grows with the logarithm of the longest chain.  Hubs are safe: the smallest
+    Alternates two steps: every node hands its larger neighbours, then its smaller
+    ones, to the smallest node it knows.  Links turn into stars around each
+    component's smallest node in a number of steps that grows with the logarithm of
+    the longest chain.  Hubs are safe: the smallest
     neighbour is a partial aggregation, and it is written before it is joined so
     that adaptive execution can split the rows of a hub.
     """
@@ -27,14 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(
         links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links"
     )
-    state = _fingerprint(edges)
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = _attach_larger(both)
+    while not _all_stars(edges):
+        edges = _attach_larger(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
         edges = _attach_smaller(edges)
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            break
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )
@@ -54,5 +49,9 @@ def _attach_smaller(edges: DataFrame) -> DataFrame:
     return written(moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "links")
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node either has one smaller neighbour, or larger ones only."""
+    ends = edges.select(F.col("u").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("v").alias("x"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    sums = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.where("up + down > 1").isEmpty()
