@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = written(_with_hubs(members), "hub-pairs")
     pairs = written(_screen(met, signed), "pairs")
 
-    links, tested, groups = copies, None, written(connected_components(copies), "groups")
+    groups = copies.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(first.select(F.col("first_id").alias("node"), F.col("first_id").alias("component")))
+    links, tested = copies, None
     for choose in (_closest_hub, _other_hubs, _closest_elsewhere, _all_elsewhere):
         chosen = written(choose(pairs, met, groups, signed, tested), "chosen")
         if chosen.isEmpty():
