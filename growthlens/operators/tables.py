@@ -72,17 +72,14 @@ class SnapshotStore:
         conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(conf)
 
-    def _versions(self, name: str) -> list[int]:
+    def _begun(self, name: str) -> list[int]:
+        """Numbers of all snapshots, also of those that a stopped run left unfinished."""
         base = self._path_cls(f"{self.root}/{name}")
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for st in self._fs.listStatus(base):
-            n = st.getPath().getName()
-            if n.startswith("v") and n[1:].isdigit():
-                if self._fs.exists(self._path_cls(f"{self.root}/{name}/{n}/_SUCCESS")):
-                    out.append(int(n[1:]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in self._fs.listStatus(base)] if self._fs.exists(base) else []
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+    def _versions(self, name: str) -> list[int]:
+        return [v for v in self._begun(name) if self._fs.exists(self._path_cls(f"{self.root}/{name}/v{v}/_SUCCESS"))]
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
@@ -96,8 +93,7 @@ class SnapshotStore:
 
     def commit(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return a reader of it."""
-        v = self._versions(name)
-        nxt = (v[-1] + 1) if v else 1
+        nxt = max(self._begun(name), default=0) + 1
         path = f"{self.root}/{name}/v{nxt}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

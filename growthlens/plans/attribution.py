@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
 from growthlens.functions import blank_to_null, campaign_key, classify, first_nonempty, local_date, ts_lit
+from growthlens.functions.columns import url_param
 from growthlens.operators import assign_periods, latest_per_key, window_periods
 from growthlens.plans.loads import counted_submission
+from growthlens.plans.lead_source import choose_source, with_evidence
 from growthlens.plans.warehouse import Warehouse
 
 # ---------------------------------------------------------------- regions
@@ -58,11 +60,6 @@ def run_segment_region(spark, root: str) -> DataFrame:
 # ---------------------------------------------------------------- URL parameters
 
 
-def url_param(url: Column, name: str) -> Column:
-    """Raw text of a query parameter up to the next & or #; NULL when absent."""
-    return F.when(url.contains(f"{name}="), F.regexp_extract(url, f"{name}=([^&#]*)", 1))
-
-
 def decode_campaign(text: Column) -> Column:
     """Campaign text with the common percent-escapes and '+' decoded."""
     out = text
@@ -381,44 +378,6 @@ def run_campaign_accounts(spark, root: str) -> DataFrame:
 # ---------------------------------------------------------------- flagship lead detail
 
 
-def _google_organic(attr_campaign: Column, first_medium: Column, latest_medium: Column, sub_campaign: Column, url: Column) -> Column:
-    def prefixed(c: Column) -> Column:
-        low = F.lower(F.coalesce(c, F.lit("")))
-        cond = F.lit(False)
-        for p in config.GOOGLE_ORGANIC_CAMPAIGN_PREFIXES:
-            cond = cond | low.startswith(p)
-        return cond
-
-    mediums = list(config.GOOGLE_ORGANIC_MEDIUMS)
-    return (
-        prefixed(attr_campaign)
-        | prefixed(sub_campaign)
-        | prefixed(url_param(url, "utm_campaign"))
-        | F.lower(F.coalesce(url_param(url, "utm_medium"), F.lit(""))).isin(mediums)
-        | F.lower(F.coalesce(first_medium, F.lit(""))).isin(mediums)
-        | F.lower(F.coalesce(latest_medium, F.lit(""))).isin(mediums)
-    )
-
-
-def _search_referral(url: Column, referrer: Column) -> Column:
-    src = F.lower(F.coalesce(url_param(url, "utm_source"), F.lit("")))
-    ref = F.lower(F.coalesce(referrer, F.lit("")))
-    cond = src.isin(list(config.SEARCH_ENGINE_SOURCES))
-    for s in config.SEARCH_SOURCE_SUBSTRINGS:
-        cond = cond | src.contains(s)
-    for s in config.SEARCH_REFERRER_SUBSTRINGS:
-        cond = cond | ref.contains(s)
-    return cond
-
-
-def _map_values(col: Column, mapping, lower: bool = False) -> Column:
-    c = F.lower(col) if lower else col
-    expr = None
-    for k, v in mapping:
-        expr = F.when(c == k, F.lit(v)) if expr is None else expr.when(c == k, F.lit(v))
-    return expr
-
-
 def contact_features(wh: Warehouse, subs_facts: DataFrame | None = None) -> DataFrame:
     """Window-free per-contact inputs of the lead attribution, one row per contact."""
     c = wh.contacts.select(
@@ -526,168 +485,42 @@ def lead_detail(wh: Warehouse, periods: DataFrame, as_of: dt.datetime) -> DataFr
         .withColumn("_ck", campaign_key(first_nonempty(F.col("sub_campaign"), F.col("_url_campaign"), F.col("latest_source_campaign"))))
     )
     base = base.join(campaign_keys.withColumn("known_campaign", F.lit(True)), F.col("_ck") == F.col("ck"), "left").drop("ck")
-    return _classify_leads(base, as_of)
-
-
-def _classify_leads(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    url = F.col("page_url")
-    attr_label = lambda c: (
-        F.when(F.lower(c) == "paid social", F.lit("Paid Social"))
-        .when(F.lower(c) == "organic search", F.lit("Organic Search"))
-        .when(F.lower(c) == "referral", F.lit("Referral"))
-        .when(F.lower(c) == "social media", F.lit("Social media"))
-        .when(F.lower(c).isin("direct", "direct traffic"), F.lit("Direct"))
-    )
-    # Helper columns are computed once and referenced by name below, which
-    # keeps the classification expression (and the plan) small.
-    df = df.select(
-        "*",
-        F.lower(F.coalesce(url_param(url, "utm_source"), F.lit(""))).alias("_utm_src"),
-        F.lower(F.coalesce(F.col("referrer"), F.lit(""))).alias("_ref"),
-        _google_organic(
-            F.col("attribution_campaign"), F.col("first_attribution_medium"), F.col("latest_attribution_medium"), F.col("sub_campaign"), url
-        ).alias("_google_organic"),
-        _search_referral(url, F.col("referrer")).alias("_search_ref"),
-        attr_label(F.coalesce(F.col("first_attribution_source"), F.lit(""))).alias("_attr_first"),
-        attr_label(F.coalesce(F.col("latest_attribution_source"), F.lit(""))).alias("_attr_latest"),
-        _map_values(F.col("stored_lead_source"), config.LEAD_SOURCE_FIELD_MAP).alias("_field_src"),
-        _map_values(F.col("raw_source"), config.RAW_SOURCE_MAP, lower=True).alias("_raw_src"),
-        local_date(F.col("a")["date_added"]).alias("_appt_booked_date"),
-    )
-    has_sub = F.coalesce(F.col("has_sub"), F.lit(False))
-    has_appt = F.col("a").isNotNull()
-    has_opp = F.col("pipeline").isNotNull()
-    paid = F.coalesce(F.col("paid_ever"), F.lit(False))
-    chan = F.col("dm_channel")
-    chan_not_email = chan.isNotNull() & (chan != "Email")
-    chan_absent_or_email = chan.isNull() | (chan == "Email")
-    has_email = F.length(F.coalesce(F.col("email"), F.lit(""))) > 0
-    ev = F.col("form_source")
-    ref = F.col("_ref")
-    utm_src = F.col("_utm_src")
-    sub_campaign = F.lower(F.coalesce(F.col("sub_campaign"), F.lit("")))
-    google_organic = F.col("_google_organic")
-    created_in = F.coalesce(F.col("is_created"), F.lit(False))
-    facebook_signal = (chan == "Facebook") | ref.contains("facebook") | ref.contains("fb.") | utm_src.isin("fb", "facebook")
-    pipeline = F.coalesce(F.col("pipeline"), F.lit(""))
-    sales_or_client = pipeline.startswith("L2C") | pipeline.startswith("CLT")
-    legacy = F.lit(False)
-    for p in config.LEGACY_PIPELINE_PREFIXES:
-        legacy = legacy | pipeline.startswith(p)
-    phone_label = F.when(chan == "Phone/SMS", F.when(F.col("dm_last_type") == "TYPE_SMS", F.lit("SMS")).otherwise(F.lit("Direct call")))
-    gmb_campaign = F.lit(False)
-    for p in config.GOOGLE_ORGANIC_CAMPAIGN_PREFIXES:
-        gmb_campaign = gmb_campaign | sub_campaign.startswith(p)
-    refined = (
-        # 1: paid social event or a non-Google campaign on the latest submission
-        F.when((ev == "Paid Social") | ((sub_campaign != "") & ~gmb_campaign), F.lit("Paid Social"))
-        # 2: no activity at all and no paid/organic/website canonical source
-        .when(
-            ~has_sub & ~has_appt & ~has_opp & ~paid
-            & ~F.coalesce(F.col("canonical_source"), F.lit("")).isin("meta_paid", "organic_seo", "website_form")
-            & ~google_organic,
-            F.when(chan_not_email, F.lit("Queries")).when(created_in, F.lit("Unknown")).otherwise(F.lit("No Activity")),
-        )
-        # 3: Facebook conversation or referrer with an email
-        .when(facebook_signal & has_email, F.lit("Paid Social"))
-        # 4: campaign of a known ad campaign
-        .when(F.coalesce(F.col("known_campaign"), F.lit(False)), F.lit("Paid Social"))
-        # 5-7: Google organic markers and web event sources
-        .when(google_organic, F.lit("Organic Search"))
-        .when(ev == "Organic Search", F.lit("Organic Search"))
-        .when((ev == "Referral") & F.col("_search_ref"), F.lit("Organic Search"))
-        .when(ev == "Referral", F.lit("Referral"))
-        .when(ev == "Social media", F.lit("Social media"))
-        .when(ev.isin("Direct", "Direct traffic"), F.lit("Direct"))
-        # 8: walk-in appointment
-        .when(F.coalesce(F.col("walk_in"), F.lit(False)), F.lit("Walk-in"))
-        # 9: messaging platforms with an email
-        .when((chan == "Facebook") & has_email, F.lit("Paid Social"))
-        .when(chan.isin("Instagram", "WhatsApp", "TikTok") & has_email, F.lit("Social media"))
-        # 10: any other event source
-        .when(F.length(F.coalesce(ev, F.lit(""))) > 0, ev)
-        # 11: anonymous conversation
-        .when(~has_sub & ~has_opp & ~has_email & chan_not_email, F.lit("Queries"))
-        # 12-13: contact-level canonical source and attribution
-        .when(F.col("canonical_source") == "meta_paid", F.lit("Paid Social"))
-        .when(F.col("canonical_source").isin("organic_seo", "website_form"), F.lit("Organic Search"))
-        .when(F.col("_attr_first").isNotNull(), F.col("_attr_first"))
-        .when(F.col("_attr_latest").isNotNull(), F.col("_attr_latest"))
-        # 14: had a deal before the period
-        .when(F.col("first_opp_date") < F.col("since"), F.lit("Returning Client"))
-        # 15: booked directly
-        .when(has_appt & ~has_sub & chan_absent_or_email, F.lit("Direct Bookings"))
-        # 16: paid before, no submission or conversation
-        .when(paid & ~has_sub & chan_absent_or_email, F.when(sales_or_client, F.lit("Unknown")).otherwise(F.lit("Legacy CRM")))
-        # 17: conversation with no deal or submission
-        .when(~has_opp & ~has_sub & chan_not_email, F.lit("Queries"))
-        # 18: nothing at all
-        .when(~has_sub & chan.isNull() & ~has_opp & ~has_appt & ~paid, F.when(created_in, F.lit("Unknown")).otherwise(F.lit("No Activity")))
-        # 19: CRM lead-source field, then raw contact source
-        .when(F.col("_field_src").isNotNull(), F.col("_field_src"))
-        .when(F.col("_raw_src").isNotNull(), F.col("_raw_src"))
-        # 20: legacy pipeline
-        .when(legacy, F.lit("Unknown"))
-        # 21: remaining channels
-        .when(phone_label.isNotNull(), phone_label)
-        .when(chan == "Web Chat", F.lit("Web Chat"))
-        .when(chan == "Email", F.lit("Email"))
-        .otherwise(F.lit("Unknown"))
-    )
-    refined = F.when(F.col("stage") == config.JUNK_STAGE, F.lit("No Activity")).otherwise(refined)
-    social = (
-        F.when(chan.isin("Instagram", "WhatsApp", "TikTok", "Facebook"), chan)
-        .when(ref.contains("instagram") | utm_src.isin("ig", "instagram"), F.lit("Instagram"))
-        .when(ref.contains("linkedin") | utm_src.contains("linkedin"), F.lit("LinkedIn"))
-        .when(ref.contains("tiktok") | utm_src.contains("tiktok"), F.lit("TikTok"))
-        .when(ref.contains("youtube"), F.lit("YouTube"))
-        .when(ref.contains("facebook") | ref.contains("fb.") | utm_src.isin("fb", "facebook"), F.lit("Facebook"))
-        .otherwise(F.lit("Other social"))
-    )
-    a = F.col("a")
-    appt_booked_date = F.col("_appt_booked_date")
-    gate = appt_booked_date >= F.col("lead_date")
-    gate_flag = lambda cond: F.when(has_appt & F.coalesce(gate, F.lit(False)) & cond, 1).otherwise(0)
-    as_of_lit = ts_lit(as_of)
-    return df.select(
-        "period_id",
-        "tag",
-        "contact_id",
-        "email",
-        "contact_name",
-        "phone",
-        "lead_date",
-        "created_date",
-        "booked_in_range",
-        "is_created",
-        "is_revived",
-        "form_source",
-        F.nullif(F.col("_utm_src"), F.lit("")).alias("utm_source"),
-        F.col("dm_channel"),
-        F.when(chan == "Phone/SMS", F.when(F.col("dm_last_type") == "TYPE_SMS", F.lit("SMS")).otherwise(F.lit("Call"))).otherwise(chan).alias("query_channel"),
-        social.alias("social_platform"),
-        refined.alias("refined_source"),
-        "pipeline",
-        "stage",
-        "status",
-        F.when(gate, a["calendar_name"]).alias("calendar_name"),
-        F.when(gate, a["appointment_status"]).alias("appt_status"),
-        gate_flag(F.lit(True)).alias("appt_booked"),
-        gate_flag(F.lower(F.coalesce(a["canonical_outcome"], F.lit(""))) == "show").alias("appt_showed"),
-        gate_flag((a["start_time"] > as_of_lit) & (a["canonical_outcome"] == "pending")).alias("appt_upcoming"),
-        F.when(gate, local_date(a["start_time"])).alias("appt_start_date"),
-        F.when(gate, appt_booked_date).alias("appt_booked_date"),
-        a["title"].alias("notes"),
-        F.coalesce(F.col("n_opps"), F.lit(0)).cast("bigint").alias("n_opps"),
-        "campaign",
-        google_organic.alias("is_google_organic"),
-        F.coalesce(F.col("is_query_only"), F.lit(False)).alias("is_query_only"),
-        "form_name",
-        F.col("visa_type").alias("visa"),
-        F.coalesce(F.col("opp_owner"), F.col("assigned_user_id")).alias("owner_user_id"),
-        "primary_opportunity_id",
-        F.when(gate, a["calendar_id"]).alias("calendar_id"),
-    )
+    return _lead_rows(base, as_of)
+
+
+def _lead_rows(leads: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Name each lead's source and keep its appointment only if booked on or after the lead date."""
+    leads = with_evidence(leads).withColumns({"refined_source": choose_source(), "appt_booked_date": local_date(F.col("a.date_added"))})
+    counts = F.coalesce(F.col("appt_booked_date") >= F.col("lead_date"), F.lit(False))
+    outcome = F.lower(F.coalesce("a.canonical_outcome", F.lit("")))
+    own = {
+        "query_channel": F.when(F.col("suggested.conversation") == "Direct call", F.lit("Call"))
+        .when(F.col("suggested.conversation") == "SMS", F.lit("SMS"))
+        .otherwise(F.col("dm_channel")),
+        "social_platform": F.col("platform"),
+        "calendar_name": F.when(counts, F.col("a.calendar_name")),
+        "appt_status": F.when(counts, F.col("a.appointment_status")),
+        "appt_booked": counts.cast("int"),
+        "appt_showed": (counts & (outcome == "show")).cast("int"),
+        "appt_upcoming": F.coalesce(counts & (F.col("a.start_time") > ts_lit(as_of)) & (F.col("a.canonical_outcome") == "pending"), F.lit(False)).cast("int"),
+        "appt_start_date": F.when(counts, local_date(F.col("a.start_time"))),
+        "appt_booked_date": F.when(counts, F.col("appt_booked_date")),
+        "notes": F.col("a.title"),
+        "n_opps": F.coalesce("n_opps", F.lit(0)).cast("bigint"),
+        "is_query_only": F.coalesce("is_query_only", F.lit(False)),
+        "visa": F.col("visa_type"),
+        "owner_user_id": F.coalesce("opp_owner", "assigned_user_id"),
+        "calendar_id": F.when(counts, F.col("a.calendar_id")),
+    }
+    return leads.select(*[own[name].alias(name) if name in own else name for name in LEAD_COLUMNS])
+
+
+LEAD_COLUMNS = (
+    "period_id tag contact_id email contact_name phone lead_date created_date booked_in_range is_created is_revived "
+    "form_source utm_source dm_channel query_channel social_platform refined_source pipeline stage status "
+    "calendar_name appt_status appt_booked appt_showed appt_upcoming appt_start_date appt_booked_date notes n_opps "
+    "campaign is_google_organic is_query_only form_name visa owner_user_id primary_opportunity_id calendar_id"
+).split()
 
 
 def run_lead_detail(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of) -> DataFrame:

@@ -450,7 +450,7 @@ def chained_funnel(wh: Warehouse, window: Window, strict: bool = False) -> DataF
 
     Leads are contacts with a sales deal created in the window.  With
     ``strict`` every step requires the one before; otherwise the showed and
-    converted steps are tested on their own, as the original report did.
+    converted steps are tested on their own.
     """
     periods = window_periods(wh.spark, window, with_prior=False)
     opps = wh.opportunities_named

@@ -9,6 +9,7 @@ by the requested range, not by the data.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -38,6 +39,13 @@ DAILY_KPI_COLUMNS = (
 )
 
 
+def recorded_days(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
+    """First and last UTC date of anything that the daily KPIs count."""
+    facts = [(wh.contacts, "date_added"), (wh.appointments, "start_time"), (wh.opportunities_named, "created_at"), (wh.opportunities_named, "updated_at"), (wh.ads, "date")]
+    days = [rows.agg(F.to_date(F.min(col)).alias("low"), F.to_date(F.max(col)).alias("high")) for rows, col in facts]
+    return tuple(functools.reduce(DataFrame.unionByName, days).agg(F.min("low"), F.max("high")).first())
+
+
 def daily_kpis(wh: Warehouse, since: dt.date, until: dt.date) -> DataFrame:
     """One zero-filled row per UTC date of since..until with the daily KPIs."""
     bounds = utc_day_bounds(since, until)

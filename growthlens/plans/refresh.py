@@ -149,7 +149,8 @@ def refresh_warehouse(
     outputs = {name: getattr(wh, prop) for name, prop in PUBLISHED.items()}
     outputs["stage_timeline"] = funnels.stage_timeline(wh)
     outputs["lead_bridge"] = matching.match_ad_leads(wh.ad_leads, wh.contacts)
-    outputs["daily_kpis"] = kpis.daily_kpis(wh, dt.date(2025, 1, 1), as_of.date())
+    first, last = kpis.recorded_days(wh)
+    outputs["daily_kpis"] = kpis.daily_kpis(wh, first or as_of.date(), last or as_of.date())
     # The derived tables are independent Spark jobs; submitting them from a
     # few threads keeps the cluster busy while small tables commit.
     from concurrent.futures import ThreadPoolExecutor

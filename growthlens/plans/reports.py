@@ -202,9 +202,7 @@ def lead_forecast(kpi_rows: DataFrame, as_of: dt.datetime, grain: str = "week",
     resid = idx.join(fit, "series").withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("i")))
     if grain == "day":
         wd = resid.groupBy("series", F.weekday("period_start").alias("wd")).agg(F.avg("r").alias("effect"))
-        resid = resid.join(wd, ["series", F.weekday("period_start").alias("wd")] if False else ["series"], "left") if False else resid.withColumn(
-            "wd", F.weekday("period_start")
-        ).join(wd, ["series", "wd"], "left")
+        resid = resid.withColumn("wd", F.weekday("period_start")).join(wd, ["series", "wd"], "left")
         resid = resid.withColumn("r", F.col("r") - F.coalesce("effect", F.lit(0.0)))
     sigma = resid.groupBy("series").agg(F.stddev_samp("r").alias("sigma"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
@@ -224,10 +222,20 @@ def lead_forecast(kpi_rows: DataFrame, as_of: dt.datetime, grain: str = "week",
     )
 
 
-def run_lead_forecast(spark, root: str, as_of: dt.datetime = DEFAULTS.as_of, grain: str = "week", history_days: int = 364) -> DataFrame:
+def first_full_period(day: dt.date, grain: str) -> dt.date:
+    """Start of the first day, Monday week or month that begins on or after ``day``."""
+    if grain == "week":
+        return day + dt.timedelta(days=-day.weekday() % 7)
+    if grain == "month" and day.day > 1:
+        return (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return day
+
+
+def run_lead_forecast(spark, root: str, as_of: dt.datetime = DEFAULTS.as_of, grain: str = "week") -> DataFrame:
+    """Forecast from all full periods between the first record and ``as_of``."""
     wh = Warehouse.open(spark, root)
-    since = as_of.date() - dt.timedelta(days=history_days)
-    rows = kpis.daily_kpis(wh, since, as_of.date())
+    first, _ = kpis.recorded_days(wh)
+    rows = kpis.daily_kpis(wh, first_full_period(min(first or as_of.date(), as_of.date()), grain), as_of.date())
     return lead_forecast(rows, as_of, grain)
 
 
