@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
-from growthlens.functions import local_date, ratio, ts_lit
+from growthlens.functions import in_bounds, local_date, local_day_bounds, ratio, ts_lit
 from growthlens.operators import asof_join, latest_per_key, window_periods
 from growthlens.plans import attribution
 from growthlens.plans.loads import staff_messages
@@ -523,14 +523,22 @@ def funnel_cohort(wh: Warehouse, window: Window, as_of: dt.datetime) -> DataFram
     )
 
 
-def pipeline_switch(wh: Warehouse, window: Window, as_of: dt.datetime) -> DataFrame:
-    """Distinct lead-cohort contacts holding a deal in each pipeline."""
-    cohort = attribution.lead_cohort(wh, window_periods(wh.spark, window, with_prior=False)).select("contact_id")
-    return (
-        wh.opportunities_named.join(cohort, "contact_id", "left_semi")
-        .groupBy("pipeline_name")
-        .agg(F.countDistinct("contact_id").alias("contacts"))
-    )
+def pipeline_switch(wh: Warehouse, window: Window) -> DataFrame:
+    """Distinct cohort contacts holding a deal in each pipeline.
+
+    The cohort is everyone who filled any form in the window, and everyone whose
+    deal is still a new lead of the education pipeline.
+    """
+    deals = wh.opportunities_named.where(F.length("contact_id") > 0)
+    filled = wh.submissions.where(in_bounds("submitted_at", local_day_bounds(window.since, window.until)))
+    new = deals.where((F.col("pipeline_name") == "L2C - Education") & (F.col("stage_name") == "New Lead"))
+    cohort = filled.select("contact_id").unionByName(new.select("contact_id"))
+    held = deals.where(F.col("pipeline_name").isNotNull()).join(cohort, "contact_id", "left_semi")
+    return held.groupBy("pipeline_name").agg(F.countDistinct("contact_id").alias("contacts"))
+
+
+def run_pipeline_switch(spark, root: str, window: Window = DEFAULTS.window) -> DataFrame:
+    return pipeline_switch(Warehouse.open(spark, root), window)
 
 
 def run_funnel_cohort(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of) -> DataFrame:

@@ -39,9 +39,11 @@ DAILY_KPI_COLUMNS = (
 )
 
 
-def recorded_days(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
-    """First and last UTC date of anything that the daily KPIs count."""
-    facts = [(wh.contacts, "date_added"), (wh.appointments, "start_time"), (wh.opportunities_named, "created_at"), (wh.opportunities_named, "updated_at"), (wh.ads, "date")]
+def recorded_days(wh: Warehouse, deals: bool = True) -> tuple[dt.date | None, dt.date | None]:
+    """First and last UTC date of the contacts, appointments, ads and, with ``deals``, deals that the daily KPIs count."""
+    facts = [(wh.contacts, "date_added"), (wh.appointments, "start_time"), (wh.ads, "date")]
+    if deals:
+        facts += [(wh.opportunities_named, "created_at"), (wh.opportunities_named, "updated_at")]
     days = [rows.agg(F.to_date(F.min(col)).alias("low"), F.to_date(F.max(col)).alias("high")) for rows, col in facts]
     return tuple(functools.reduce(DataFrame.unionByName, days).agg(F.min("low"), F.max("high")).first())
 

@@ -234,7 +234,7 @@ def first_full_period(day: dt.date, grain: str) -> dt.date:
 def run_lead_forecast(spark, root: str, as_of: dt.datetime = DEFAULTS.as_of, grain: str = "week") -> DataFrame:
     """Forecast from all full periods between the first record and ``as_of``."""
     wh = Warehouse.open(spark, root)
-    first, _ = kpis.recorded_days(wh)
+    first, _ = kpis.recorded_days(wh, deals=False)
     rows = kpis.daily_kpis(wh, first_full_period(min(first or as_of.date(), as_of.date()), grain), as_of.date())
     return lead_forecast(rows, as_of, grain)
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from growthlens.operators.tables import SnapshotStore
-from growthlens.plans import kpis, reports
+from growthlens.config import DEFAULTS
+from growthlens.plans import funnels, kpis, reports
 from growthlens.plans.warehouse import Warehouse
 from growthlens.session import scratch_dir
 
@@ -35,3 +36,17 @@ def test_a_commit_follows_a_stopped_one(spark):
     assert store.read("t").count() == 3
     store.commit("t", spark.range(5))
     assert store.read("t").count() == 5
+
+
+def test_pipeline_switch_counts_cohort_contacts(spark, small):
+    wh = Warehouse.open(spark, small)
+    local = F.to_date(F.col("submitted_at") + F.expr("interval 10 hours"))
+    cohort = {r.contact_id for r in wh.submissions.where(local.between(DEFAULTS.window.since, DEFAULTS.window.until)).collect()}
+    deals = [(r.contact_id, r.pipeline_name, r.stage_name) for r in wh.opportunities_named.collect() if r.contact_id]
+    cohort |= {c for c, p, s in deals if (p, s) == ("L2C - Education", "New Lead")}
+    want = {}
+    for contact, pipeline, _ in deals:
+        if contact in cohort and pipeline is not None:
+            want.setdefault(pipeline, set()).add(contact)
+    got = {r.pipeline_name: r.contacts for r in funnels.run_pipeline_switch(spark, small).collect()}
+    assert got == {p: len(c) for p, c in want.items()} and got
