@@ -1,8 +1,9 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document's set is its distinct five-word shingles. Minima of many hash functions
-give band keys, which bring candidates together, and packed low bits, whose
-agreement estimates similarity. Full sets confirm every link.
+A document's set is its distinct five-word shingles. Minima of some hash functions
+give band keys, which bring candidates together. Candidates get a long sketch: the
+two lowest bits of the minima of many more functions, packed. Equal values, less
+those that agree by chance, estimate similarity. Full sets confirm every link.
 
 Groups of copies are not compared all with all: each member of a bucket is compared
 with the bucket's hub, and only members that this leaves in different groups are
@@ -27,22 +28,28 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, ROWS = 45, 5
-_MINIMA = BANDS * ROWS
-_WORDS = math.ceil(_MINIMA / 64)
-BITS = [f"low{i}" for i in range(_WORDS)] + [f"high{i}" for i in range(_WORDS)]
+#: Minima in a sketch; each leaves two bits.
+SKETCHED = 1024
+BITS = [f"bits{i}" for i in range(2 * SKETCHED // 64)]
 _RANDOM = np.random.default_rng(20)
-_FACTORS = (_RANDOM.integers(0, 1 << 31, (_MINIMA, 1), np.uint32) << 1) | 1
-_SHIFTS = _RANDOM.integers(0, 1 << 32, (_MINIMA, 1), np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 
-def _fewest_matches() -> int:
-    """Equal 2-bit values that a pair at the threshold has, less five standard deviations."""
+def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` hash functions."""
+    return (_RANDOM.integers(0, 1 << 31, (n, 1), np.uint32) << 1) | 1, _RANDOM.integers(0, 1 << 32, (n, 1), np.uint32)
+
+
+FOR_BANDS, FOR_SKETCHES = _functions(BANDS * ROWS), _functions(SKETCHED)
+
+
+def _fewest_equal() -> int:
+    """Equal sketch values of a pair at the threshold, a quarter of the others agreeing by chance, less five standard deviations."""
     p = SIMILAR_PERCENT / 100 + (1 - SIMILAR_PERCENT / 100) / 4
-    return math.floor(_MINIMA * p - 5 * math.sqrt(_MINIMA * p * (1 - p)))
+    return math.floor(SKETCHED * p - 5 * math.sqrt(SKETCHED * p * (1 - p)))
 
 
-FEWEST_MATCHES = _fewest_matches()
+FEWEST_EQUAL = _fewest_equal()
 
 
 def shingle_sets(texts: pa.Array):
@@ -54,38 +61,46 @@ def shingle_sets(texts: pa.Array):
             yield np.unique(window_hashes(hashes[low:high], size)) if size else np.empty(0, np.uint64)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Smallest value of each hash function over a set that isn't empty."""
+    factors, shifts = functions
     values = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
-    best = np.full(_MINIMA, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(values), 512):
-        np.minimum(best, (values[i : i + 512] * _FACTORS + _SHIFTS).min(axis=1), out=best)
+    best = np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(values), 128):
+        np.minimum(best, (values[i : i + 128] * factors + shifts).min(axis=1), out=best)
     return best
 
 
-def _signatures(batches):
+def _banded(batches):
+    """Size, fingerprint and band keys of each text's set."""
     for batch in batches:
         n = batch.num_rows
         size, digest = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
-        least = np.zeros((n, _MINIMA), np.uint32)
+        least = np.zeros((n, BANDS * ROWS), np.uint32)
         for d, shingles in enumerate(shingle_sets(batch.column(1))):
             size[d] = len(shingles)
             if len(shingles):
                 digest[:, d] = shingles.sum(), mixed(shingles).sum()
-                least[d] = minima(shingles)
+                least[d] = minima(shingles, FOR_BANDS)
         keys = mixed((least.reshape(n, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
         offsets = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]).astype(np.int32)
         keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[size > 0].view(np.int64).ravel()))
-        planes = [_packed((least >> b) & 1) for b in (np.uint32(0), np.uint32(1))]
-        columns = [batch.column(0), size, *digest.view(np.int64), keys, *(x for plane in planes for x in plane)]
-        names = ["id", "n_shingles", "set_a", "set_b", "keys", *BITS]
-        yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
+        columns = [pa.array(x) for x in (size, *digest.view(np.int64))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns, keys], ["id", "n_shingles", "set_a", "set_b", "keys"])
 
 
-def _packed(bits: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(bits), _WORDS * 64), np.uint8)
-    wide[:, : bits.shape[1]] = bits
-    return np.ascontiguousarray(np.packbits(wide, axis=1).view(np.int64).T)
+def _sketched(batches):
+    """Add the set's size and sketch to each text that has words."""
+    for batch in batches:
+        size, low = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows, SKETCHED), np.uint8)
+        for d, shingles in enumerate(shingle_sets(batch.column(1))):
+            size[d] = len(shingles)
+            if len(shingles):
+                least = minima(shingles, FOR_SKETCHES)
+                low[:, d] = least & 1, (least >> 1) & 1
+        planes = [np.packbits(x, axis=1).view(np.int64) for x in low]
+        columns = [pa.array(np.ascontiguousarray(x)) for x in (size, *planes[0].T, *planes[1].T)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["id", "text", "n_shingles", *BITS])
 
 
 def _confirmed(batches):
@@ -105,13 +120,12 @@ def _confirmed(batches):
 
 
 def _close(a: str, b: str) -> Column:
-    """Whether sizes and packed bits of two rows allow the similarity."""
-    differing = sum(
-        (F.bit_count(F.col(f"{a}.low{i}").bitwiseXOR(F.col(f"{b}.low{i}")).bitwiseOR(F.col(f"{a}.high{i}").bitwiseXOR(F.col(f"{b}.high{i}")))) for i in range(_WORDS)),
-        F.lit(0),
-    )
+    """Whether sizes and sketches of two rows allow the similarity."""
+    unlike = [F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}")) for x in BITS]
+    half = len(BITS) // 2
+    differing = sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(unlike[:half], unlike[half:], strict=True)), F.lit(0))
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)) & (differing <= _MINIMA - FEWEST_MATCHES)
+    return (100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)) & (differing <= SKETCHED - FEWEST_EQUAL)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -121,44 +135,41 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return written(both.mapInArrow(_confirmed, pairs.schema), "confirmed")
 
 
-def _with_hubs(members: DataFrame) -> DataFrame:
-    """Pairs of each member and its bucket's hub, with the number of buckets they share.
+def _seats(members: DataFrame) -> DataFrame:
+    """Each member (``id``) with each hub (``hub``) of its buckets, hubs with themselves too.
 
     The hub is the member that meets most others in all its buckets: in a group of
     edited copies that is the text they come from, to which most of them are close.
     """
     degrees = written(members.groupBy("id").agg(F.sum("n").alias("met")), "degrees")
     hubs = members.join(degrees, "id").groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
-    hubs = written(hubs.select("key", F.col("hub.id").alias("b")), "hubs")
-    pairs = members.join(hubs, "key").where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"), F.col("id").alias("seeker"))
-    return pairs.groupBy("a", "b", "seeker").agg(F.count("*").alias("shared"))
-
-
-def _closest_hub(pairs, met, groups, signed, tested) -> DataFrame:
-    """For each document the hub that it shares most buckets with."""
-    best = pairs.groupBy("seeker").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
-    return best.select("best.a", "best.b").distinct()
-
-
-def _other_hubs(pairs, met, groups, signed, tested) -> DataFrame:
-    """All other pairs with a hub that still lie in different groups."""
-    apart = _grouped(_grouped(pairs.select("a", "b").distinct(), "a", groups), "b", groups).where("group_a <> group_b")
-    return apart.select("a", "b").join(tested, ["a", "b"], "left_anti")
-
+    hubs = written(hubs.select("key", F.col("hub.id").alias("hub")), "hubs")
+    return written(members.join(hubs, "key").select("hub", "id").distinct(), "seats")
 
-def _grouped(rows: DataFrame, col: str, groups: DataFrame) -> DataFrame:
-    own = groups.select(F.col("node").alias(col), F.col("component").alias("_group"))
-    return rows.join(own, col, "left").withColumn(f"group_{col}", F.coalesce("_group", col)).drop("_group")
 
+def _with_hubs(seats: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs of a member and a hub that their sketches allow."""
+    both = seats.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+    both = both.join(facts.select(F.col("id").alias("a"), F.col("x").alias("xa")), "a")
+    both = both.join(facts.select(F.col("id").alias("b"), F.col("x").alias("xb")), "b")
+    return written(both.where(_close("xa", "xb")).select("a", "b"), "hub-pairs")
 
-def _closest_elsewhere(pairs, met, groups, signed, tested) -> DataFrame:
-    """For each document outside its hub's largest group the closest one of each other group."""
-    return _between_groups(met, groups, signed, tested, True)
 
+def _between_groups(seats: DataFrame, groups: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs that share a hub and lie in different groups, but that their sketches allow.
 
-def _all_elsewhere(pairs, met, groups, signed, tested) -> DataFrame:
-    """All remaining pairs of such documents, so that no link is lost."""
-    return _between_groups(met, groups, signed, tested, False)
+    Only documents outside a hub's largest group look for partners.
+    """
+    own = seats.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select("hub", "id", F.coalesce("component", "id").alias("grp"))
+    own = written(own, "grouped-seats")
+    sizes = own.groupBy("hub", "grp").agg(F.count("*").alias("n"))
+    unlike = written(sizes.groupBy("hub").agg(F.max_by("grp", "n").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-hubs")
+    rows = written(own.join(unlike, "hub").join(facts, "id"), "mixed-members")
+    few = rows.where("grp <> largest").select("hub", F.col("id").alias("a"), F.col("grp").alias("ga"), F.col("x").alias("xa"))
+    every = rows.select("hub", F.col("id").alias("b"), F.col("grp").alias("gb"), F.col("x").alias("xb"), "largest")
+    once = (F.col("a") > F.col("b")) | (F.col("gb") == F.col("largest"))
+    pairs = few.join(every, "hub").where((F.col("ga") != F.col("gb")) & once & _close("xa", "xb"))
+    return written(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs-between-groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,71 +181,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_shingles long, set_a long, set_b long, keys array<long>, " + ", ".join(f"{x} long" for x in BITS)
-    signed = written(texts.mapInArrow(_signatures, schema), "signatures")
+    banded = written(texts.mapInArrow(_banded, f"id {kind}, n_shingles long, set_a long, set_b long, keys array<long>"), "bands")
 
-    first = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    first = banded.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
     first = written(first.where("n > 1").drop("n"), "equal-sets")
-    copies = written(signed.select("id", "set_a", "set_b").join(first, ["set_a", "set_b"]).where("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b")), "copies")
-    single = signed.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
-
-    banded = single.select("id", F.explode("keys").alias("key"))
-    buckets = written(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = written(banded.join(buckets.hint("merge"), "key"), "members")
-    ids = members.select("id").distinct()
-    texts = written(texts.join(ids.hint("merge"), "id", "left_semi"), "candidate-texts")
-    met = written(_with_hubs(members), "hub-pairs")
-    pairs = written(_screen(met, signed), "pairs")
-
-    groups = copies.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(first.select(F.col("first_id").alias("node"), F.col("first_id").alias("component")))
-    links, tested = copies, None
-    for choose in (_closest_hub, _other_hubs, _closest_elsewhere, _all_elsewhere):
-        chosen = written(choose(pairs, met, groups, signed, tested), "chosen")
-        if chosen.isEmpty():
-            continue
-        more = _confirm(chosen, texts)
-        tested = chosen if tested is None else tested.unionByName(chosen)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = written(connected_components(links), "groups")
-    result = signed.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
+    single = written(banded.join(first, ["set_a", "set_b"], "left").select("id", "first_id", F.when(F.coalesce("first_id", "id") == F.col("id"), F.col("keys")).alias("keys")), "singles")
+    links = single.where("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+
+    keyed = single.select("id", F.explode("keys").alias("key"))
+    buckets = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    members = written(keyed.join(buckets.hint("merge"), "key"), "members")
+    seats = _seats(members)
+    texts = texts.join(seats.select("id").distinct().hint("merge"), "id", "left_semi")
+    texts = written(texts.mapInArrow(_sketched, f"id {kind}, text string, n_shingles long, " + ", ".join(f"{x} long" for x in BITS)), "sketches")
+    facts = texts.select("id", F.struct("n_shingles", *BITS).alias("x"))
+
+    groups = connected_components(links.unionByName(_confirm(_with_hubs(seats, facts), texts)))
+    more = _confirm(_between_groups(seats, groups, facts), texts)
+    result = banded.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    result = result.select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    if not more.isEmpty():  # groups that turn out to be linked become one
+        for end in ("a", "b"):
+            own = groups.select(F.col("node").alias(end), "component")
+            more = more.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        result = result.join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component"))
+    component = F.col("component")
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def _screen(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs that sizes and packed bits allow."""
-    facts = signed.select("id", F.struct("n_shingles", *BITS).alias("x"))
-    both = pairs.join(facts.select(F.col("id").alias("a"), F.col("x").alias("xa")), "a")
-    both = both.join(facts.select(F.col("id").alias("b"), F.col("x").alias("xb")), "b")
-    return both.where(_close("xa", "xb")).drop("xa", "xb")
-
-
-def _between_groups(met: DataFrame, groups: DataFrame, signed: DataFrame, tested: DataFrame, best_only: bool) -> DataFrame:
-    """Untested close pairs that share a hub but lie in different groups.
-
-    Only documents outside a hub's largest group look for partners. With
-    ``best_only`` each of them gets its closest partner in each other group.
-    """
-    hub = F.when(F.col("seeker") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    seats = met.select(hub.alias("key"), F.col("seeker").alias("id"))
-    seats = seats.unionByName(seats.select("key", F.col("key").alias("id")).distinct())
-    own = _grouped(seats, "id", groups).withColumnRenamed("group_id", "grp")
-    sizes = own.groupBy("key", "grp").agg(F.count("*").alias("n"))
-    unlike = written(sizes.groupBy("key").agg(F.max_by("grp", "n").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-hubs")
-    facts = signed.select("id", F.struct("n_shingles", *BITS).alias("x"))
-    rows = written(own.join(unlike, "key").join(facts, "id"), "mixed-members")
-    few = rows.where("grp <> largest").select("key", F.col("id").alias("a"), F.col("grp").alias("ga"), F.col("x").alias("xa"))
-    all_ = rows.select("key", F.col("id").alias("b"), F.col("grp").alias("gb"), F.col("x").alias("xb"), "largest")
-    once = (F.col("a") > F.col("b")) | (F.col("gb") == F.col("largest"))
-    pairs = few.join(all_, "key").where((F.col("ga") != F.col("gb")) & once & _close("xa", "xb"))
-    if best_only:
-        nearest = F.struct(F.least("xa.n_shingles", "xb.n_shingles") / F.greatest("xa.n_shingles", "xb.n_shingles"), "b")
-        pairs = pairs.groupBy("a", "gb").agg(F.max_by("b", nearest).alias("b"))
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return pairs.join(tested, ["a", "b"], "left_anti")
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows, all columns unchanged, of one document of each group of near-duplicates."""
     gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
