@@ -646,6 +646,10 @@ def source_change_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy("label").agg(F.count("*").alias("contacts"))
 
 
+def run_source_change_counts(spark, root: str) -> DataFrame:
+    return source_change_counts(latest_source_changes(Warehouse.open(spark, root)))
+
+
 def run_latest_source_changes(spark, root: str) -> DataFrame:
     return latest_source_changes(Warehouse.open(spark, root))
 

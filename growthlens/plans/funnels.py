@@ -64,7 +64,14 @@ def stage_observations(wh: Warehouse) -> DataFrame:
 
 
 def stage_timeline(wh: Warehouse) -> DataFrame:
-    """Latest observed stage per contact and local day (ties: greatest stage name)."""
+    """Latest observed stage per contact and local day (ties: greatest stage name).
+
+    A warehouse read from a store returns the timeline that the refresh stored.
+    """
+    return wh.table("stage_timeline", lambda: _observed_timeline(wh))
+
+
+def _observed_timeline(wh: Warehouse) -> DataFrame:
     obs = stage_observations(wh).withColumn("obs_date", local_date("observed_at"))
     return (
         obs.groupBy("contact_id", "obs_date")
@@ -77,9 +84,12 @@ def run_stage_timeline(spark, root: str) -> DataFrame:
     return stage_timeline(Warehouse.open(spark, root))
 
 
-def stage_at_message(wh: Warehouse, timeline: DataFrame | None = None) -> DataFrame:
-    """For every staff message, the stage its contact was in on the message's local day."""
-    msgs = staff_messages(wh.messages).where(F.col("contact_id").isNotNull()).select(
+def stage_at_message(wh: Warehouse, timeline: DataFrame | None = None, window: Window | None = None) -> DataFrame:
+    """For every staff message (of a window), the stage its contact was in on the message's local day."""
+    sent = staff_messages(wh.messages).where(F.col("contact_id").isNotNull())
+    if window is not None:
+        sent = sent.where(in_bounds("date_added", local_day_bounds(window.since, window.until)))
+    msgs = sent.select(
         "message_id", "contact_id", "user_id", "direction", local_date("date_added").alias("msg_date"), "date_added"
     )
     tl = timeline if timeline is not None else stage_timeline(wh)

@@ -201,6 +201,39 @@ def run_revenue_daily(spark, root: str, window: Window = DEFAULTS.window) -> Dat
     return revenue_daily(Warehouse.open(spark, root), window.since, window.until)
 
 
+def revenue_by_service(wh: Warehouse, since: dt.date, until: dt.date) -> DataFrame:
+    """Net revenue and payers by service line and city of known contacts.
+
+    The pipeline of a payer's newest deal names the service; a payer without a
+    deal has bought consultations only.
+    """
+    paid = succeeded_payments(wh).where(in_bounds("created_at", utc_day_bounds(since, until)))
+    payers = paid.groupBy("contact_id").agg(F.sum("net_dec").alias("net"))
+    deals = wh.opportunities_named.where(F.col("pipeline_name").isNotNull())
+    newest = deals.groupBy("contact_id").agg(F.max(F.struct("created_at", "opportunity_id", "pipeline_name")).alias("deal"))
+    name, city = F.col("deal.pipeline_name"), F.lower("city")
+    service = (
+        F.when(name.isNull(), F.lit("Paid consultations"))
+        .when(name.contains("VISA") | name.contains("Onshore Admission"), F.lit("Visa applications"))
+        .when(name.contains("Education") | name.contains("Admissions"), F.lit("Education placements"))
+        .when(name.contains("Skill"), F.lit("Skill Migration"))
+        .otherwise(F.lit("Other"))
+    )
+    place = (
+        F.when(city.contains("melb") | city.contains("victoria"), F.lit("Melbourne"))
+        .when(city.contains("sydney") | city.contains("wales"), F.lit("Sydney"))
+        .otherwise(F.lit("Other AU"))
+    )
+    known = payers.join(wh.contacts.select("contact_id", "city"), "contact_id").join(newest, "contact_id", "left")
+    return known.groupBy(service.alias("service"), place.alias("city")).agg(
+        F.sum("net").cast("decimal(14,2)").alias("net"), F.count("*").alias("payers")
+    )
+
+
+def run_revenue_by_service(spark, root: str, window: Window = DEFAULTS.window) -> DataFrame:
+    return revenue_by_service(Warehouse.open(spark, root), window.since, window.until)
+
+
 def revenue_by_source(wh: Warehouse, since: dt.date, until: dt.date) -> DataFrame:
     """Net revenue by the payer's latest lead source, with share of the window total."""
     p = succeeded_payments(wh).where(

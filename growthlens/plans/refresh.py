@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.config import DEFAULTS
-from growthlens.functions import ts_lit
+from growthlens.functions import parse_flexible_time, ts_lit
 from growthlens.operators.tables import SnapshotStore, merge_latest
 from growthlens.plans.warehouse import Warehouse
 from growthlens.sources import FEED_NAMES, Feeds
@@ -71,17 +71,22 @@ def _raw_key(feed: str):
     if feed == "web_reports":
         # Web rows carry no id: the key is the report, date and every dimension.
         return ["property_id", "report", "date", "_dims"], None
+    if feed == "crm_conversations":
+        return key, "_last_at"
     return key, upd
 
 
 def _prepare(feed: str, df: DataFrame) -> DataFrame:
     if feed == "web_reports":
         return df.withColumn("_dims", F.to_json("dimensions"))
+    if feed == "crm_conversations":
+        # The update time comes as text in several forms.
+        return df.withColumn("_last_at", parse_flexible_time("last_message_date"))
     return df
 
 
 def _unprepare(feed: str, df: DataFrame) -> DataFrame:
-    return df.drop("_dims") if feed == "web_reports" else df
+    return df.drop("_dims", "_last_at")
 
 
 def feeds_with_marks(feeds: Feeds) -> set[str]:

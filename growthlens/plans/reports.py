@@ -300,6 +300,25 @@ def run_period_economics(spark, root: str, window: Window = DEFAULTS.window, as_
     return period_economics(Warehouse.open(spark, root), window, as_of)
 
 
+def conversions_by_counsellor(wh: Warehouse, window: Window, grain: str = "month") -> DataFrame:
+    """Conversions per counsellor, type and calendar period of the window.
+
+    A conversion counts for the counsellor of its contact's latest valid
+    appointment; those without such a counsellor are left out.
+    """
+    won = attribution.conversions(wh, window_periods(wh.spark, window, with_prior=False))
+    held = wh.appointments.where(F.col("is_valid") & F.col("contact_id").isNotNull())
+    latest = held.groupBy("contact_id").agg(F.max(F.struct("start_time", "appointment_id", "calendar_id")).alias("last"))
+    owners = wh.calendars.where(F.col("counsellor_user_id").isNotNull()).select("calendar_id", "counsellor_user_id", "counsellor_name")
+    credited = won.join(latest.select("contact_id", "last.calendar_id"), "contact_id").join(owners, "calendar_id")
+    period = bucket_start(F.col("conversion_date"), grain).alias("period_start")
+    return credited.groupBy("counsellor_user_id", "counsellor_name", "conversion_type", period).agg(F.count("*").alias("conversions"))
+
+
+def run_conversions_by_counsellor(spark, root: str, window: Window = DEFAULTS.window) -> DataFrame:
+    return conversions_by_counsellor(Warehouse.open(spark, root), window)
+
+
 def business_review(wh: Warehouse, window: Window, as_of: dt.datetime, grain: str = "month") -> DataFrame:
     """Metric-by-period review rows: ``section, segment, metric, period_start, value``.
 
@@ -332,7 +351,7 @@ def business_review(wh: Warehouse, window: Window, as_of: dt.datetime, grain: st
         "section", F.lit("paid_economics")
     )
     organic = (
-        leads.where(F.col("refined_source") != "Paid Social")
+        leads.where(~F.col("refined_source").isin("Paid Social", "Queries", "No Activity"))
         .groupBy(F.col("refined_source").alias("segment"), "period_start")
         .agg(F.count("*").cast("double").alias("value"))
         .select("segment", "period_start", F.lit("leads").alias("metric"), "value", F.lit("organic_leads").alias("section"))
@@ -343,6 +362,9 @@ def business_review(wh: Warehouse, window: Window, as_of: dt.datetime, grain: st
         F.count("*").cast("double").alias("bookings"), F.count_if(F.col("canonical_outcome") == "show").cast("double").alias("shows")
     )
     counsellor = by_c.unpivot(["segment", "period_start"], ["bookings", "shows"], "metric", "value").withColumn("section", F.lit("counsellor"))
+    won = conversions_by_counsellor(wh, window, "day").withColumnRenamed("period_start", "won_on").join(buckets, inb("won_on"))
+    won = won.groupBy(F.coalesce("counsellor_name", F.lit("Unassigned")).alias("segment"), "period_start").agg(F.sum("conversions").cast("double").alias("value"))
+    counsellor = counsellor.unionByName(won.withColumns({"metric": F.lit("conversions"), "section": F.lit("counsellor")}))
     funnel = leads.groupBy("period_start").agg(
         F.count("*").cast("double").alias("leads"), F.sum("appt_booked").cast("double").alias("booked"), F.sum("appt_showed").cast("double").alias("showed")
     ).unpivot(["period_start"], ["leads", "booked", "showed"], "metric", "value").select(

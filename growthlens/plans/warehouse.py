@@ -27,7 +27,8 @@ class Warehouse:
         # Loaders of tables already materialized in a store, by property name.
         self._stored = dict(stored or {})
 
-    def _table(self, prop: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, prop: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table of that name, else what ``build`` makes."""
         loader = self._stored.get(prop)
         return loader() if loader is not None else build()
 
@@ -56,37 +57,39 @@ class Warehouse:
                     raw[name[4:]] = store.read(name)
         # Stored tables are opened only when a job first asks for them.
         loaders = {prop: (lambda t=table: store.read(t)) for table, prop in PUBLISHED.items()}
+        if store.exists("stage_timeline"):
+            loaders["stage_timeline"] = lambda: store.read("stage_timeline")
         return cls(Feeds(spark, feeds_root, raw), loaders)
 
     # dimensions -------------------------------------------------------
     @cached_property
     def stages(self) -> DataFrame:
-        return self._table("stages", lambda: loads.normalize_funnel_stages(self.feeds["crm_pipelines"]))
+        return self.table("stages", lambda: loads.normalize_funnel_stages(self.feeds["crm_pipelines"]))
 
     @cached_property
     def pipelines(self) -> DataFrame:
-        return self._table("pipelines", lambda: loads.normalize_pipelines(self.feeds["crm_pipelines"]))
+        return self.table("pipelines", lambda: loads.normalize_pipelines(self.feeds["crm_pipelines"]))
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._table("users", lambda: loads.normalize_users(self.feeds["crm_calendars"]))
+        return self.table("users", lambda: loads.normalize_users(self.feeds["crm_calendars"]))
 
     @cached_property
     def calendars(self) -> DataFrame:
-        return self._table("calendars", lambda: loads.normalize_calendars(self.feeds["crm_calendars"]))
+        return self.table("calendars", lambda: loads.normalize_calendars(self.feeds["crm_calendars"]))
 
     # facts -------------------------------------------------------------
     @cached_property
     def contacts(self) -> DataFrame:
-        return self._table("contacts", lambda: loads.normalize_contacts(self.feeds["crm_contacts"]))
+        return self.table("contacts", lambda: loads.normalize_contacts(self.feeds["crm_contacts"]))
 
     @cached_property
     def contact_tags(self) -> DataFrame:
-        return self._table("contact_tags", lambda: loads.contact_tags(self.contacts))
+        return self.table("contact_tags", lambda: loads.contact_tags(self.contacts))
 
     @cached_property
     def opportunities(self) -> DataFrame:
-        return self._table("opportunities", lambda: loads.normalize_opportunities(self.feeds["crm_opportunities"]))
+        return self.table("opportunities", lambda: loads.normalize_opportunities(self.feeds["crm_opportunities"]))
 
     @cached_property
     def opportunities_named(self) -> DataFrame:
@@ -97,40 +100,40 @@ class Warehouse:
 
     @cached_property
     def followers(self) -> DataFrame:
-        return self._table("followers", lambda: loads.opportunity_followers(self.opportunities))
+        return self.table("followers", lambda: loads.opportunity_followers(self.opportunities))
 
     @cached_property
     def appointments(self) -> DataFrame:
-        return self._table("appointments", lambda: loads.normalize_appointments(self.feeds["crm_appointments"], self.calendars))
+        return self.table("appointments", lambda: loads.normalize_appointments(self.feeds["crm_appointments"], self.calendars))
 
     @cached_property
     def submissions(self) -> DataFrame:
-        return self._table("submissions", lambda: loads.normalize_submissions(self.feeds["crm_submissions"]))
+        return self.table("submissions", lambda: loads.normalize_submissions(self.feeds["crm_submissions"]))
 
     @cached_property
     def conversations(self) -> DataFrame:
-        return self._table("conversations", lambda: loads.normalize_conversations(self.feeds["crm_conversations"]))
+        return self.table("conversations", lambda: loads.normalize_conversations(self.feeds["crm_conversations"]))
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self._table("messages", lambda: loads.normalize_messages(self.feeds["crm_messages"]))
+        return self.table("messages", lambda: loads.normalize_messages(self.feeds["crm_messages"]))
 
     @cached_property
     def stage_events(self) -> DataFrame:
-        return self._table("stage_events", lambda: loads.stage_events(self.feeds["crm_messages"]))
+        return self.table("stage_events", lambda: loads.stage_events(self.feeds["crm_messages"]))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._table("payments", lambda: loads.normalize_payments(self.feeds["crm_payments"]))
+        return self.table("payments", lambda: loads.normalize_payments(self.feeds["crm_payments"]))
 
     @cached_property
     def ads(self) -> DataFrame:
-        return self._table("ads", lambda: loads.normalize_ad_insights(self.feeds["ad_insights"]))
+        return self.table("ads", lambda: loads.normalize_ad_insights(self.feeds["ad_insights"]))
 
     @cached_property
     def web(self) -> DataFrame:
-        return self._table("web", lambda: loads.normalize_web_reports(self.feeds["web_reports"]))
+        return self.table("web", lambda: loads.normalize_web_reports(self.feeds["web_reports"]))
 
     @cached_property
     def ad_leads(self) -> DataFrame:
-        return self._table("ad_leads", lambda: loads.normalize_ad_leads(self.feeds["ad_leads"]))
+        return self.table("ad_leads", lambda: loads.normalize_ad_leads(self.feeds["ad_leads"]))

@@ -26,19 +26,17 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export(df: DataFrame, path: str, fmt: str = "csv") -> str:
-    """Write a result as quoted CSV with a header, or as JSON lines.
+    """Write a result as CSV with a header, or as JSON lines.
 
-    Dates and timestamps are written in ISO-8601.  CSV writes NULL as an empty
-    unquoted field and the empty string as ``""``; JSON keeps NULL fields.
+    Dates and timestamps are written in ISO-8601.  CSV quotes values that need it
+    and writes NULL as an empty field and the empty string as ``""``; JSON keeps
+    NULL fields.
     """
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
         (
             writer.option("header", True)
-            .option("quoteAll", True)
             .option("escape", '"')
-            .option("nullValue", None)
-            .option("emptyValue", '""')
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -100,6 +100,9 @@ def _kpi_dates(feed: str, df: DataFrame) -> DataFrame:
     return df.select(F.explode(F.array(*cols)).alias("date")).where(F.col("date").isNotNull()).distinct()
 
 
+#: Days whose KPIs are still to be recomputed.
+PENDING_DAYS = "_pending_days"
+
 STREAM_KPI_COLUMNS = ("date", "total_leads", "paid_leads", "organic_leads", "bookings", "shows", "no_shows", "meta_spend", "cpl")
 
 
@@ -108,7 +111,9 @@ def stream_daily_kpis(spark: SparkSession, feeds_root: str, store_root: str, che
 
     For every micro-batch the days touched by both the replaced (old) and
     the new versions of changed rows are recomputed from the current tables
-    and upserted by date.
+    and upserted by date.  These days are stored before the rows change and
+    cleared after the KPIs are written, so a run that stops in between still
+    corrects the old day once it resumes.
     """
     store = SnapshotStore(spark, store_root)
     src = Feeds(spark, feeds_root)
@@ -117,20 +122,22 @@ def stream_daily_kpis(spark: SparkSession, feeds_root: str, store_root: str, che
         keys = [key] if isinstance(key, str) else list(key)
 
         def apply(batch: DataFrame, batch_id: int, feed: str = feed, key=key, upd=upd, keys=keys) -> None:
-            stored = store.read(f"raw_{feed}")
-            merged = store.commit(f"raw_{feed}", merge_latest(stored, batch, key, upd))
-            changed = batch.select(*keys).distinct()
-            old = stored.join(changed, keys, "left_semi") if stored is not None else None
-            new = merged.join(changed, keys, "left_semi")
-            touched = _kpi_dates(feed, new)
-            if old is not None:
-                touched = touched.unionByName(_kpi_dates(feed, old)).distinct()
+            stored, pending = store.read(f"raw_{feed}"), store.read(PENDING_DAYS)
+            touched = _kpi_dates(feed, batch)
+            if stored is not None:
+                old = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
+                touched = touched.unionByName(_kpi_dates(feed, old))
+            if pending is not None:
+                touched = touched.unionByName(pending)
+            touched = store.commit(PENDING_DAYS, touched.distinct())
+            store.commit(f"raw_{feed}", merge_latest(stored, batch, key, upd))
             span = touched.agg(F.min("date"), F.max("date")).first()
             if span[0] is None:
                 return
             wh = _current_warehouse(spark, src, store)
             fresh = kpis.daily_kpis(wh, span[0], span[1]).join(touched, "date", "left_semi")
             store.commit("daily_kpis", upsert(store.read("daily_kpis"), fresh, ["date"]))
+            store.commit(PENDING_DAYS, touched.where(F.lit(False)))
 
         _run_stream(_feed_stream(spark, src, feed), apply, f"{checkpoint_root}/{feed}")
     table = store.read("daily_kpis")

@@ -20,6 +20,7 @@ JOBS = {
     "lead_cohort": attribution.run_lead_cohort,
     "latest_source": attribution.run_latest_source,
     "latest_source_changes": attribution.run_latest_source_changes,
+    "source_change_counts": attribution.run_source_change_counts,
     "latest_utm": attribution.run_latest_utm,
     "contact_channel": attribution.run_contact_channel,
     "conversions": attribution.run_conversions,
@@ -30,6 +31,7 @@ JOBS = {
     "kpi_period_comparison": kpis.run_kpi_period_comparison,
     "revenue_daily": kpis.run_revenue_daily,
     "revenue_by_source": kpis.run_revenue_by_source,
+    "revenue_by_service": kpis.run_revenue_by_service,
     "ad_performance": kpis.run_ad_performance,
     "ad_cards": kpis.run_ad_cards,
     "crm_cards": kpis.run_crm_cards,
@@ -68,6 +70,7 @@ JOBS = {
     "period_trend": reports.run_period_trend,
     "campaign_actions": reports.run_campaign_actions,
     "goal_progress": reports.run_goal_progress,
+    "conversions_by_counsellor": reports.run_conversions_by_counsellor,
     "lead_forecast": reports.run_lead_forecast,
     "contact_identity_clusters": quality.run_contact_identity_clusters,
     "cohort_drift": quality.run_cohort_drift,

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from growthlens.config import Window
 from growthlens.plans import kpis
@@ -65,3 +69,39 @@ def test_jobs_over_the_store_equal_jobs_over_raw_feeds(spark, small):
         a = sorted(map(repr, job(Warehouse.open(spark, small)).collect()))
         b = sorted(map(repr, job(Warehouse.from_store(spark, store, small)).collect()))
         assert a == b, name
+
+
+def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path, monkeypatch):
+    """A run that stops after an appointment moved, but before its days are recomputed, is made good later."""
+    from growthlens.operators.tables import SnapshotStore
+    from growthlens.plans.warehouse import Warehouse
+
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    for source in Path(small).glob("*.parquet"):
+        if source.name != "crm_appointments.parquet":
+            (feeds / source.name).symlink_to(source)
+    landed = spark.read.parquet(f"{small}/crm_appointments.parquet")
+    # Made up for the test: every appointment lands again, a day later and moved by a day.
+    day = F.expr("INTERVAL 1 DAY")
+    moved = landed.withColumns({"landed_at": F.col("landed_at") + day, "start_time": F.col("start_time") + day})
+    for batch in (landed, moved):
+        batch.coalesce(1).write.mode("append").parquet(str(feeds / "crm_appointments.parquet"))
+
+    w = Window(dt.date(2026, 4, 1), dt.date(2026, 6, 30))
+    run = lambda: stream_daily_kpis(spark, str(feeds), str(tmp_path / "store"), str(tmp_path / "checkpoint"), w)
+    commit, seen = SnapshotStore.commit, []
+
+    def stopping(self, name, df):
+        seen.append(name)
+        if seen.count("raw_crm_appointments") == 2 and name == "daily_kpis":
+            raise RuntimeError("stopped")
+        return commit(self, name, df)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SnapshotStore, "commit", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    got = run()
+    want = kpis.daily_kpis(Warehouse.open(spark, str(feeds)), w.since, w.until).select(*STREAM_KPI_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
