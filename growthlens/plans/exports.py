@@ -1,4 +1,4 @@
-"""Result export as quoted CSV or JSON lines."""
+"""Result export as CSV or JSON lines."""
 
 from __future__ import annotations
 
