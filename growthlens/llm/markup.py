@@ -162,25 +162,33 @@ def _flow(parts: list) -> str:
 
 
 def _finish(open_: _Open) -> None:
-    """Render the innermost open element into its parent."""
+    """Render the innermost open element into its parent.
+
+    Rows go up to the table, whatever stands between; without a table they are lines of their own.
+    """
     element = open_.end()
     parent, tag = open_[-1], element.tag
     if element.hidden:
         return
-    if tag not in BLOCKS:
-        parent.parts += element.parts
-        parent.rows += element.rows
-    elif tag in ("td", "th"):
-        parent.rows.append([_flow(element.parts).replace("\n", " "), *[""] * (element.span - 1)])
-    elif tag == "tr":
-        parent.rows.append(element.rows or [[_flow(element.parts)]])
-    elif tag in ("thead", "tbody", "tfoot"):
-        parent.rows += element.rows
-        parent.parts += element.parts
-    elif tag == "table":
+    if tag in ("td", "th") and (open_.of["table"] or open_.of["tr"]):
+        parent.rows.append([_flow([*element.parts, (1, _aligned(element.rows))]).replace("\n", " "), *[""] * (element.span - 1)])
+        return
+    if tag == "tr":
+        row, own = [cell for cells in element.rows for cell in cells], _flow(element.parts)
+        row += [own.replace("\n", " ") if row else own] if own or not row else []
+        if open_.of["table"] or open_.of["tr"]:
+            parent.rows.append(row)
+        else:
+            parent.parts.append((1, _aligned([row])))
+        return
+    if tag == "table":
         parent.parts.append((2, _flow([*element.parts, (1, _aligned(element.rows))])))
+        return
+    parent.rows += element.rows
+    if tag not in BLOCKS or tag in ("thead", "tbody", "tfoot"):
+        parent.parts += element.parts
     elif tag == "pre":
-        parent.parts.append((2, "".join(x if isinstance(x, str) else x[1] for x in element.parts).replace(_BREAK, "\n").strip("\n")))
+        parent.parts.append((2, "".join(x if isinstance(x, str) else f"\n{x[1]}\n" for x in element.parts).replace(_BREAK, "\n").strip("\n")))
     elif tag == "li":
         marker = f"{parent.number}. " if parent.tag == "ol" else "- "
         parent.number += 1
@@ -193,9 +201,8 @@ def _finish(open_: _Open) -> None:
 
 def _aligned(rows: list) -> str:
     """Rows of cells as lines whose columns begin at the same place."""
-    lines = [[x for cell in row for x in (cell if isinstance(cell, list) else [cell])] for row in rows]
-    widths = [max(len(line[k]) for line in lines if k < len(line)) for k in range(max(map(len, lines), default=0))]
-    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(line, widths, strict=False)).rstrip() for line in lines)
+    widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
+    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip() for row in rows)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -25,6 +25,10 @@ from growthlens.llm.markup import extract_text, visible_text
         ("<div>open <i>never closed", "open never closed"),
         ("1 < 2 <!-- no --> ok <a href='x>y'>link</a>", "1 < 2 ok link"),
         ("<textarea>typed</textarea></p></li></table>tail", "typedtail"),
+        ("<table><form><tr><td>a</td><td>b</td></tr></form><tr><td>cc<td>d</table>", "a   b\ncc  d"),
+        ("<div>x<td>a</td>y</div><tr><td>b</td><td>c</td></tr>", "x\na\ny\nb  c"),
+        ("<table><tr>own <b>text</b><td>a</td></tr></table>", "a  own text"),
+        ("<table><tr><caption><tr><td>a</td></tr></table>", "a"),
     ],
 )
 def test_layout(page, text):
@@ -37,6 +41,13 @@ def test_any_markup_is_accepted(parts):
     assert isinstance(visible_text("".join(parts)), str)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in ("table", "tr", "td", "th", "tbody", "caption", "form", "div", "li", "b", "pre") for end in ("", "/")]), max_size=25))
+def test_no_word_is_lost_in_misplaced_table_parts(tags):
+    page = "".join(f"{tag} w{k} " for k, tag in enumerate(tags))
+    assert sorted(visible_text(page).replace("- ", " ").split()) == sorted(f"w{k}" for k in range(len(tags)))
+
+
 def test_deep_and_long_pages_take_bounded_time():
     began = time.process_time()
     assert visible_text("<div>" * 20_000 + "x") == "x"
