@@ -24,7 +24,7 @@ _NUMBER = re.compile(r"""\b(colspan|start)\s*=\s*["']?(\d{1,3})""", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x0b"
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: Their content is not markup and, but for text areas, never shown.
 RAW = frozenset("script style title textarea xmp iframe noembed noframes".split())
 INVISIBLE = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg math select datalist".split())
@@ -32,6 +32,8 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr"
 BLOCKS = SPACED | frozenset(
     "html body address article aside center dd details dialog div dt fieldset figcaption footer form header hgroup legend li main menu nav section summary tr td th caption thead tbody tfoot".split()
 )
+#: All that may stand in a head; text or any other element ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Open elements that the start of an element closes, and elements beyond which it closes none.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -80,7 +82,7 @@ def visible_text(page: str | None) -> str:
     at = 0
     closed = page.rfind(">") + 1
     while match := _TOKEN.search(page, at, closed):
-        _add_text(open_[-1], page[at : match.start()])
+        _add_text(open_, page[at : match.start()])
         at = match.end()
         closing, tag, attributes = match.group("end", "tag", "attributes")
         if tag is None:
@@ -100,7 +102,7 @@ def visible_text(page: str | None) -> str:
             at = end.end() if end else len(page)
         else:
             open_.begin(element)
-    _add_text(open_[-1], page[at:])
+    _add_text(open_, page[at:])
     while len(open_) > 1:
         _finish(open_)
     return _flow(open_[0].parts)
@@ -112,7 +114,7 @@ def _imply(open_: _Open, tag: str) -> None:
         _close(open_, *CLOSES[tag])
     elif tag in BLOCKS:
         _close(open_, {"p"}, _SCOPE)
-    if tag in BLOCKS and open_[-1].tag == "head":
+    if open_[-1].tag == "head" and tag not in IN_HEAD:
         _finish(open_)
 
 
@@ -126,9 +128,11 @@ def _close(open_: _Open, tags: set[str], beyond: set[str]) -> None:
             return
 
 
-def _add_text(element: _Element, text: str) -> None:
-    if text and not element.hidden:
-        element.parts.append(html.unescape(text) if "&" in text else text)
+def _add_text(open_: _Open, text: str) -> None:
+    if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
+        _finish(open_)
+    if text and not open_[-1].hidden:
+        open_[-1].parts.append(html.unescape(text) if "&" in text else text)
 
 
 def _add_void(element: _Element, tag: str) -> None:

@@ -29,6 +29,8 @@ from growthlens.llm.markup import extract_text, visible_text
         ("<div>x<td>a</td>y</div><tr><td>b</td><td>c</td></tr>", "x\na\ny\nb  c"),
         ("<table><tr>own <b>text</b><td>a</td></tr></table>", "a  own text"),
         ("<table><tr><caption><tr><td>a</td></tr></table>", "a"),
+        ("<head><title>T</title><font size=2><p>text", "text"),
+        ("<html><head>\n<meta charset=utf-8><title>T</title>\n<noscript><img src=x>no</noscript>\nfirst <b>words</b></html>", "first words"),
     ],
 )
 def test_layout(page, text):
