@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 _TOKEN = re.compile(
     r"""<!--(?:.*?-->|.*)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?:(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^>]*+>)|<[!?][^>]*+>""", re.S
 )
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\bstyle\s*=\s*["']?[^"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+_MAY_HIDE = re.compile("hidden|display", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|[;/])\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _NUMBER = re.compile(r"""\b(colspan|start)\s*=\s*["']?(\d{1,3})""", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x0b"
@@ -48,12 +50,22 @@ CLOSES = {
 _SCOPE = {"table", "td", "th", "caption", "object", "template"}
 
 
+def _hides(attributes: str) -> bool:
+    """Whether the attributes have ``hidden`` or a style that hides; other values may hold any words."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or (name.lower() == "style" and _HIDING_STYLE.search(html.unescape("".join(values)))):
+            return True
+    return False
+
+
 class _Element:
     __slots__ = ("hidden", "number", "parts", "rows", "span", "tag")
 
     def __init__(self, tag: str, attributes: str, hidden: bool):
         self.tag, self.parts, self.rows = tag, [], []
-        self.hidden = hidden or tag in INVISIBLE or (bool(attributes) and _HIDING.search(attributes) is not None)
+        self.hidden = hidden or tag in INVISIBLE or (bool(attributes) and _hides(attributes))
         numbers = dict(_NUMBER.findall(attributes.lower())) if attributes and tag in ("td", "th", "ol") else {}
         self.span, self.number = max(1, int(numbers.get("colspan", 1))), int(numbers.get("start", 1))
 
