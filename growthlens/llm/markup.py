@@ -27,13 +27,21 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x0b"
 
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
-#: Their content is not markup and, but for text areas, never shown.
+#: Their content is not markup and, but for text areas and xmp, never shown.
 RAW = frozenset("script style title textarea xmp iframe noembed noframes".split())
-INVISIBLE = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg math select datalist".split())
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
+INVISIBLE = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas select datalist".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre xmp blockquote figure hr".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside center dd details dialog div dt fieldset figcaption footer form header hgroup legend li main menu nav section summary tr td th caption thead tbody tfoot".split()
 )
+#: Parts of drawings and formulas that are never shown, that show text, and that may hold HTML.
+UNDRAWN = frozenset("title desc metadata annotation annotation-xml".split())
+LABELS = frozenset("text foreignobject mi mn mo ms mtext".split())
+HOLDS_HTML = frozenset("foreignobject desc title mi mn mo ms mtext annotation-xml".split())
+#: HTML elements whose start ends a drawing or formula left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 #: All that may stand in a head; text or any other element ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Open elements that the start of an element closes, and elements beyond which it closes none.
@@ -61,11 +69,14 @@ def _hides(attributes: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("hidden", "number", "parts", "rows", "span", "tag")
+    __slots__ = ("drawing", "hidden", "number", "parts", "rows", "shows_text", "span", "tag")
 
-    def __init__(self, tag: str, attributes: str, hidden: bool):
+    def __init__(self, tag: str, attributes: str, parent: _Element | None = None):
         self.tag, self.parts, self.rows = tag, [], []
-        self.hidden = hidden or tag in INVISIBLE or (bool(attributes) and _hides(attributes))
+        #: Whether it is part of an SVG drawing or a formula, and whether text right inside it is shown.
+        self.drawing = tag in ("svg", "math") or (parent is not None and parent.drawing and parent.tag not in HOLDS_HTML)
+        self.shows_text = tag != "svg" and (parent is None or parent.shows_text or tag in LABELS)
+        self.hidden = (parent is not None and parent.hidden) or tag in (UNDRAWN if self.drawing else INVISIBLE) or (bool(attributes) and _hides(attributes))
         numbers = dict(_NUMBER.findall(attributes.lower())) if attributes and tag in ("td", "th", "ol") else {}
         self.span, self.number = max(1, int(numbers.get("colspan", 1))), int(numbers.get("start", 1))
 
@@ -74,7 +85,7 @@ class _Open(list):
     """Open elements, outermost first, and how many there are of each tag."""
 
     def __init__(self):
-        super().__init__([_Element("", "", False)])
+        super().__init__([_Element("", "")])
         self.of = Counter()
 
     def begin(self, element: _Element) -> None:
@@ -98,19 +109,28 @@ def visible_text(page: str | None) -> str:
         at = match.end()
         closing, tag, attributes = match.group("end", "tag", "attributes")
         if tag is None:
+            if open_[-1].drawing and page.startswith("<![CDATA[", match.start()):
+                end = page.find("]]>", match.start())
+                at = end + 3 if end >= 0 else len(page)
+                if open_[-1].shows_text and not open_[-1].hidden:
+                    open_[-1].parts.append(page[match.start() + 9 : end if end >= 0 else len(page)])
             continue
         tag = tag.lower()
         if closing:
             _close(open_, {tag}, _SCOPE - {tag} if tag not in ("table", "body", "html") else set())
             continue
         _imply(open_, tag)
-        element = _Element(tag, attributes or "", open_[-1].hidden)
+        element = _Element(tag, attributes or "", open_[-1])
+        if element.drawing and (attributes or "").endswith("/"):
+            continue
         if tag in VOID:
             _add_void(open_[-1], tag)
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             if tag == "textarea" and not element.hidden:
                 open_[-1].parts.append(html.unescape(page[at : end.start() if end else len(page)]))
+            elif tag == "xmp" and not element.hidden:
+                open_[-1].parts.append((2, page[at : end.start() if end else len(page)].strip("\n")))
             at = end.end() if end else len(page)
         else:
             open_.begin(element)
@@ -122,6 +142,8 @@ def visible_text(page: str | None) -> str:
 
 def _imply(open_: _Open, tag: str) -> None:
     """Close what the start of ``tag`` ends though its end tag is missing."""
+    while tag in ENDS_DRAWING and open_[-1].drawing and open_[-1].tag not in HOLDS_HTML:
+        _finish(open_)
     if tag in CLOSES:
         _close(open_, *CLOSES[tag])
     elif tag in BLOCKS:
@@ -143,7 +165,7 @@ def _close(open_: _Open, tags: set[str], beyond: set[str]) -> None:
 def _add_text(open_: _Open, text: str) -> None:
     if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
         _finish(open_)
-    if text and not open_[-1].hidden:
+    if text and open_[-1].shows_text and not open_[-1].hidden:
         open_[-1].parts.append(html.unescape(text) if "&" in text else text)
 
 
@@ -201,7 +223,9 @@ def _finish(open_: _Open) -> None:
         parent.parts.append((2, _flow([*element.parts, (1, _aligned(element.rows))])))
         return
     parent.rows += element.rows
-    if tag not in BLOCKS or tag in ("thead", "tbody", "tfoot"):
+    if element.drawing and tag in LABELS:
+        parent.parts += [" ", *element.parts, " "]
+    elif tag not in BLOCKS or tag in ("thead", "tbody", "tfoot"):
         parent.parts += element.parts
     elif tag == "pre":
         parent.parts.append((2, "".join(x if isinstance(x, str) else f"\n{x[1]}\n" for x in element.parts).replace(_BREAK, "\n").strip("\n")))

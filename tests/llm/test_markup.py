@@ -30,6 +30,10 @@ from growthlens.llm.markup import extract_text, visible_text
         ("<table><tr>own <b>text</b><td>a</td></tr></table>", "a  own text"),
         ("<table><tr><caption><tr><td>a</td></tr></table>", "a"),
         ("<head><title>T</title><font size=2><p>text", "text"),
+        ("<svg>no<title/><desc>no</desc><text>Jan</text><g><text><tspan>Feb</tspan><![CDATA[<5>]]></text></g><path/></svg>!", "Jan Feb<5> !"),
+        ("<svg><foreignObject><div>in</div></foreignObject><metadata>no</metadata><path><p>after", "in\n\nafter"),
+        ("so <math><semantics><mfrac><mn>1</mn><mi>x</mi></mfrac><annotation>no</annotation></semantics></math>", "so 1 x"),
+        ("<p>see<xmp>\n<b>a</b>\n  &amp;</xmp>end <desc>yes</desc>", "see\n\n<b>a</b>\n  &amp;\n\nend yes"),
         ("<a title=\"our hidden gems\" href='/x'>Read</a> <b class='nav hidden md:block' data-x='style=display:none'>more</b>", "Read more"),
         ("<b class=x HIDDEN=''>no</b><b id='a'hidden>no</b><b style=display:none>no</b><b style='top:0;visibility: hidden'>no</b>yes", "yes"),
         ("<html><head>\n<meta charset=utf-8><title>T</title>\n<noscript><img src=x>no</noscript>\nfirst <b>words</b></html>", "first words"),
