@@ -26,6 +26,8 @@ SURE = 0.98
 BUCKETS, TELLING = 1 << 16, 256
 _SHAPES = [np.isin(np.arange(256), list(chars)) for chars in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b".,;:", b"|", b"#$%&*+=@^_~<>{}[]\\/", b"\n", b" ")]
 _META = 96
+#: Words among which repeated ones are counted.
+STRETCH = 1_000
 
 
 @dataclass
@@ -66,6 +68,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.both.logit(views)))
 
 
+def _distinct_share(words: np.ndarray) -> float:
+    """Share of distinct words in stretches of ``STRETCH`` words, over the whole text, so that long texts compare with short ones."""
+    return sum(len(np.unique(words[k : k + STRETCH])) for k in range(0, len(words), STRETCH)) / len(words)
+
+
 def text_features(texts: pa.Array):
     """Yield (shape features, word buckets, first word of each text) for runs of texts."""
     texts = plain(texts)
@@ -81,7 +88,7 @@ def text_features(texts: pa.Array):
                 shapes[d, : len(_SHAPES)] = [counts[s].sum() / (high - low) for s in _SHAPES]
             if len(own):
                 repeats = float((own[1:] == own[:-1]).mean()) if len(own) > 1 else 0.0
-                shapes[d, len(_SHAPES) :] = np.log1p(len(own)), repeats, len(np.unique(own[:1000])) / min(len(own), 1000), (high - low) / len(own) / 10
+                shapes[d, len(_SHAPES) :] = np.log1p(len(own)), repeats, _distinct_share(own), (high - low) / len(own) / 10
         yield shapes, (hashes % np.uint64(BUCKETS)).astype(np.int64), words.first
 
 

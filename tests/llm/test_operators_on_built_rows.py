@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,13 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.fit_quality(table, labels.where("good = 1")) is None and quality.keep_good(table, None).count() == 301
 
 
+def test_repeats_late_in_a_long_text_count():
+    start = " ".join(f"w{i}" for i in range(1_000))
+    fresh, looping = start + " " + " ".join(f"v{i}" for i in range(1_000)), start + " one two three four" * 250
+    shapes = np.concatenate([shapes for shapes, _, _ in quality.text_features(pa.array([start, fresh, looping]))])
+    assert shapes[:, -2] == pytest.approx([1, 1, 1_004 / 2_000])
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 10])
 def test_contamination_marks_words_and_cuts_them(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
