@@ -23,7 +23,7 @@ BUCKETS = 4096
 CENTROIDS = 4
 #: Labelled texts per language that the clustering reads at most; document frequencies cover all.
 FIT_ROWS = 500
-#: N-grams from which on the full distance limit holds; shorter texts may lie farther in proportion.
+#: N-grams from which on the full distance limit holds. Cosines of shorter texts fall with the root of their length, and so does the limit.
 ENOUGH_NGRAMS = 256
 _GROUP = 64
 #: Letters keep their lower-case byte, all else becomes a space.
@@ -43,7 +43,7 @@ class LanguageModel:
         cosines = _unit(counts * self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1)
-        return best, score, score < self.floors[best] * np.minimum(1, counts.sum(axis=1) / ENOUGH_NGRAMS)
+        return best, score, score < self.floors[best] * np.sqrt(np.minimum(1, counts.sum(axis=1) / ENOUGH_NGRAMS))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -110,15 +110,31 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     by_lang: dict[str, list] = {}
     for lang, counts in picked.select("lang", "text").mapInArrow(_count_rows, "lang string, counts binary").collect():
         by_lang.setdefault(lang, []).append(np.frombuffer(counts, np.uint16))
-    names, centroids, floors = [], [np.zeros((0, BUCKETS), np.float32)], []
+    names, centroids = [], [np.zeros((0, BUCKETS), np.float32)]
     for lang in sorted(by_lang):
-        vectors = _unit(np.array(by_lang[lang], np.float32) * idf)
-        own = _clusters(vectors)
-        reach = (vectors @ own.T).max(axis=1)
+        own = _clusters(_unit(np.array(by_lang[lang], np.float32) * idf))
         names += [lang] * len(own)
         centroids.append(own)
-        floors += [float(np.quantile(reach, 0.01)) / 4] * len(own)
-    return LanguageModel(idf, np.concatenate(centroids), names, np.array(floors))
+    found = np.concatenate(centroids)
+    return LanguageModel(idf, found, names, _floors(by_lang, idf, found, names))
+
+
+def _floors(by_lang: dict[str, list], idf: np.ndarray, centroids: np.ndarray, names: list[str]) -> np.ndarray:
+    """Cosine below which each centroid rejects a text.
+
+    Each language in turn stands for one that the others have not learnt. The limit lies
+    halfway between its texts and a language's own ones, and never above the latter.
+    """
+    own, foreign = dict.fromkeys(names, 0.0), dict.fromkeys(names, 0.0)
+    for lang, counts in by_lang.items():
+        cosines = _unit(np.array(counts, np.float32) * idf) @ centroids.T
+        for other in own:
+            reach = cosines[:, [name == other for name in names]].max(axis=1)
+            if other == lang:
+                own[lang] = float(np.quantile(reach, 0.01))
+            else:
+                foreign[other] = max(foreign[other], float(np.quantile(reach, 0.99)))
+    return np.array([min(own[name], (own[name] + foreign[name]) / 2) for name in names])
 
 
 def _clusters(vectors: np.ndarray, steps: int = 12) -> np.ndarray:

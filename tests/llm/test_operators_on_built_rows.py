@@ -95,6 +95,14 @@ def test_languages_are_told_apart_and_odd_texts_rejected(docs, spark):
     assert language.keep_identified(docs.limit(0), model).count() == 0
 
 
+def test_a_related_language_is_rejected(docs, spark):
+    model = language.fit_languages(docs.where("doc_id < 180"))
+    dutch = _texts(3, "de hond en de kat waren daar met hen op die andere dag", 20)
+    foreign = [" ".join(dutch[k::5]) for k in range(5)]
+    table = spark.createDataFrame(list(enumerate([*foreign, *_texts(4, ENGLISH, 20), *_texts(4, GERMAN, 20)])), "doc_id long, text string")
+    assert all(r.rejected == (r.doc_id < 5) for r in language.identify_language(table, model).collect())
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rows = [(i, t, "en", "s", "x", 1) for i, t in enumerate(_texts(1, ENGLISH, 150) + [t.upper().replace(" ", "!! ") for t in _texts(2, ENGLISH, 150)])]
     table = spark.createDataFrame([*rows, (900, None, None, None, None, None)], SCHEMA)
