@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import chat, contamination, language, licenses, markup, minhash, packing, quality, tokenfiles, vectors
+from growthlens.llm import alignment, chat, contamination, language, leaks, licenses, markup, minhash, packing, quality, tokenfiles, vectors
 from growthlens.session import scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
@@ -107,3 +107,25 @@ def run_find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each group to keep."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def run_find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with a new ledger of scanned texts."""
+    docs = table(spark, folder, "documents")
+    found = leaks.scan_versions(docs, f"{scratch_dir(spark, 'secret-ledger')}/ledger", path_cols=("doc_id",))
+
+    def places(findings):
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in leaks.BASE_RULES]
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(places(of(*base)), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"))
+
+
+def run_align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    docs = table(spark, folder, "documents")
+    return alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).documents

@@ -148,3 +148,9 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> Words:
         start = np.insert(start, np.searchsorted(start, cut), cut)
         end = np.insert(end, np.searchsorted(end, cut), cut)
     return Words(data, start, end, np.searchsorted(start, bounds))
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[i], starts[i] + 1, ...``, ``sizes[i]`` numbers each, in a row."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
