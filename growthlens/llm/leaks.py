@@ -36,8 +36,8 @@ class Rule:
 #: Assignments to telling names, cloud access keys and long hexadecimal numbers.
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
-    Rule("access", r"AKIA[A-Z0-9]+", least=20),
-    Rule("hex", r"[0-9a-f]+", least=24),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 #: Private keys, signed web tokens, tokens of code hosts and chat tools, and passwords inside addresses.
 RULES = (
