@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens import config
 from growthlens.config import DEFAULTS, Window
-from growthlens.functions import blank_to_null, campaign_key, classify, first_nonempty, local_date, ts_lit
+from growthlens.functions import blank_to_null, campaign_key, classify, first_nonempty, in_bounds, local_date, local_day_bounds, ts_lit
 from growthlens.functions.columns import url_param
 from growthlens.operators import assign_periods, latest_per_key, window_periods
 from growthlens.plans.loads import counted_submission
@@ -71,9 +71,9 @@ def decode_campaign(text: Column) -> Column:
 # ---------------------------------------------------------------- cohort
 
 
-def _not_bot(contacts: DataFrame) -> DataFrame:
-    name = F.lower(F.trim(F.coalesce(F.col("contact_name"), F.lit(""))))
-    return contacts.where(~name.isin(list(config.BOT_CONTACT_NAMES)))
+def people_only(contacts: DataFrame) -> DataFrame:
+    """Contacts less the chat platforms' collecting contacts, which have exactly those names."""
+    return contacts.where(~F.coalesce("contact_name", F.lit("")).isin(list(config.BOT_CONTACT_NAMES)))
 
 
 def latest_counted_submission(subs: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def bookings_in_periods(appts: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _cohort(contacts: DataFrame, subs_facts: DataFrame, booked: DataFrame, periods: DataFrame) -> DataFrame:
-    base = _not_bot(contacts).select("contact_id", local_date("date_added").alias("created_date"))
+    base = people_only(contacts).select("contact_id", local_date("date_added").alias("created_date"))
     last_sub = subs_facts.where(F.col("sub_counted").isNotNull()).select(
         "contact_id", local_date(F.col("sub_counted.submitted_at")).alias("sub_date")
     )
@@ -149,7 +149,7 @@ def _cohort(contacts: DataFrame, subs_facts: DataFrame, booked: DataFrame, perio
         "until",
         "contact_id",
         F.when(is_created, F.col("created_date"))
-        .when(is_revived, F.col("sub_date"))
+        .when(sub_in_win, F.col("sub_date"))
         .otherwise(F.col("first_booking"))
         .alias("lead_date"),
         "created_date",
@@ -163,7 +163,8 @@ def lead_cohort(wh: Warehouse, periods: DataFrame) -> DataFrame:
     """Contacts that count as leads in each period.
 
     In the cohort: created in the period, or the all-time latest counted
-    submission is in it, or a valid appointment was booked in it.  Returns
+    submission is in it, or a valid appointment was booked in it; ``lead_date``
+    is the date of the first of these that holds.  Returns
     ``period_id, tag, since, until, contact_id, lead_date, created_date,
     is_created, is_revived, booked_in_range``.
     """
@@ -178,6 +179,13 @@ def run_lead_cohort(spark, root: str, window: Window = DEFAULTS.window) -> DataF
     return lead_cohort(wh, window_periods(spark, window, with_prior=False)).select(*LEAD_COHORT_COLUMNS)
 
 
+def active_in(wh: Warehouse, window: Window) -> DataFrame:
+    """Current contacts created in the window, or whose latest submission of any kind falls in it."""
+    bounds = local_day_bounds(window.since, window.until)
+    latest = wh.submissions.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(F.max("submitted_at").alias("last_fill"))
+    return wh.contacts.join(latest, "contact_id", "left").where(in_bounds("date_added", bounds) | F.coalesce(in_bounds("last_fill", bounds), F.lit(False)))
+
+
 # ---------------------------------------------------------------- latest source
 
 

@@ -553,3 +553,29 @@ def run_pipeline_switch(spark, root: str, window: Window = DEFAULTS.window) -> D
 
 def run_funnel_cohort(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of) -> DataFrame:
     return funnel_cohort(Warehouse.open(spark, root), window, as_of)
+
+
+# ---------------------------------------------------------------- stage matrix
+
+MAIN_PIPELINES = ("L2C - Education", "L2C - VISA", "CLT - Onshore Admission", "CLT - Admissions Sub-Applications")
+
+
+def furthest_stages(wh: Warehouse, window: Window, as_of: dt.datetime) -> DataFrame:
+    """The furthest stage that each lead active in the window holds in each main pipeline.
+
+    ``days_to_current`` runs from the deal's creation to its last update and
+    ``days_in_stage`` from there to ``as_of``, in calendar days that may be negative.
+    """
+    known = wh.opportunities_named.where(F.col("stage_order").isNotNull() & F.col("pipeline_name").isin(*MAIN_PIPELINES))
+    deal = F.struct("stage_order", "updated_at", "opportunity_id", "stage_name", "created_at")
+    leads = attribution.active_in(wh, window).select("contact_id")
+    furthest = known.join(leads, "contact_id", "left_semi").groupBy("contact_id", "pipeline_name").agg(F.max(deal).alias("d"))
+    updated = F.to_date("d.updated_at")
+    return furthest.select(
+        "contact_id", "pipeline_name", "d.opportunity_id", "d.stage_name", F.col("d.stage_order").cast("int").alias("stage_order"),
+        F.date_diff(updated, F.to_date("d.created_at")).alias("days_to_current"), F.date_diff(F.lit(as_of.date()), updated).alias("days_in_stage"),
+    )
+
+
+def run_furthest_stages(spark, root: str, window: Window = DEFAULTS.window, as_of: dt.datetime = DEFAULTS.as_of) -> DataFrame:
+    return furthest_stages(Warehouse.open(spark, root), window, as_of)

@@ -1,7 +1,7 @@
 -- Contacts that count as leads in the window.
 , lc_contacts AS (
     SELECT contact_id, CAST(date_added + INTERVAL 10 HOUR AS DATE) AS created_date FROM w_contacts
-    WHERE lower(trim(coalesce(contact_name, ''))) NOT IN ('insta user', 'insta ai')
+    WHERE coalesce(contact_name, '') NOT IN ('insta user', 'insta ai')
 ),
 lc_sub AS (SELECT contact_id, CAST(max(submitted_at) + INTERVAL 10 HOUR AS DATE) AS sub_date FROM w_subs_counted GROUP BY contact_id),
 lc_book AS (
@@ -16,6 +16,6 @@ lc AS (
     FROM lc_contacts c LEFT JOIN lc_sub s USING (contact_id) LEFT JOIN lc_book b USING (contact_id)
 )
 SELECT contact_id,
-    CASE WHEN created_in THEN created_date WHEN sub_in AND created_date < {since} THEN sub_date ELSE first_booking END AS lead_date,
+    CASE WHEN created_in THEN created_date WHEN sub_in THEN sub_date ELSE first_booking END AS lead_date,
     created_in AS is_created, sub_in AND created_date < {since} AS is_revived, first_booking IS NOT NULL AS booked_in_range
 FROM lc WHERE created_in OR sub_in OR first_booking IS NOT NULL

@@ -702,3 +702,35 @@ def run_load_ad_insights(spark, root: str) -> DataFrame:
 def run_load_web_reports(spark, root: str) -> DataFrame:
     """Typed web-analytics and search report rows."""
     return _wh(spark, root).web.select(*WEB_COLUMNS)
+
+
+# ---------------------------------------------------------------- search ads
+
+SEARCH_ADS_KEY = ("customer_id", "campaign_id", "date")
+
+
+def _dated_search_ads(raw: DataFrame) -> DataFrame:
+    dated = raw.withColumn("date", F.try_to_date(F.col("date"), "yyyy-MM-dd"))
+    return dated.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull())
+
+
+def normalize_search_ads(raw: DataFrame) -> DataFrame:
+    """Current row per customer, campaign and day, with the cost in currency units.
+
+    The row that landed last replaces a day's earlier figures; ties go to the greatest cost.
+    """
+    rows = current_version(_dated_search_ads(raw), SEARCH_ADS_KEY, "cost_micros")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("impressions", "clicks")]
+    values = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("conversions", "conversions_value")]
+    spend = (F.coalesce("cost_micros", F.lit(0)).cast("decimal(19,0)") / F.lit(1_000_000)).cast("decimal(19,6)")
+    return rows.select("customer_id", "campaign_id", "campaign_name", "date", spend.alias("spend"), *counts, *values)
+
+
+def search_campaigns(raw: DataFrame) -> DataFrame:
+    """Latest name and status of every search-ads campaign."""
+    latest = _dated_search_ads(raw).groupBy("customer_id", "campaign_id").agg(F.max(F.struct("date", "landed_at", "campaign_name", "status")).alias("last"))
+    return latest.select("customer_id", "campaign_id", "last.campaign_name", "last.status")
+
+
+def run_load_search_ads(spark, root: str) -> DataFrame:
+    return normalize_search_ads(spark.read.parquet(f"{root}/search_ads.parquet"))

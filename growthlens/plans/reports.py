@@ -301,7 +301,7 @@ def run_period_economics(spark, root: str, window: Window = DEFAULTS.window, as_
 
 
 def conversions_by_counsellor(wh: Warehouse, window: Window, grain: str = "month") -> DataFrame:
-    """Conversions per counsellor, type and calendar period of the window.
+    """Conversions per counsellor, type and calendar period of the window; weeks run from Saturday to Friday.
 
     A conversion counts for the counsellor of its contact's latest valid
     appointment; those without such a counsellor are left out.
@@ -311,7 +311,7 @@ def conversions_by_counsellor(wh: Warehouse, window: Window, grain: str = "month
     latest = held.groupBy("contact_id").agg(F.max(F.struct("start_time", "appointment_id", "calendar_id")).alias("last"))
     owners = wh.calendars.where(F.col("counsellor_user_id").isNotNull()).select("calendar_id", "counsellor_user_id", "counsellor_name")
     credited = won.join(latest.select("contact_id", "last.calendar_id"), "contact_id").join(owners, "calendar_id")
-    period = bucket_start(F.col("conversion_date"), grain).alias("period_start")
+    period = bucket_start(F.col("conversion_date"), "week_sat" if grain == "week" else grain).alias("period_start")
     return credited.groupBy("counsellor_user_id", "counsellor_name", "conversion_type", period).agg(F.count("*").alias("conversions"))
 
 

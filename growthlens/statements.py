@@ -4,13 +4,11 @@ Each ``plans/<query>.sql`` file states one job's result in DuckDB SQL over
 the raw feeds (registered as views under their feed names).  They all start
 from ``plans/warehouse.sql``, which normalizes the feeds in SQL.  Parameters
 are written ``{since}``, ``{until}``, ``{prior_since}``, ``{prior_until}``,
-``{as_of}``, ``{as_of_date}``, ``{history_since}`` and ``{load_as_of}`` and
-filled from the default run parameters.
+``{as_of}``, ``{as_of_date}`` and ``{load_as_of}`` and filled from the default run parameters.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from pathlib import Path
 
 from growthlens.config import DEFAULTS, RunDefaults
@@ -32,7 +30,6 @@ def parameters(defaults: RunDefaults = DEFAULTS) -> dict[str, str]:
         "as_of": ts(defaults.as_of),
         "load_as_of": ts(defaults.load_as_of),
         "as_of_date": d(defaults.as_of.date()),
-        "history_since": d(defaults.as_of.date() - dt.timedelta(days=364)),
     }
 
 

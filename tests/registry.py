@@ -1,6 +1,6 @@
 """Query name to the library job that computes it, for the SQL comparisons."""
 
-from growthlens.plans import attribution, funnels, kpis, loads, matching, quality, reports, staff, web
+from growthlens.plans import attribution, credit, funnels, kpis, loads, matching, quality, reports, staff, web
 from growthlens.streaming import upkeep
 
 JOBS = {
@@ -74,4 +74,10 @@ JOBS = {
     "lead_forecast": reports.run_lead_forecast,
     "contact_identity_clusters": quality.run_contact_identity_clusters,
     "cohort_drift": quality.run_cohort_drift,
+    "touchpoint_attribution": credit.run_touchpoint_attribution,
+    "campaign_return": credit.run_campaign_return,
+    "first_response": credit.run_first_response,
+    "furthest_stages": funnels.run_furthest_stages,
+    "website_lead_activities": web.run_website_lead_activities,
+    "load_search_ads": loads.run_load_search_ads,
 }
