@@ -22,6 +22,7 @@ BASE_CONF = {
     # thousands of column expressions and the capture dominates build time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # A union of differently partitioned children must not claim a partitioning
     # (avoids a planner mismatch when such a union feeds a sort-merge join).
     "spark.sql.unionOutputPartitioning": "false",
@@ -43,6 +44,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+#: Private folders of local sessions by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
+def bound_batches(spark: SparkSession) -> SparkSession:
+    """Hand rows to Python in batches of a few megabytes, however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BASE_CONF["spark.sql.execution.arrow.maxBytesPerBatch"])
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -55,8 +66,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         master = spark.conf.get("spark.master", "local")
         if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
-        current = tempfile.mkdtemp(prefix="growthlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="growthlens-ckpt-")
+        current = _LOCAL_FOLDERS[app]
     spark.sparkContext.setCheckpointDir(current)
     return current
 
