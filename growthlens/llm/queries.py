@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm import alignment, chat, contamination, language, leaks, licenses, markup, minhash, packing, quality, tokenfiles, vectors
-from growthlens.session import scratch_dir
+from growthlens.session import bound_batches, scratch_dir
 
 #: Parts of the labelled documents: one in five is held out of every fit.
 FOLDS = 5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the folder; its rows reach Python in small batches from now on."""
+    return bound_batches(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:
