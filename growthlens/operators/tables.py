@@ -2,16 +2,15 @@
 
 Plain Parquet has no MERGE and Spark cannot overwrite a path it is reading,
 so every commit writes a new snapshot folder ``v<n>`` next to the older ones.
-A snapshot counts only once Spark's ``_SUCCESS`` marker exists, so a failed
-write leaves the previous snapshot current.  Readers take the highest
-committed snapshot.
+A snapshot counts only once its ``_SUCCESS`` marker exists, so a failed write
+or a broken rule leaves the previous snapshot current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators.core import current_version
@@ -61,8 +60,16 @@ def replace_children(target: DataFrame | None, parents: DataFrame, children: Dat
     return kept.unionByName(children, allowMissingColumns=True)
 
 
+class BlockedCommit(RuntimeError):
+    """A table broke a rule that must hold; its last snapshot stays current."""
+
+
 class SnapshotStore:
-    """Tables stored as numbered Parquet snapshots under ``root``."""
+    """Tables stored as numbered Parquet snapshots under ``root``.
+
+    A snapshot holds a whole table or, in folders ``part=<value>``, only those parts
+    of it that changed; the parts it lacks are read from the snapshots before it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,34 +79,67 @@ class SnapshotStore:
         conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(conf)
 
+    def _folders(self, path: str) -> list[str]:
+        base = self._path_cls(path)
+        return [st.getPath().getName() for st in self._fs.listStatus(base) if st.isDirectory()] if self._fs.exists(base) else []
+
     def _begun(self, name: str) -> list[int]:
         """Numbers of all snapshots, also of those that a stopped run left unfinished."""
-        base = self._path_cls(f"{self.root}/{name}")
-        names = [st.getPath().getName() for st in self._fs.listStatus(base)] if self._fs.exists(base) else []
-        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+        return sorted(int(n[1:]) for n in self._folders(f"{self.root}/{name}") if n.startswith("v") and n[1:].isdigit())
 
     def _versions(self, name: str) -> list[int]:
         return [v for v in self._begun(name) if self._fs.exists(self._path_cls(f"{self.root}/{name}/v{v}/_SUCCESS"))]
 
+    def _current(self, name: str) -> dict[str, str]:
+        """Folder of each current part; a table without parts has one, named ``""``."""
+        found: dict[str, str] = {}
+        for v in reversed(self._versions(name)):
+            path = f"{self.root}/{name}/v{v}"
+            parts = [n for n in self._folders(path) if n.startswith("part=")]
+            if not parts:
+                return found or {"": path}
+            for part in parts:
+                found.setdefault(part.removeprefix("part="), f"{path}/{part}")
+        return found
+
+    def parts(self, name: str) -> list[str]:
+        return [part for part in self._current(name) if part]
+
+    def has_parts(self, name: str) -> bool:
+        return "" not in self._current(name)
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def read(self, name: str) -> DataFrame | None:
-        """The latest committed snapshot of a table, or None."""
-        v = self._versions(name)
-        if not v:
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+        """The current table, or only some parts of it; None if it was never committed."""
+        current = self._current(name)
+        if not current:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}/v{v[-1]}")
-
-    def commit(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot and return a reader of it."""
-        nxt = max(self._begun(name), default=0) + 1
-        path = f"{self.root}/{name}/v{nxt}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        schema = self.spark.read.parquet(*current.values()).schema
+        chosen = [path for part, path in current.items() if parts is None or part in set(parts)]
+        return self.spark.read.schema(schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], schema)
+
+    def commit(self, name: str, df: DataFrame, part: Column | None = None, touched: Iterable[str] = (), rules: dict[str, str] | None = None) -> DataFrame:
+        """Write ``df`` as the next snapshot and return a reader of the table.
+
+        With ``part``, a text column, only the parts in ``df`` and those named in
+        ``touched`` are replaced; the files of all others stay as they are. Rows that
+        meet one of ``rules`` (SQL conditions by name) are counted while they are written; if there are any, the
+        snapshot is never completed and ``BlockedCommit`` is raised.
+        """
+        path = f"{self.root}/{name}/v{max(self._begun(name), default=0) + 1}"
+        seen = Observation()
+        if rules:
+            df = df.observe(seen, *[F.count_if(F.expr(broken)).alias(rule) for rule, broken in rules.items()])
+        writer = (df if part is None else df.withColumn("part", part)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        (writer if part is None else writer.partitionBy("part")).mode("errorifexists").parquet(path)
+        if rules and any(seen.get.values()):
+            raise BlockedCommit(f"{name}: {', '.join(f'{n} rows with {rule}' for rule, n in seen.get.items() if n)}")
+        for emptied in touched:
+            self._fs.mkdirs(self._path_cls(f"{path}/part={emptied}"))
+        self._fs.create(self._path_cls(f"{path}/_SUCCESS")).close()
+        return self.read(name)
 
     def tables(self) -> list[str]:
-        base = self._path_cls(self.root)
-        if not self._fs.exists(base):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(base) if st.isDirectory() and self.exists(st.getPath().getName()))
+        return sorted(name for name in self._folders(self.root) if self.exists(name))

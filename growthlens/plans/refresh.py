@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.config import DEFAULTS
@@ -45,6 +45,27 @@ DEFAULT_LOOKBACK_DAYS = 2
 
 STATE_TABLE = "_high_water"
 
+# The date of each feed's rows that never or hardly ever changes. Current rows are
+# stored in parts by its month, and a refresh rewrites only the parts it touches.
+PART_DATES = {
+    "crm_contacts": "date_added",
+    "crm_opportunities": "created_at",
+    "crm_appointments": "date_added",
+    "crm_submissions": "created_at",
+    "crm_messages": "date_added",
+    "crm_payments": "created_at",
+    "ad_insights": "date_start",
+    "ad_leads": "created_time",
+    "web_reports": "date",
+}
+
+# Rows that no correct pull can hold. Any of them stops the refresh before the table changes.
+BLOCKING_RULES = {
+    "crm_opportunities": {"negative_value": "monetary_value < 0"},
+    "crm_payments": {"negative_amount": "amount < 0"},
+    "ad_insights": {f"negative_{c}": f"try_cast({c} as double) < 0" for c in ("spend", "impressions", "clicks")},
+}
+
 # Derived tables published by a refresh (name -> Warehouse property).
 PUBLISHED = {
     "contacts": "contacts",
@@ -89,6 +110,50 @@ def _unprepare(feed: str, df: DataFrame) -> DataFrame:
     return df.drop("_dims", "_last_at")
 
 
+def month_part(feed: str) -> Column | None:
+    """Month of a row's part; None if the feed is stored as a whole."""
+    if feed not in PART_DATES:
+        return None
+    month = F.regexp_extract(F.col(PART_DATES[feed]).cast("string"), r"^(\d{4}-?\d{2})", 1)
+    return F.when(month != "", month).otherwise("none")
+
+
+def quarantine(store: SnapshotStore, feed: str, batch: DataFrame) -> DataFrame:
+    """Set rows with a NULL key aside in the feed's quarantine table; returns the others."""
+    key = FEED_KEYS[feed][0]
+    required = [c for c in ([key] if isinstance(key, str) else key) if c not in ("country", "dimensions", "landed_at")]
+    keyless = F.greatest(F.lit(False), *[F.col(c).isNull() for c in required])
+    bad = batch.where(keyless).select("landed_at", F.to_json(F.struct(*batch.columns)).alias("record"))
+    if not bad.isEmpty():
+        known = store.read(f"quarantine_{feed}")
+        store.commit(f"quarantine_{feed}", (bad if known is None else known.unionByName(bad)).distinct())
+    return batch.where(~keyless)
+
+
+def merge_feed(store: SnapshotStore, feed: str, batch: DataFrame, replace: bool = False) -> DataFrame:
+    """Merge landed rows into the feed's current rows and commit the parts that they touch.
+
+    These are the months of the new rows and of the versions they replace. With
+    ``replace`` the batch is all there is.
+    """
+    name, part, (key, upd) = f"raw_{feed}", month_part(feed), _raw_key(feed)
+    stored, touched = None if replace else store.read(name), None
+    if part is not None and stored is not None and store.has_parts(name):
+        months = batch.select(part.alias("month"))
+        if isinstance(key, str):
+            months = months.unionByName(stored.join(batch.select(key).distinct(), key, "left_semi").select(part.alias("month")))
+        touched = [row["month"] for row in months.distinct().collect()]
+        if not touched:
+            return stored
+        stored = store.read(name, touched)
+    merged = _unprepare(feed, merge_latest(None if stored is None else _prepare(feed, stored), _prepare(feed, batch), key, upd))
+    if touched is None and part is not None and batch.isEmpty():
+        part = None  # nothing to name a part by
+    if touched is None and part is not None:
+        touched = [] if store.read(name) is None else store.parts(name)
+    return store.commit(name, merged, part, touched or (), BLOCKING_RULES.get(feed))
+
+
 def feeds_with_marks(feeds: Feeds) -> set[str]:
     """Feeds that carry a landing time and so get a high-water mark."""
     return {f for f in FEED_NAMES if "landed_at" in feeds[f].columns}
@@ -120,6 +185,10 @@ def refresh_warehouse(
 
     ``mode`` is ``incremental`` (look-back from the stored high-water mark;
     a first run loads everything), or ``full`` (everything landed by as_of).
+
+    Rows with a NULL key go to ``quarantine_<feed>``. Rows that break one of
+    ``BLOCKING_RULES`` raise ``BlockedCommit``: the feed's table stays as it was, and so
+    does the high-water mark.
     """
     store = SnapshotStore(spark, store_root)
     feeds = Feeds(spark, feeds_root)
@@ -131,14 +200,11 @@ def refresh_warehouse(
         """Merge one feed's newly landed rows into its current raw table."""
         mark = marks.get(feed)
         since = None if mark is None else mark - dt.timedelta(days=LOOKBACK_DAYS.get(feed, DEFAULT_LOOKBACK_DAYS))
-        batch = _prepare(feed, landed_batch(feeds, feed, since, as_of))
+        batch = landed_batch(feeds, feed, since, as_of)
         if "landed_at" not in batch.columns:
             # A fixed dimension is replaced as a whole.
             return feed, store.commit(f"raw_{feed}", batch), None
-        stored = store.read(f"raw_{feed}") if mode == "incremental" else None
-        key, upd = _raw_key(feed)
-        merged = merge_latest(None if stored is None else _prepare(feed, stored), batch, key, upd)
-        committed = store.commit(f"raw_{feed}", _unprepare(feed, merged))
+        committed = merge_feed(store, feed, quarantine(store, feed, batch), replace=mode != "incremental")
         # The newest landed row of any key survives the merge, so the
         # committed table's maximum is the new high-water mark.
         hw = committed.agg(F.max("landed_at")).first()[0]

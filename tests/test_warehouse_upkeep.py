@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.config import Window
+from growthlens.operators.tables import BlockedCommit, SnapshotStore, merge_latest
 from growthlens.plans import kpis
-from growthlens.plans.refresh import refresh_warehouse
+from growthlens.plans.refresh import merge_feed, quarantine, refresh_warehouse
+from growthlens.sources import Feeds
 from growthlens.streaming.upkeep import STREAM_KPI_COLUMNS, stream_daily_kpis, stream_refresh
 
 
@@ -73,7 +75,6 @@ def test_jobs_over_the_store_equal_jobs_over_raw_feeds(spark, small):
 
 def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path, monkeypatch):
     """A run that stops after an appointment moved, but before its days are recomputed, is made good later."""
-    from growthlens.operators.tables import SnapshotStore
     from growthlens.plans.warehouse import Warehouse
 
     feeds = tmp_path / "feeds"
@@ -92,11 +93,11 @@ def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path,
     run = lambda: stream_daily_kpis(spark, str(feeds), str(tmp_path / "store"), str(tmp_path / "checkpoint"), w)
     commit, seen = SnapshotStore.commit, []
 
-    def stopping(self, name, df):
+    def stopping(self, name, df, *how):
         seen.append(name)
         if seen.count("raw_crm_appointments") == 2 and name == "daily_kpis":
             raise RuntimeError("stopped")
-        return commit(self, name, df)
+        return commit(self, name, df, *how)
 
     with monkeypatch.context() as patched:
         patched.setattr(SnapshotStore, "commit", stopping)
@@ -105,3 +106,31 @@ def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path,
     got = run()
     want = kpis.daily_kpis(Warehouse.open(spark, str(feeds)), w.since, w.until).select(*STREAM_KPI_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, small, tmp_path):
+    store, landed = SnapshotStore(spark, str(tmp_path)), Feeds(spark, small)["crm_payments"]
+    merge_feed(store, "crm_payments", landed)
+    before = store._current("raw_crm_payments")
+    one = landed.where("amount > 0").orderBy("created_at").limit(1)
+    # Made up for the test: one payment lands again, refunded and dated a year later.
+    again = one.withColumns({"status": F.lit("refunded"), "landed_at": F.expr("landed_at + interval 900 days"), "created_at": F.expr("created_at + interval 365 days")})
+    after = merge_feed(store, "crm_payments", again)
+    changed = {part for part, path in store._current("raw_crm_payments").items() if before.get(part) != path}
+    assert len(changed) == 2 < len(before)
+    want = merge_latest(None, landed.unionByName(again), "payment_id")
+    assert after.select(want.columns).exceptAll(want).count() == want.exceptAll(after.select(want.columns)).count() == 0
+
+
+def test_impossible_rows_stop_the_commit_and_keyless_ones_are_set_aside(spark, small, tmp_path):
+    store, landed = SnapshotStore(spark, str(tmp_path)), Feeds(spark, small)["crm_payments"]
+    merge_feed(store, "crm_payments", landed)
+    before = store.read("raw_crm_payments").count()
+    # Made up for the test: a payment with a negative amount, and one without an id.
+    bad = landed.limit(1).withColumns({"amount": F.lit(-5.0), "payment_id": F.lit("made-up")})
+    with pytest.raises(BlockedCommit, match="1 rows with negative_amount"):
+        merge_feed(store, "crm_payments", bad)
+    assert store.read("raw_crm_payments").count() == before
+    keyless = landed.limit(1).withColumn("payment_id", F.lit(None).cast("string"))
+    assert quarantine(store, "crm_payments", keyless.unionByName(bad)).count() == 1
+    assert store.read("quarantine_crm_payments").count() == 1
