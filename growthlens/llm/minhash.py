@@ -29,7 +29,7 @@ SIMILAR_PERCENT = 75
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, ROWS = 45, 5
 #: Minima in a sketch; each leaves two bits.
-SKETCHED = 1024
+SKETCHED = 1536
 BITS = [f"bits{i}" for i in range(2 * SKETCHED // 64)]
 _RANDOM = np.random.default_rng(20)
 _BAND_FACTORS = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
