@@ -213,4 +213,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows, all columns unchanged, of one document of each group of near-duplicates."""
     gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(written(gone, "dropped"), F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = written(gone, "dropped")
+    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")

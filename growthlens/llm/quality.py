@@ -138,7 +138,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = labels.where(F.col("good").isNotNull()).select(F.col(id_col).alias("_id"), F.col("good").cast("int").alias("good"))
     spread = F.pmod(F.xxhash64("_id"), F.lit(1 << 30))
     chosen = known.where(spread < _share(known))
-    rows = docs.withColumn("_id", F.col(id_col)).withColumn("_spread", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)))
+    rows = docs.select(*_view(docs, text_col, source_col, lang_col), F.col(id_col).alias("_id")).withColumn("_spread", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)))
     rows = rows.join(F.broadcast(chosen), "_id", "left").where(F.col("good").isNotNull() | (F.col("_spread") < _share(docs)))
 
     def describe(batches):
@@ -150,7 +150,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays(columns, ["good", "shapes", "buckets", "meta"])
                 at += len(used)
 
-    found = rows.select(*_view(rows, text_col, source_col, lang_col), "good").mapInArrow(describe, "good int, shapes binary, buckets binary, meta binary").toArrow()
+    found = rows.select("text", "source", "lang", "good").mapInArrow(describe, "good int, shapes binary, buckets binary, meta binary").toArrow()
     good = np.array([-1 if x is None else x for x in found["good"].to_pylist()])
     if not ((good == 1).any() and (good == 0).any()):
         return None

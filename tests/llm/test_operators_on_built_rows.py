@@ -177,3 +177,13 @@ def test_chat_logs_fold_and_round_trip(spark):
     rows = out.select("conv_id", chat.parse_formatted(F.col("formatted")).alias("turns"), chat.learnt_text(F.col("formatted"), F.col("loss_spans")).alias("learnt"))
     got = {r.conv_id: ([tuple(t) for t in r.turns], r.learnt) for r in rows.collect()}
     assert got == {1: ([("assistant", r"Hello <|end|> <\|x"), ("user", "b<|text|>"), ("assistant", "yes")], r"Hello <|end|> <\|xyes"), 2: ([("", "")], "")}
+
+
+def test_columns_named_like_working_ones_do_not_clash(spark):
+    texts = _texts(3, ENGLISH, 40) + ["!!! $$$ ### 11 22 |||" * 5] * 40
+    rows = spark.createDataFrame([(i, t, "en", "s", 7, 8) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, good int, _gone int")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, good int")
+    assert quality.fit_quality(rows, labels) is not None
+    kept = minhash.drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert {r.doc_id for r in kept.where("doc_id >= 40").collect()} == {40}
