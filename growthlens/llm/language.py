@@ -109,7 +109,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)) if sizes else rows
     by_lang: dict[str, list] = {}
     for lang, counts in picked.select("lang", "text").mapInArrow(_count_rows, "lang string, counts binary").collect():
-        by_lang.setdefault(lang, []).append(np.frombuffer(counts, np.uint16))
+        by_lang.setdefault(lang, []).append(np.frombuffer(counts, np.float32))
     names, centroids = [], [np.zeros((0, BUCKETS), np.float32)]
     for lang in sorted(by_lang):
         own = _clusters(_unit(np.array(by_lang[lang], np.float32) * idf))
@@ -162,7 +162,7 @@ def _document_frequency(batches):
 def _count_rows(batches):
     for batch in batches:
         for i, counts, _ in ngram_counts(batch.column(1)):
-            packed = [x.tobytes() for x in np.minimum(counts, 65535).astype(np.uint16)]
+            packed = [x.tobytes() for x in counts.astype(np.float32)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, len(packed)), pa.array(packed, pa.binary())], ["lang", "counts"])
 
 

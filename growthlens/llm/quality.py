@@ -2,8 +2,10 @@
 
 One classifier sees the text: its shape and telling words. The other sees the page's
 metadata: source, language and size. Over some rounds each labels, for the other,
-the unlabelled documents that it is sure of. Both are then calibrated together on
-labelled documents that neither has seen, and the combination scores every document.
+all unlabelled documents of the corpus that it is sure of. What these teach is summed
+up on Spark, so only sums of a fixed size reach the driver. Both views are then
+calibrated together on labelled documents that neither has seen, and the combination
+scores every document.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.words import ALPHANUMERIC, plain, split_words, text_offsets
+from growthlens.session import written
 
-#: Labelled documents and unlabelled ones that the classifiers are fitted to at most.
+#: Labelled documents that the classifiers are fitted to at most, about.
 FIT_ROWS = 6_000
 ROUNDS = 3
 #: Probability from which on a view's label is passed to the other view.
@@ -41,12 +44,31 @@ class Linear:
     def logit(self, x: np.ndarray) -> np.ndarray:
         return np.clip(((x - self.mean) / self.scale) @ self.weights[1:] + self.weights[0], -30, 30)
 
+    def lesson(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """What rows teach these weights: their number, the slope of their likelihood and a bound on its curvature, in a row."""
+        z = np.concatenate([np.ones((len(x), 1)), (x - self.mean) / self.scale], axis=1)
+        p = 1 / (1 + np.exp(-self.logit(x)))
+        return np.concatenate([[len(x)], z.T @ (y - p), (z.T @ z / 4).ravel()])
 
-def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 3.0) -> Linear:
+    def taught(self, own: np.ndarray, other: np.ndarray) -> Linear:
+        """One step up the likelihood of labelled rows and of those that the other view labelled, which together weigh no more.
+
+        The curvature is an upper bound, so the step can't overshoot.
+        """
+        sums, n = own + other * min(1.0, own[0] / max(1.0, other[0])), len(self.weights)
+        penalty = _penalty(n)
+        step = np.linalg.solve(sums[n + 1 :].reshape(n, n) + np.diag(penalty), sums[1 : n + 1] - penalty * self.weights)
+        return Linear(self.mean, self.scale, self.weights + step)
+
+
+def _penalty(n: int, ridge: float = 3.0) -> np.ndarray:
+    return np.concatenate([[1e-3], np.full(n - 1, ridge)])
+
+
+def fit_linear(x: np.ndarray, y: np.ndarray) -> Linear:
     mean, scale = x.mean(axis=0), x.std(axis=0) + 0.02
     z = np.concatenate([np.ones((len(x), 1)), (x - mean) / scale], axis=1)
-    weights, penalty = np.zeros(z.shape[1]), np.full(z.shape[1], ridge)
-    penalty[0] = 1e-3
+    weights, penalty = np.zeros(z.shape[1]), _penalty(z.shape[1])
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
         gradient = z.T @ (y - p) - penalty * weights
@@ -125,21 +147,17 @@ def _view(docs: DataFrame, text_col: str, source_col: str, lang_col: str) -> lis
     return [F.col(text_col).alias("text"), F.col(source_col).cast("string").alias("source"), F.col(lang_col).cast("string").alias("lang")]
 
 
-def _share(rows: DataFrame) -> int:
-    """Part of the hash range, of 2 to the 30th, that holds about ``FIT_ROWS`` rows."""
-    return int(min(1, FIT_ROWS / max(1, rows.count())) * (1 << 30))
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> QualityModel | None:
-    """Learn from ``labels`` (id, ``good`` 0 or 1), up to ``FIT_ROWS`` of them, and as many unlabelled documents.
+    """Learn from ``labels`` (id, ``good`` 0 or 1), about ``FIT_ROWS`` of them at most, and from every other document.
 
-    Returns None, a model that keeps all, if the labels lack one of the two classes.
+    A label given twice counts as the worse one; of rows that repeat a labelled id one is
+    taken. Returns None, a model that keeps all, if the labels lack one of the two classes.
     """
-    known = labels.where(F.col("good").isNotNull()).select(F.col(id_col).alias("_id"), F.col("good").cast("int").alias("good"))
-    spread = F.pmod(F.xxhash64("_id"), F.lit(1 << 30))
-    chosen = known.where(spread < _share(known))
-    rows = docs.select(*_view(docs, text_col, source_col, lang_col), F.col(id_col).alias("_id")).withColumn("_spread", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)))
-    rows = rows.join(F.broadcast(chosen), "_id", "left").where(F.col("good").isNotNull() | (F.col("_spread") < _share(docs)))
+    known = labels.where(F.col("good").isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.min(F.col("good").cast("int")).alias("good"))
+    share = int(min(1, FIT_ROWS / max(1, known.count())) * (1 << 30))
+    chosen = F.broadcast(known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < share))
+    rows = docs.select(*_view(docs, text_col, source_col, lang_col), F.col(id_col).alias("_id"))
+    labelled = rows.join(chosen, "_id").groupBy("_id", "good").agg(F.min(F.struct("text", "source", "lang")).alias("row")).select("row.*", "good")
 
     def describe(batches):
         for batch in batches:
@@ -150,22 +168,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays(columns, ["good", "shapes", "buckets", "meta"])
                 at += len(used)
 
-    found = rows.select("text", "source", "lang", "good").mapInArrow(describe, "good int, shapes binary, buckets binary, meta binary").toArrow()
-    good = np.array([-1 if x is None else x for x in found["good"].to_pylist()])
+    found = labelled.mapInArrow(describe, "good int, shapes binary, buckets binary, meta binary").toArrow()
+    good = np.array(found["good"].to_pylist())
     if not ((good == 1).any() and (good == 0).any()):
         return None
     shapes, meta = (np.array([np.frombuffer(x) for x in found[c].to_pylist()]) for c in ("shapes", "meta"))
     buckets = [np.frombuffer(x, np.uint16) for x in found["buckets"].to_pylist()]
-    apart = np.array([zlib.crc32(x) % 5 == 0 for x in found["shapes"].to_pylist()]) & (good >= 0)
+    apart = np.array([zlib.crc32(x) % 5 == 0 for x in found["shapes"].to_pylist()])
     places = _choose_buckets([b for b, g, a in zip(buckets, good, apart, strict=True) if g == 1 and not a], [b for b, g, a in zip(buckets, good, apart, strict=True) if g == 0 and not a])
     telling = np.zeros((len(good), int(places.max()) + 1))
     for d, own in enumerate(buckets):
         hit = places[own]
         telling[d, hit[hit >= 0]] = 1
     views = [np.concatenate([shapes, telling], axis=1), meta]
-    fitted = _co_train(views, np.where(apart, -2, good))
+    others = rows.join(chosen, "_id", "left_anti").select("text", "source", "lang")
+    fitted = _co_train([x[~apart] for x in views], good[~apart], written(_packed(others, places), "page-features"))
     logits = np.stack([m.logit(x) for m, x in zip(fitted, views, strict=True)], axis=1)
-    own = apart if len(set(good[apart])) == 2 else good >= 0
+    own = apart if len(set(good[apart])) == 2 else np.ones(len(good), bool)
     return QualityModel(places, *fitted, fit_linear(logits[own], good[own]))
 
 
@@ -180,15 +199,65 @@ def _choose_buckets(good: list[np.ndarray], bad: list[np.ndarray]) -> np.ndarray
     return places
 
 
-def _co_train(views: list[np.ndarray], labels: np.ndarray) -> list[Linear]:
-    """A classifier per view; each round a view learns from what the other is sure of."""
-    known = [labels.copy(), labels.copy()]
-    for step in range(ROUNDS):
-        models = [fit_linear(x[y >= 0], y[y >= 0]) for x, y in zip(views, known, strict=True)]
-        for k in (0, 1) if step < ROUNDS - 1 else ():
-            p = 1 / (1 + np.exp(-models[k].logit(views[k])))
-            sure = (labels == -1) & ((p >= SURE) | (p <= 1 - SURE))
-            known[1 - k] = np.where(sure, p > 0.5, labels).astype(int)
+def _packed(rows: DataFrame, places: np.ndarray) -> DataFrame:
+    """Both views of rows of (text, source, lang), under a hundred bytes each."""
+    shared = rows.sparkSession.sparkContext.broadcast(places)
+
+    def pack(batches):
+        for batch in batches:
+            for shapes, buckets, first, meta in _batch_features(batch):
+                flags = np.concatenate([_telling(buckets, first, shared.value), meta], axis=1)
+                packed = np.concatenate([shapes.astype("<f4").view(np.uint8), np.packbits(flags.astype(bool), axis=1)], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in packed], pa.binary())], ["views"])
+
+    return rows.mapInArrow(pack, "views binary")
+
+
+def _unpacked(column: pa.Array) -> list[np.ndarray]:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    head = 4 * (len(_SHAPES) + 4)
+    shapes, flags = np.ascontiguousarray(packed[:, :head]).view("<f4"), np.unpackbits(packed[:, head:], axis=1)
+    return [np.concatenate([shapes, flags[:, :-_META]], axis=1, dtype=float), flags[:, -_META:].astype(float)]
+
+
+def _summed(parts: DataFrame) -> np.ndarray:
+    """Sum of rows that each hold an array of the same length; a few tasks add up what all others found."""
+
+    def add(batches):
+        total = sum(np.frombuffer(x) for batch in batches for x in batch.column(0).to_pylist())
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    found = parts.repartition(8).mapInArrow(add, "sums binary").toArrow()
+    return sum((np.frombuffer(x) for x in found["sums"].to_pylist()), np.zeros(1))
+
+
+def _lessons(pages: DataFrame, models: list[Linear]) -> list[np.ndarray]:
+    """What each view learns from all pages that the other one is sure of."""
+    shared = pages.sparkSession.sparkContext.broadcast(models)
+
+    def teach(batches):
+        total = [0.0, 0.0]
+        for batch in batches:
+            views = _unpacked(batch.column(0)) if batch.num_rows else []
+            for k, x in enumerate(views):
+                p = 1 / (1 + np.exp(-shared.value[k].logit(x)))
+                sure = (p >= SURE) | (p <= 1 - SURE)
+                total[1 - k] = total[1 - k] + shared.value[1 - k].lesson(views[1 - k][sure], p[sure] > 0.5)
+        if np.ndim(total[0]):
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(total).tobytes()], pa.binary())], ["sums"])
+
+    sums, sizes = _summed(pages.mapInArrow(teach, "sums binary")), [1 + n + n * n for n in (len(m.weights) for m in models)]
+    sums = sums if len(sums) > 1 else np.zeros(sum(sizes))
+    return [sums[: sizes[0]], sums[sizes[0] :]]
+
+
+def _co_train(views: list[np.ndarray], good: np.ndarray, pages: DataFrame) -> list[Linear]:
+    """A classifier per view, fitted to the labelled rows; each round a view learns from what the other is sure of."""
+    models = [fit_linear(x, good) for x in views]
+    for _ in range(ROUNDS - 1):
+        lessons = _lessons(pages, models)
+        models = [m.taught(m.lesson(x, good), other) for m, x, other in zip(models, views, lessons, strict=True)]
     return models
 
 
