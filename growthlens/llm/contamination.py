@@ -9,7 +9,7 @@ scan each, so what is broadcast never grows with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,51 +22,62 @@ from growthlens.session import written
 WINDOW_WORDS = 13
 #: Bytes of item text whose windows are broadcast at once.
 BLOCK_BYTES = 8 << 20
-_MARKS = np.uint64((1 << 22) - 1)
+#: Texts of windows that a worker remembers.
+_MET = 50_000
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RANGES_SQL = "array<struct<start:long,end:long>>"
 
 
 @dataclass
 class WindowSet:
-    """Windows of one length: sorted hashes, a bit table before them, and the items of each window's text."""
+    """Windows of one length in a run of items: sorted hashes, a bit table before them, and where each window begins.
+
+    Their texts are not copied but read from the items' words, so a window takes 12 bytes.
+    """
 
     size: int
     hashes: np.ndarray
+    starts: np.ndarray
     marks: np.ndarray
-    items: dict[bytes, tuple[str, ...]]
+    words: Words
+    ids: list[str | None]
+    #: Items of the windows met so far, by text; None if no item has it.
+    met: dict[bytes, tuple[str, ...] | None] = field(default_factory=dict)
 
     def hits(self, words: Words, hashes: np.ndarray, enough: np.ndarray) -> Iterator[tuple[int, tuple[str, ...]]]:
         """First word and items of each window of the set in the documents."""
         windows = window_hashes(hashes, self.size)
-        at = np.flatnonzero(self.marks[windows & _MARKS] & enough[: len(windows)])
-        at = at[self.hashes[np.searchsorted(self.hashes, windows[at]).clip(max=len(self.hashes) - 1)] == windows[at]]
-        for i in at.tolist():
-            items = self.items.get(words.text(i, i + self.size))
-            if items is not None:
-                yield i, items
+        at = np.flatnonzero(self.marks[windows & np.uint64(len(self.marks) - 1)] & enough[: len(windows)])
+        low, high = (np.searchsorted(self.hashes, windows[at], side) for side in ("left", "right"))
+        known = high > low
+        for i, a, b in zip(at[known].tolist(), low[known], high[known], strict=True):
+            text = words.text(i, i + self.size)
+            if text not in self.met:
+                if len(self.met) >= _MET:
+                    self.met.clear()
+                self.met[text] = self._items(text, self.starts[a:b])
+            if self.met[text] is not None:
+                yield i, self.met[text]
+
+    def _items(self, text: bytes, starts: np.ndarray) -> tuple[str, ...] | None:
+        same = [k for k in starts.tolist() if self.words.text(k, k + self.size) == text]
+        found = {self.ids[d] for d in np.searchsorted(self.words.first, same, side="right") - 1} if same else None
+        return None if found is None else tuple(x for x in found if x is not None)
 
 
 def window_sets(items: list[tuple[str, str]], window_words: int = WINDOW_WORDS) -> list[WindowSet]:
     """The windows of (item id, text) rows; an item of fewer words than a window is one window."""
-    found: dict[int, dict[bytes, set]] = {}
-    hashes: dict[int, list] = {}
-    ids = [item for item, _ in items]
+    sets, ids = [], [item for item, _ in items]
     for first, words in split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC):
-        own = words.hashes()
-        for d in range(len(words.first) - 1):
-            low, high = words.first[d], words.first[d + 1]
-            size = min(window_words, int(high - low))
-            if size:
-                hashes.setdefault(size, []).append(window_hashes(own[low:high], size))
-                for i in range(low, high - size + 1):
-                    found.setdefault(size, {}).setdefault(words.text(i, i + size), set()).add(ids[first + d])
-    sets = []
-    for size, texts in found.items():
-        known = np.unique(np.concatenate(hashes[size]))
-        marks = np.zeros(int(_MARKS) + 1, bool)
-        marks[known & _MARKS] = True
-        sets.append(WindowSet(size, known, marks, {t: tuple(x for x in own if x is not None) for t, own in texts.items()}))
+        own, counts = words.hashes(), np.diff(words.first)
+        sizes = np.repeat(np.minimum(counts, window_words), counts)
+        for size in np.unique(sizes).tolist():
+            starts = np.flatnonzero((sizes == size) & words.window_starts(size))
+            hashes = window_hashes(own, size)[starts]
+            order = np.argsort(hashes, kind="stable")
+            marks = np.zeros(1 << min(22, 4 + len(hashes).bit_length()), bool)
+            marks[hashes & np.uint64(len(marks) - 1)] = True
+            sets.append(WindowSet(size, hashes[order], starts[order].astype(np.int32), marks, words, ids[first : first + len(counts)]))
     return sets
 
 
@@ -178,12 +189,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     return marked.where("not contaminated").select("_row.*")
 
 
-def cut_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents with the found benchmark passages cut out of their texts, the rest unchanged."""
-    spans = found.where("n_hit > 0").select(F.col(id_col).alias("_id"), "spans")
-    kept = F.expr(
-        f"aggregate(spans, struct('' as t, 0 as p), (a, s) -> struct(concat(a.t, substring({text_col}, a.p + 1, int(s.start) - a.p)) as t, int(s.end) as p), "
-        f"a -> concat(a.t, substring({text_col}, a.p + 1)))"
-    )
-    joined = docs.join(spans, docs[id_col] == spans["_id"], "left")
-    return joined.withColumn(text_col, F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)
+def cut_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every row, with the benchmark passages cut out of its text and all else unchanged.
+
+    Each row is judged by its own text, so ids may repeat or be NULL.
+    """
+    found = find_contamination(docs.withColumn("_row", F.struct(*docs.columns)), benchmark, "_row", text_col)
+    text = F.col("_row")[text_col]
+
+    def cut(done, span):
+        piece = F.substring(text, done["at"] + 1, span["start"].cast("int") - done["at"])
+        return F.struct(F.concat(done["text"], piece).alias("text"), span["end"].cast("int").alias("at"))
+
+    kept = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), cut, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    return found.select(F.col("_row").withField(text_col, F.when(F.size("spans") > 0, kept).otherwise(text)).alias("_row")).select("_row.*")

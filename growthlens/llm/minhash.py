@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks that
     document. NULL and wordless texts have an empty set and link with nothing. Rows
-    that repeat an id count as one document that holds all their links. Ids are not NULL.
+    that repeat an id count as one document that holds all their links. Rows without an
+    id link with nothing and are kept; their ``component_id`` is NULL.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -207,11 +208,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
         result = result.join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     component = F.col("component")
-    return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows, all columns unchanged, of one document of each group of near-duplicates."""
+    """The rows, all columns unchanged, of one document of each group of near-duplicates.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
     gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
     gone = written(gone, "dropped")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    kept = docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    repeated = docs.groupBy(F.col(id_col).alias("_again")).agg(F.count("*").alias("_n")).where("_n > 1 and _again is not null").select("_again")
+    repeated = written(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, kept[id_col] == repeated["_again"], "left_semi")
+    one = again.groupBy(F.col(id_col).alias("_again")).agg(F.min_by(F.struct(*again.columns), F.xxhash64(text_col)).alias("_row")).select("_row.*")
+    return kept.join(repeated, kept[id_col] == repeated["_again"], "left_anti").unionByName(one)

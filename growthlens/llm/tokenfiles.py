@@ -9,6 +9,7 @@ each shard's number of tokens before it. Shards follow each other in document or
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import uuid
 
@@ -17,9 +18,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthlens.llm.subwords import encoder
 
+#: Bytes of text in a shard, about.
+SHARD_BYTES = 512 << 20
+#: Stands for a NULL id in the files.
+NO_ID = -(1 << 63)
 SHARDS = "shard int, bits int, n_docs long, n_tokens long"
 
 
@@ -35,8 +41,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Returns one row per shard: ``shard``, ``bits``, ``n_docs``, ``n_tokens`` and
     ``base``, the tokens of all shards before it. Ids are integers; a NULL text is
-    empty and gives the end token alone, as do repeated ids one entry each. A task
-    writes under a name of its own and renames at the end, so one that runs again
+    empty and gives the end token alone, and repeated ids give one entry each. Documents
+    without an id come first. A task writes under a name of its own and renames at the end, so one that runs again
     replaces its shard as a whole.
     """
     spark = docs.sparkSession
@@ -63,8 +69,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         store.move(f"{draft}.docs", f"{path}/docs-{shard}.bin")
         yield pa.RecordBatch.from_pylist([{"shard": shard, "bits": bits, "n_docs": n_docs, "n_tokens": total}], pa.schema([("shard", pa.int32()), ("bits", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(id_col, text_col).repartitionByRange(parts, id_col).sortWithinPartitions(id_col, text_col)
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / SHARD_BYTES))
+    ordered = rows.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
     shards = sorted(ordered.mapInArrow(write, SHARDS).collect())
     bases = itertools.accumulate((s.n_tokens for s in shards), initial=0)
     index = spark.createDataFrame([(*s, base) for s, base in zip(shards, bases, strict=False)], SHARDS + ", base long")
@@ -82,6 +90,17 @@ def mapped(folder: str, name: str, kind: str) -> np.ndarray:
         return np.frombuffer(source.read(), kind)
 
 
+def tokens_between(folder: str, name: str, kind: str, low: int, high: int) -> np.ndarray:
+    """Some consecutive numbers of a binary file, without reading the rest of it."""
+    store, path = _store(folder)
+    if isinstance(store, fs.LocalFileSystem):
+        return mapped(folder, name, kind)[low:high]
+    size = np.dtype(kind).itemsize
+    with store.open_input_file(f"{path}/{name}") as source:
+        source.seek(low * size)
+        return np.frombuffer(source.read((high - low) * size), kind)
+
+
 def read_token_files(spark, folder: str) -> DataFrame:
     """One row per document of a folder: ``doc_id``, ``start`` (tokens of all documents before it) and ``ids``.
 
@@ -91,12 +110,13 @@ def read_token_files(spark, folder: str) -> DataFrame:
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                tokens = mapped(folder, f"ids-{row['shard']}.bin", f"<u{row['bits'] // 8}")
                 docs = mapped(folder, f"docs-{row['shard']}.bin", "<i8").reshape(-1, 2)
                 starts = np.concatenate([[0], docs[:-1, 1]])
                 for i in range(0, len(docs), 500):
-                    ids = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(starts[i : i + 500], docs[i : i + 500, 1], strict=True)]
-                    yield pa.RecordBatch.from_arrays([pa.array(docs[i : i + 500, 0]), pa.array(row["base"] + starts[i : i + 500]), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+                    low, ends, keys = int(starts[i]), docs[i : i + 500, 1], docs[i : i + 500, 0]
+                    tokens = tokens_between(folder, f"ids-{row['shard']}.bin", f"<u{row['bits'] // 8}", low, int(ends[-1]))
+                    ids = [tokens[a - low : b - low].astype("<u4").tobytes() for a, b in zip(starts[i : i + 500], ends, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, mask=keys == NO_ID), pa.array(row["base"] + starts[i : i + 500]), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
     shards = spark.read.parquet(f"{folder}/shards")
     n = max(1, shards.count())

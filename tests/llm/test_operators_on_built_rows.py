@@ -131,8 +131,10 @@ def test_contamination_marks_words_and_cuts_them(spark, monkeypatch, block_bytes
     found = contamination.find_contamination(table, benchmark)
     got = sorted((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found.collect())
     assert got == [(1, 18, 15, ("a",), True), (2, 63, 2, ("b",), False), (3, 0, 0, (), False), (4, 14, 14, ("a",), True), (5, 0, 0, (), False), (5, 3, 3, (), True)]
-    cut = {r.doc_id: r.text for r in contamination.cut_spans(table.where("doc_id < 4"), found).collect()}
-    assert cut == {1: "é So, ! end", 2: "a ; " + "x " * 60, 3: None}
+    clashing = table.withColumns({"spans": F.lit(1), "n_hit": F.lit(2)})
+    cut = contamination.cut_contaminated(clashing, benchmark)
+    assert cut.columns == clashing.columns
+    assert sorted((r.doc_id, r.text or "") for r in cut.collect()) == [(1, "é So, ! end"), (2, "a ; " + "x " * 60), (3, ""), (4, ""), (5, ""), (5, "")]
     assert contamination.drop_contaminated(table, benchmark).count() == 3
 
 
@@ -187,3 +189,39 @@ def test_columns_named_like_working_ones_do_not_clash(spark):
     kept = minhash.drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert {r.doc_id for r in kept.where("doc_id >= 40").collect()} == {40}
+
+
+def test_windows_that_several_items_share_name_them_all():
+    words = [f"w{i}" for i in range(20)]
+    sets = contamination.window_sets([("a", " ".join(words)), ("b", " ".join(words[3:])), (None, " ".join(words[:13]))])
+    (found,) = contamination._scan(pa.array([" ".join(words[:13]), " ".join(words[4:]), " ".join(words[:12])]), sets)
+    assert found.items == [["a"], ["a", "b"], []] and found.n_hit.tolist() == [13, 16, 0]
+
+
+def test_one_row_of_a_repeated_id_stays_and_rows_without_id_are_kept(spark):
+    texts = _texts(8, ENGLISH + " " + GERMAN, 3)
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[2]), (None, texts[2]), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = minhash.drop_near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 3]
+    assert all(r.kept and r.component_id is None for r in minhash.near_duplicates(table).where("doc_id is null").collect())
+
+
+def test_every_unlabelled_page_teaches_whatever_the_number_of_files(spark):
+    """Unlabelled pages move the weights, and the split into tasks changes nothing."""
+    good, bad = _texts(1, ENGLISH, 200), [t.upper().replace(" ", "!! ") for t in _texts(2, ENGLISH, 200)]
+    rows = [(i, t, "en", "clean" if i < 200 else "junk") for i, t in enumerate(good + bad)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 400, 2)] * 2, "doc_id long, good int")
+    scores = [{r.doc_id: r.score for r in quality.score_quality(table, quality.fit_quality(table.repartition(n), labels)).collect()} for n in (1, 7)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+    assert all((s >= 0.5) == (i < 200) for i, s in scores[0].items())
+    nothing_else = quality.fit_quality(table.where("doc_id % 2 = 0"), labels)
+    assert nothing_else is not None and nothing_else.text.weights != pytest.approx(quality.fit_quality(table, labels).text.weights)
+
+
+def test_token_files_hold_documents_without_an_id(spark):
+    tokenizer, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), scratch_dir(spark, "tokens")
+    tokenfiles.write_token_files(spark.createDataFrame([(None, "a"), (-5, None), (7, "b"), (7, "b")], "doc_id long, text string"), folder, tokenizer, end_id=2)
+    got = tokenfiles.read_token_files(spark, folder).orderBy("start").collect()
+    assert [(r.doc_id, r.start, len(r.ids) // 4) for r in got] == [(None, 0, 2), (-5, 2, 1), (7, 3, 2), (7, 5, 2)]
