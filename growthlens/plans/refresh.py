@@ -13,6 +13,7 @@ reruns or resumed runs ends with exactly the tables of one full load.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,26 @@ def landed_batch(feeds: Feeds, feed: str, since: dt.datetime | None, as_of: dt.d
     return df
 
 
+def publish(store: SnapshotStore, current: dict[str, DataFrame], today: dt.date, parallel_commits: int = 4) -> list[tuple[str, int]]:
+    """Commit every table that derives from the feeds' current rows; returns their names and row counts.
+
+    ``today`` dates the daily KPIs of a warehouse without any records.
+    """
+    wh = Warehouse(Feeds(store.spark, None, current))
+    from growthlens.plans import funnels, kpis, matching
+
+    outputs = {name: getattr(wh, prop) for name, prop in PUBLISHED.items()}
+    outputs["stage_timeline"] = funnels.stage_timeline(wh)
+    outputs["lead_bridge"] = matching.match_ad_leads(wh.ad_leads, wh.contacts)
+    first, last = kpis.recorded_days(wh)
+    outputs["daily_kpis"] = kpis.daily_kpis(wh, first or today, last or today)
+    # The derived tables are independent Spark jobs; submitting them from a
+    # few threads keeps the cluster busy while small tables commit.
+    with ThreadPoolExecutor(max_workers=parallel_commits) as pool:
+        done = dict(zip(outputs, pool.map(lambda item: store.commit(item[0], item[1]).count(), outputs.items())))
+    return [(name, done[name]) for name in outputs]
+
+
 def refresh_warehouse(
     spark: SparkSession,
     feeds_root: str,
@@ -194,7 +215,6 @@ def refresh_warehouse(
     feeds = Feeds(spark, feeds_root)
     state = store.read(STATE_TABLE)
     marks = {r["feed"]: r["high_water"] for r in state.collect()} if (state is not None and mode == "incremental") else {}
-    from concurrent.futures import ThreadPoolExecutor
 
     def load(feed: str):
         """Merge one feed's newly landed rows into its current raw table."""
@@ -214,21 +234,7 @@ def refresh_warehouse(
         loaded = list(pool.map(load, FEED_NAMES))
     current = {feed: df for feed, df, _ in loaded}
     new_marks = [(feed, hw) for feed, _, hw in loaded if feed in feeds_with_marks(feeds)]
-    wh = Warehouse(Feeds(spark, None, current))
-    from growthlens.plans import funnels, kpis, matching
-
-    outputs = {name: getattr(wh, prop) for name, prop in PUBLISHED.items()}
-    outputs["stage_timeline"] = funnels.stage_timeline(wh)
-    outputs["lead_bridge"] = matching.match_ad_leads(wh.ad_leads, wh.contacts)
-    first, last = kpis.recorded_days(wh)
-    outputs["daily_kpis"] = kpis.daily_kpis(wh, first or as_of.date(), last or as_of.date())
-    # The derived tables are independent Spark jobs; submitting them from a
-    # few threads keeps the cluster busy while small tables commit.
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=parallel_commits) as pool:
-        done = dict(zip(outputs, pool.map(lambda item: store.commit(item[0], item[1]).count(), outputs.items())))
-    counts = [(name, done[name]) for name in outputs]
+    counts = publish(store, current, as_of.date(), parallel_commits)
     # The high-water mark is recorded only after every table is committed.
     store.commit(STATE_TABLE, spark.createDataFrame(new_marks, "feed string, high_water timestamp_ntz"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
