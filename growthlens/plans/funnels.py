@@ -68,11 +68,14 @@ def stage_timeline(wh: Warehouse) -> DataFrame:
 
     A warehouse read from a store returns the timeline that the refresh stored.
     """
-    return wh.table("stage_timeline", lambda: _observed_timeline(wh))
+    return wh.table("stage_timeline", lambda: observed_timeline(wh))
 
 
-def _observed_timeline(wh: Warehouse) -> DataFrame:
+def observed_timeline(wh: Warehouse, contacts: DataFrame | None = None) -> DataFrame:
+    """The timeline from the observations themselves, of all contacts or only of those given."""
     obs = stage_observations(wh).withColumn("obs_date", local_date("observed_at"))
+    if contacts is not None:
+        obs = obs.join(contacts, "contact_id", "left_semi")
     return (
         obs.groupBy("contact_id", "obs_date")
         .agg(F.max(F.struct("observed_at", "stage")).alias("l"))

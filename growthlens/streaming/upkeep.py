@@ -11,19 +11,20 @@ restart changes nothing and the result equals the batch load.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.config import DEFAULTS, Window
-from growthlens.operators.tables import SnapshotStore, merge_latest, upsert
+from growthlens.operators.tables import SnapshotStore
 from growthlens.plans import kpis
-from growthlens.plans.refresh import FEED_KEYS
+from growthlens.plans.derived import merge_events, record_changes, update_daily_kpis, update_timeline
+from growthlens.plans.refresh import merge_feed, quarantine
 from growthlens.plans.warehouse import Warehouse
 from growthlens.sources import Feeds
 
 REFRESH_FEEDS = ("crm_contacts", "crm_opportunities", "crm_appointments", "crm_submissions")
+#: What the daily KPIs and the stage timeline count besides.
+DERIVED_FEEDS = ("crm_messages", "ad_insights", "web_reports")
 KPI_FEEDS = ("crm_contacts", "crm_appointments", "crm_opportunities", "ad_insights")
 
 
@@ -47,29 +48,50 @@ def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _current_warehouse(spark: SparkSession, feeds: Feeds, store: SnapshotStore) -> Warehouse:
+def _current_warehouse(source: Feeds, store: SnapshotStore, streamed: tuple[str, ...]) -> Warehouse:
+    """The warehouse of all rows processed so far; feeds that are not streamed are read as they are."""
     frames = {}
-    for feed in FEED_KEYS:
+    for feed in streamed:
         stored = store.read(f"raw_{feed}")
-        if stored is not None:
-            frames[feed] = stored
-    return Warehouse(feeds.with_override(**frames))
+        frames[feed] = source[feed].where(F.lit(False)) if stored is None else stored
+    tables = {"stage_events": lambda: store.read("stage_events")} if store.exists("stage_events") else {}
+    return Warehouse(source.with_override(**frames), tables)
+
+
+def _apply(store: SnapshotStore, source: Feeds, streamed: tuple[str, ...], feed: str, batch: DataFrame, timeline: bool) -> None:
+    """Merge one micro-batch and bring the derived tables up to date with it."""
+    batch = quarantine(store, feed, batch)
+    record_changes(store, feed, batch)
+    if feed == "crm_messages":
+        merge_events(store, batch)
+    else:
+        merge_feed(store, feed, batch)
+    wh = _current_warehouse(source, store, streamed)
+    update_daily_kpis(store, wh)
+    if timeline:
+        update_timeline(store, wh)
+
+
+def _keep_current(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, streamed: tuple[str, ...], timeline: bool) -> tuple[SnapshotStore, Feeds]:
+    store, source = SnapshotStore(spark, store_root), Feeds(spark, feeds_root)
+    for feed in streamed:
+
+        def handle(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
+            _apply(store, source, streamed, feed, batch, timeline)
 
+        _run_stream(_feed_stream(spark, source, feed), handle, f"{checkpoint_root}/{feed}")
+    return store, source
 
-def stream_refresh(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, feeds: tuple[str, ...] = REFRESH_FEEDS) -> DataFrame:
+
+def stream_refresh(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, feeds: tuple[str, ...] = REFRESH_FEEDS + DERIVED_FEEDS) -> DataFrame:
     """Keep contacts, deals (and follower pairs), appointments and submissions
-    current from their landed streams; return row counts per table."""
-    store = SnapshotStore(spark, store_root)
-    src = Feeds(spark, feeds_root)
-    for feed in feeds:
-        key, upd = FEED_KEYS[feed]
-
-        def apply(batch: DataFrame, batch_id: int, feed: str = feed, key=key, upd=upd) -> None:
-            merged = merge_latest(store.read(f"raw_{feed}"), batch, key, upd)
-            store.commit(f"raw_{feed}", merged)
-
-        _run_stream(_feed_stream(spark, src, feed), apply, f"{checkpoint_root}/{feed}")
-    wh = _current_warehouse(spark, src, store)
+    current from their landed streams; return row counts per table.
+
+    After every micro-batch the stored ``daily_kpis`` and ``stage_timeline`` equal a full
+    rebuild from the rows processed so far, though only touched days and contacts are computed.
+    """
+    store, source = _keep_current(spark, feeds_root, store_root, checkpoint_root, feeds, timeline=True)
+    wh = _current_warehouse(source, store, feeds)
     tables = {
         "contacts": wh.contacts,
         "opportunities": wh.opportunities,
@@ -87,22 +109,6 @@ def run_stream_refresh(spark, root: str) -> DataFrame:
     return stream_refresh(spark, root, scratch_dir(spark, "stream-store"), scratch_dir(spark, "stream-ckpt"))
 
 
-# Dates of the daily KPI table that a row of each feed contributes to (UTC).
-def _kpi_dates(feed: str, df: DataFrame) -> DataFrame:
-    if feed == "crm_contacts":
-        cols = [F.to_date("date_added")]
-    elif feed == "crm_appointments":
-        cols = [F.to_date("start_time")]
-    elif feed == "crm_opportunities":
-        cols = [F.to_date("updated_at"), F.to_date("created_at")]
-    else:
-        cols = [F.try_to_date(F.col("date_start"), "yyyy-MM-dd")]
-    return df.select(F.explode(F.array(*cols)).alias("date")).where(F.col("date").isNotNull()).distinct()
-
-
-#: Days whose KPIs are still to be recomputed.
-PENDING_DAYS = "_pending_days"
-
 STREAM_KPI_COLUMNS = ("date", "total_leads", "paid_leads", "organic_leads", "bookings", "shows", "no_shows", "meta_spend", "cpl")
 
 
@@ -110,36 +116,9 @@ def stream_daily_kpis(spark: SparkSession, feeds_root: str, store_root: str, che
     """Keep the daily KPI table current from landed streams; return its rows for the window.
 
     For every micro-batch the days touched by both the replaced (old) and
-    the new versions of changed rows are recomputed from the current tables
-    and upserted by date.  These days are stored before the rows change and
-    cleared after the KPIs are written, so a run that stops in between still
-    corrects the old day once it resumes.
+    the new versions of changed rows are recomputed from the current tables.
     """
-    store = SnapshotStore(spark, store_root)
-    src = Feeds(spark, feeds_root)
-    for feed in KPI_FEEDS:
-        key, upd = FEED_KEYS[feed]
-        keys = [key] if isinstance(key, str) else list(key)
-
-        def apply(batch: DataFrame, batch_id: int, feed: str = feed, key=key, upd=upd, keys=keys) -> None:
-            stored, pending = store.read(f"raw_{feed}"), store.read(PENDING_DAYS)
-            touched = _kpi_dates(feed, batch)
-            if stored is not None:
-                old = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
-                touched = touched.unionByName(_kpi_dates(feed, old))
-            if pending is not None:
-                touched = touched.unionByName(pending)
-            touched = store.commit(PENDING_DAYS, touched.distinct())
-            store.commit(f"raw_{feed}", merge_latest(stored, batch, key, upd))
-            span = touched.agg(F.min("date"), F.max("date")).first()
-            if span[0] is None:
-                return
-            wh = _current_warehouse(spark, src, store)
-            fresh = kpis.daily_kpis(wh, span[0], span[1]).join(touched, "date", "left_semi")
-            store.commit("daily_kpis", upsert(store.read("daily_kpis"), fresh, ["date"]))
-            store.commit(PENDING_DAYS, touched.where(F.lit(False)))
-
-        _run_stream(_feed_stream(spark, src, feed), apply, f"{checkpoint_root}/{feed}")
+    store, _ = _keep_current(spark, feeds_root, store_root, checkpoint_root, KPI_FEEDS, timeline=False)
     table = store.read("daily_kpis")
     spine = kpis.date_spine(spark, window.since, window.until)
     rows = spine.join(table, "date", "left") if table is not None else spine

@@ -134,3 +134,50 @@ def test_impossible_rows_stop_the_commit_and_keyless_ones_are_set_aside(spark, s
     keyless = landed.limit(1).withColumn("payment_id", F.lit(None).cast("string"))
     assert quarantine(store, "crm_payments", keyless.unionByName(bad)).count() == 1
     assert store.read("quarantine_crm_payments").count() == 1
+
+
+def test_streams_keep_kpis_and_timeline_equal_to_a_full_rebuild(spark, small, tmp_path):
+    """Also after deals moved to another contact, day and stage, and after a stop before the timeline was written."""
+    from growthlens.plans import funnels
+    from growthlens.plans.warehouse import Warehouse
+
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    for source in Path(small).glob("*.parquet"):
+        if source.name != "crm_opportunities.parquet":
+            (feeds / source.name).symlink_to(source)
+    landed = spark.read.parquet(f"{small}/crm_opportunities.parquet")
+    # Made up for the test: a few deals land again, later, under another contact and closed.
+    other = landed.agg(F.max("contact_id")).first()[0]
+    again = landed.where("crc32(opportunity_id) % 9 = 0").withColumns(
+        {"landed_at": F.expr("landed_at + interval 400 days"), "updated_at": F.expr("updated_at + interval 3 days"), "contact_id": F.lit(other), "status": F.lit("won")}
+    )
+    path = str(feeds / "crm_opportunities.parquet")
+    landed.coalesce(1).write.parquet(path)
+    run = lambda: stream_refresh(spark, str(feeds), str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+
+    def check():
+        wh = Warehouse.open(spark, str(feeds))
+        wanted = {"stage_timeline": funnels.stage_timeline(wh), "daily_kpis": kpis.daily_kpis(wh, *kpis.recorded_days(wh))}
+        for name, want in wanted.items():
+            assert sorted(map(repr, store.read(name).select(want.columns).collect())) == sorted(map(repr, want.collect())), name
+
+    run()
+    check()
+    before = store._current("stage_timeline")
+    again.coalesce(1).write.mode("append").parquet(path)
+    commit = SnapshotStore.commit
+
+    def stopping(self, name, df, *how):
+        if name == "_timeline_rows":
+            raise RuntimeError("stopped")
+        return commit(self, name, df, *how)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(SnapshotStore, "commit", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    check()
+    assert any(before.get(part) == path for part, path in store._current("stage_timeline").items())
