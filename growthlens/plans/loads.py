@@ -625,18 +625,18 @@ WEB_COLUMNS = (
 # ---------------------------------------------------------------- ad leads
 
 
-def normalize_ad_leads(raw: DataFrame) -> DataFrame:
-    """Ad-platform leads, one row per lead id, with email and phone pulled out."""
-    dedup = raw.where(F.col("lead_id").isNotNull())
+def lead_field(name: str) -> Column:
+    """First value that a lead form holds under a name."""
+    hit = F.try_element_at(F.filter("field_data", lambda f: f["name"] == name), F.lit(1))
+    return F.try_element_at(hit["values"], F.lit(1))
 
-    def field(name: str) -> Column:
-        hit = F.try_element_at(F.filter("field_data", lambda f: f["name"] == name), F.lit(1))
-        return F.try_element_at(hit["values"], F.lit(1))
 
-    return dedup.select(
+def normalize_ad_leads(raw: DataFrame) -> DataFrame:
+    """Ad-platform leads, one row per lead id, with email and phone pulled out."""
+    return raw.where(F.col("lead_id").isNotNull()).select(
         "lead_id", "ad_id", "campaign_id", "form_id", "created_time",
-        field("email").alias("lead_email"), field("phone_number").alias("lead_phone"), field("full_name").alias("lead_name"),
-        field("city").alias("lead_city"),
+        lead_field("email").alias("lead_email"), lead_field("phone_number").alias("lead_phone"), lead_field("full_name").alias("lead_name"),
+        lead_field("city").alias("lead_city"),
     ).distinct()
 
 

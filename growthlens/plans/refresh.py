@@ -196,7 +196,7 @@ def publish(store: SnapshotStore, current: dict[str, DataFrame], today: dt.date,
 
 def refresh_warehouse(
     spark: SparkSession,
-    feeds_root: str,
+    feeds_root: str | Feeds,
     store_root: str,
     as_of: dt.datetime,
     mode: str = "incremental",
@@ -212,7 +212,7 @@ def refresh_warehouse(
     does the high-water mark.
     """
     store = SnapshotStore(spark, store_root)
-    feeds = Feeds(spark, feeds_root)
+    feeds = feeds_root if isinstance(feeds_root, Feeds) else Feeds(spark, feeds_root)
     state = store.read(STATE_TABLE)
     marks = {r["feed"]: r["high_water"] for r in state.collect()} if (state is not None and mode == "incremental") else {}
 

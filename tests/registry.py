@@ -76,6 +76,7 @@ JOBS = {
     "cohort_drift": quality.run_cohort_drift,
     "touchpoint_attribution": credit.run_touchpoint_attribution,
     "campaign_return": credit.run_campaign_return,
+    "paid_platforms": credit.run_paid_platforms,
     "first_response": credit.run_first_response,
     "furthest_stages": funnels.run_furthest_stages,
     "website_lead_activities": web.run_website_lead_activities,
