@@ -43,11 +43,6 @@ def _feed_stream(spark: SparkSession, feeds: Feeds, feed: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_source_path(spark, feeds.path(feed)))
 
 
-def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
 def _current_warehouse(source: Feeds, store: SnapshotStore, streamed: tuple[str, ...]) -> Warehouse:
     """The warehouse of all rows processed so far; feeds that are not streamed are read as they are."""
     frames = {}
@@ -58,40 +53,43 @@ def _current_warehouse(source: Feeds, store: SnapshotStore, streamed: tuple[str,
     return Warehouse(source.with_override(**frames), tables)
 
 
-def _apply(store: SnapshotStore, source: Feeds, streamed: tuple[str, ...], feed: str, batch: DataFrame, timeline: bool) -> None:
-    """Merge one micro-batch and bring the derived tables up to date with it."""
+def _merge(store: SnapshotStore, feed: str, batch: DataFrame) -> None:
     batch = quarantine(store, feed, batch)
     record_changes(store, feed, batch)
     if feed == "crm_messages":
         merge_events(store, batch)
     else:
         merge_feed(store, feed, batch)
+
+
+def _keep_current(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, streamed: tuple[str, ...], timeline: bool) -> tuple[SnapshotStore, Warehouse]:
+    """Process everything that landed since the last run, then bring the derived tables up to date with it."""
+    store, source = SnapshotStore(spark, store_root), Feeds(spark, feeds_root)
+    running = []
+    try:
+        for feed in streamed:
+            batches = _feed_stream(spark, source, feed).writeStream.foreachBatch(lambda batch, _, feed=feed: _merge(store, feed, batch))
+            running.append(batches.option("checkpointLocation", f"{checkpoint_root}/{feed}").trigger(availableNow=True).start())
+        for stream in running:
+            stream.awaitTermination()
+    finally:
+        for stream in running:
+            stream.stop()
     wh = _current_warehouse(source, store, streamed)
     update_daily_kpis(store, wh)
     if timeline:
         update_timeline(store, wh)
-
-
-def _keep_current(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, streamed: tuple[str, ...], timeline: bool) -> tuple[SnapshotStore, Feeds]:
-    store, source = SnapshotStore(spark, store_root), Feeds(spark, feeds_root)
-    for feed in streamed:
-
-        def handle(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
-            _apply(store, source, streamed, feed, batch, timeline)
-
-        _run_stream(_feed_stream(spark, source, feed), handle, f"{checkpoint_root}/{feed}")
-    return store, source
+    return store, wh
 
 
 def stream_refresh(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, feeds: tuple[str, ...] = REFRESH_FEEDS + DERIVED_FEEDS) -> DataFrame:
     """Keep contacts, deals (and follower pairs), appointments and submissions
     current from their landed streams; return row counts per table.
 
-    After every micro-batch the stored ``daily_kpis`` and ``stage_timeline`` equal a full
-    rebuild from the rows processed so far, though only touched days and contacts are computed.
+    After every run the stored ``daily_kpis`` and ``stage_timeline`` equal a full rebuild
+    from the rows processed so far, though only touched days and contacts are computed.
     """
-    store, source = _keep_current(spark, feeds_root, store_root, checkpoint_root, feeds, timeline=True)
-    wh = _current_warehouse(source, store, feeds)
+    _, wh = _keep_current(spark, feeds_root, store_root, checkpoint_root, feeds, timeline=True)
     tables = {
         "contacts": wh.contacts,
         "opportunities": wh.opportunities,
@@ -115,7 +113,7 @@ STREAM_KPI_COLUMNS = ("date", "total_leads", "paid_leads", "organic_leads", "boo
 def stream_daily_kpis(spark: SparkSession, feeds_root: str, store_root: str, checkpoint_root: str, window: Window) -> DataFrame:
     """Keep the daily KPI table current from landed streams; return its rows for the window.
 
-    For every micro-batch the days touched by both the replaced (old) and
+    After every run the days touched by both the replaced (old) and
     the new versions of changed rows are recomputed from the current tables.
     """
     store, _ = _keep_current(spark, feeds_root, store_root, checkpoint_root, KPI_FEEDS, timeline=False)
