@@ -5,6 +5,9 @@ tiles of vectors are multiplied over leading coordinates first; what the remaini
 ones can still add is bounded by the product of their norms, so most pairs are ruled
 out early. Tiles too far apart on the first coordinate are never paired. Both bounds
 are exact: no pair at the threshold is lost.
+
+Every vector is stored once. The tasks that compare tiles read them from there, so the
+number of comparisons grows with the square of the rows, but the disk space does not.
 """
 
 from __future__ import annotations
@@ -20,12 +23,16 @@ from growthlens.operators import connected_components
 from growthlens.session import written
 
 SIMILARITY = 0.9
-TILE_ROWS = 2048
+TILE_ROWS = 4096
 #: Vectors at most that the principal components are fitted to; they decide speed, not results.
 FIT_ROWS = 20_000
 #: Share of a tile pair below which the remaining candidates are computed one by one.
 _SPARSE = 0.01
+#: Rows of a tile that are multiplied with another tile at a time.
+_STRIP = 512
 _SLACK = 1e-9
+#: More than single precision can lose in a product of unit vectors.
+_SINGLE_SLACK = 1e-4
 
 
 def usable(vector: str) -> Column:
@@ -35,32 +42,54 @@ def usable(vector: str) -> Column:
     return v.isNotNull() & ~bad & F.exists(v, lambda x: x != 0)
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Unit vectors in double precision; shorter ones end in zeros."""
+def _components(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors as rows in their own precision; shorter ones end in zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    out = np.zeros((len(vectors), width))
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), flat.dtype if flat.dtype.kind == "f" else np.float64)
     out[np.arange(width) < sizes[:, None]] = flat
+    return out
+
+
+def _units(rows: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision."""
+    out = rows.astype(np.float64)
     out /= np.abs(out).max(axis=1, keepdims=True)
     return out / np.sqrt(np.einsum("ij,ij->i", out, out))[:, None]
 
 
-def _linked(a: np.ndarray, b: np.ndarray, turn: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+def _outline(units: np.ndarray, turn: np.ndarray, lead: int) -> np.ndarray:
+    """Leading coordinates and the length of the rest. Products of outlines are never below those of the vectors."""
+    turned = units @ turn
+    rest = np.sqrt(np.einsum("ij,ij->i", turned[:, lead:], turned[:, lead:]))
+    return np.column_stack([turned[:, :lead], rest]).astype(np.float32)
+
+
+def _leading(sample: np.ndarray, turn: np.ndarray, limit: float) -> int:
+    """Number of leading coordinates that rule out nearly all pairs of a sample."""
+    width, some = sample.shape[1], sample[:1000]
+    for eighths in range(1, 8):
+        outline = _outline(some, turn, width * eighths // 8)
+        if np.mean(outline @ outline.T >= limit) <= _SPARSE / 20 + 1 / len(some):
+            return width * eighths // 8
+    return width
+
+
+def _linked(a: np.ndarray, b: np.ndarray, outline_a: np.ndarray, outline_b: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of the rows of two tiles whose cosine reaches the limit, ordered by the first."""
-    x, y = a @ turn, b @ turn
-    part, done, width = np.zeros((len(a), len(b))), 0, a.shape[1]
-    for stop in (width // 8, width // 4, width // 2):
-        if stop > done:
-            part += x[:, done:stop] @ y[:, done:stop].T
-            rest = [np.sqrt(np.einsum("ij,ij->i", m[:, stop:], m[:, stop:])) for m in (x, y)]
-            near = part >= limit - _SLACK - np.outer(*rest)
-            done = stop
-            if np.count_nonzero(near) <= _SPARSE * near.size:
-                i, j = np.nonzero(near)
-                keep = [np.einsum("ij,ij->i", a[i[k : k + 50_000]], b[j[k : k + 50_000]]) >= limit for k in range(0, len(i), 50_000)]
-                keep = np.concatenate([np.zeros(0, bool), *keep])
-                return i[keep], j[keep]
-    return np.nonzero(a @ b.T >= limit)
+    found = []
+    for start in range(0, len(a), _STRIP):
+        near = np.flatnonzero(outline_a[start : start + _STRIP] @ outline_b.T >= limit - _SINGLE_SLACK)
+        if len(near) <= _SPARSE * _STRIP * len(b):
+            i, j = np.divmod(near, len(b))
+            i += start
+            keep = np.einsum("ij,ij->i", a[i], b[j]) >= limit
+            i, j = i[keep], j[keep]
+        else:
+            i, j = np.nonzero(a[start : start + _STRIP] @ b.T >= limit)
+            i += start
+        found.append((i, j))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
 def _smallest_reachable(i: np.ndarray, j: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -96,14 +125,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     if not n:
         return result.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1, FIT_ROWS / n) * (1 << 30))).select("v").toArrow()["v"].combine_chunks()
-    sample = _matrix(picked, width) if len(picked) else np.eye(width)
+    sample = _units(_components(picked, width)) if len(picked) else np.eye(width)
     turn = np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
+    lead = _leading(sample, turn, limit)
     tiles = math.ceil(n / TILE_ROWS)
     bounds = np.quantile(sample @ turn[:, 0], np.arange(1, tiles) / tiles)
 
     def assign(batches):
         for batch in batches:
-            first = _matrix(batch.column(1), width) @ turn[:, 0]
+            first = _units(_components(batch.column(1), width)) @ turn[:, 0]
             low, high = (np.searchsorted(bounds, first, side) for side in ("left", "right"))
             tile = low + batch.column(0).to_numpy() % (high - low + 1)  # equal values over all tiles they fill
             yield pa.RecordBatch.from_arrays([pa.array(tile), *batch.columns, pa.array(first)], ["tile", "id", "v", "first"])
@@ -132,29 +162,47 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     lows = np.array([x.low for x in extent])
     last = np.searchsorted(lows, [x.high + reach for x in extent], side="right") - 1
     order = spark.createDataFrame([(x.block, k, int(last[k])) for k, x in enumerate(extent)], "block long, place int, last int")
-    blocks = written(blocks.join(order, "block").select("place", "last", "ids", "data"), "ordered-tiles")
-    pairs = blocks.select(F.col("place").alias("a"), F.explode(F.sequence("place", "last")).alias("b"))
-    sides = [blocks.select(F.col("place").alias(s), F.col("ids").alias(f"ids_{s}"), F.col("data").alias(f"data_{s}")) for s in "ab"]
-    pairs = pairs.repartition(max(1, len(extent)), "a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "ids_a", "data_a", "ids_b", "data_b")
+    ordered = blocks.join(F.broadcast(order), "block")
+    sides = [ordered.select(F.col("place").alias(s), F.col("last").alias(f"last_{s}"), F.col("ids").alias(f"ids_{s}"), F.col("data").alias(f"data_{s}")) for s in "ab"]
+    # Each task reads its two groups of tiles from storage; a join by key would first write a copy of a tile for every pair.
+    pairs = sides[0].join(sides[1].hint("shuffle_replicate_nl"), F.expr("a <= b and b <= last_a"))
+    pairs = pairs.select("a", "b", "ids_a", "data_a", "ids_b", "data_b")
+
+    def opened(row: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(row[f"ids_{side}"], np.int64)
+        data = row[f"data_{side}"]
+        units = _units(np.frombuffer(data, f"f{len(data) // (len(ids) * width)}").reshape(-1, width))
+        return units, _outline(units, turn, lead)
 
     def compare(batches):
+        place, a, known = None, None, {}
         for batch in batches:
             for row in batch.to_pylist():
-                own = {s: np.frombuffer(row[f"ids_{s}"], np.int64) for s in "ab"}
-                units = {s: np.frombuffer(row[f"data_{s}"], np.float64).reshape(-1, width) for s in "ab"}
-                i, j = _linked(units["a"], units["b"], turn, limit)
-                if row["a"] == row["b"]:
+                if row["a"] != place:
+                    place, a = row["a"], opened(row, "a")
+                b = a if row["b"] == place else opened(row, "b")
+                i, j = _linked(a[0], b[0], a[1], b[1], limit)
+                if row["b"] == place:
                     i, j = i[i != j], j[i != j]
-                if len(i):
-                    left = own["a"].copy()
-                    right = left if row["a"] == row["b"] else own["b"].copy()
-                    _smallest_reachable(i, j, left, right)
-                    found = [(own["a"], left, np.bincount(i, minlength=len(left)))]
-                    if row["a"] != row["b"]:
-                        found.append((own["b"], right, np.bincount(j, minlength=len(right))))
-                    for ids, labels, counts in found:
-                        has = counts > 0
-                        yield pa.RecordBatch.from_arrays([pa.array(x[has]) for x in (ids, labels, counts)], ["id", "label", "n"])
+                if not len(i):
+                    continue
+                for s in "ab":  # ids, the smallest id known to be reachable, and links of each row
+                    if row[s] not in known:
+                        ids = np.frombuffer(row[f"ids_{s}"], np.int64)
+                        known[row[s]] = ids, ids.copy(), np.zeros(len(ids), np.int64)
+                touched = {row[s]: known[row[s]] for s in "ab"}
+                before = np.concatenate([labels for _, labels, _ in touched.values()])
+                _smallest_reachable(i, j, known[row["a"]][1], known[row["b"]][1])
+                after = np.concatenate([labels for _, labels, _ in touched.values()])
+                known[row["a"]][2][:] += np.bincount(i, minlength=len(a[0]))
+                if row["b"] != place:
+                    known[row["b"]][2][:] += np.bincount(j, minlength=len(b[0]))
+                # A label that gives way to a smaller one stays linked to it.
+                moved = np.unique(np.stack([before, after], axis=1)[before != after], axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(moved[:, 0]), pa.array(moved[:, 1]), pa.array(np.zeros(len(moved), np.int64))], ["id", "label", "n"])
+        for ids, _, counts in known.values():
+            has = counts > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(ids[has]), pa.array(counts[has])], ["id", "label", "n"])
 
     links = written(pairs.mapInArrow(compare, "id long, label long, n long"), "links")
     groups = connected_components(links.select("id", "label")).withColumnRenamed("node", "id")
@@ -167,6 +215,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 def _tile_row(pieces: list[pa.RecordBatch], width: int) -> pa.RecordBatch:
     rows = pa.Table.from_batches(pieces).combine_chunks()
     ids, first = rows["id"].to_numpy().astype(np.int64), rows["first"].to_numpy()
-    data = _matrix(rows["v"].combine_chunks(), width)
+    data = _components(rows["v"].combine_chunks(), width)
     columns = [pa.array([first.min()]), pa.array([first.max()]), pa.array([ids.tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["low", "high", "ids", "data"])

@@ -82,6 +82,21 @@ def test_vectors_link_exactly(spark, monkeypatch):
     assert vectors.near_duplicate_vectors(table.where("vec_id > 299")).agg(F.sum("n_links")).first()[0] == 0
 
 
+def test_comparing_vectors_copies_none_of_them(spark, monkeypatch):
+    plans, write = {}, vectors.written
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(vectors, "written", watched)
+    monkeypatch.setattr(vectors, "TILE_ROWS", 16)
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=12)]) for i in range(100)]
+    assert vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).count() == 100
+    assert "CartesianProduct" in plans["links"] and "Exchange hashpartitioning" not in plans["links"]
+
+
 def test_languages_are_told_apart_and_odd_texts_rejected(docs, spark):
     model = language.fit_languages(docs.where("doc_id % 2 = 0 and doc_id < 180"))
     got = {r.doc_id: r for r in language.identify_language(docs, model).collect()}
