@@ -50,7 +50,7 @@ def _current_warehouse(source: Feeds, store: SnapshotStore, streamed: tuple[str,
         stored = store.read(f"raw_{feed}")
         frames[feed] = source[feed].where(F.lit(False)) if stored is None else stored
     tables = {"stage_events": lambda: store.read("stage_events")} if store.exists("stage_events") else {}
-    return Warehouse(source.with_override(**frames), tables)
+    return Warehouse(source.with_override(**frames), tables, current=streamed)
 
 
 def _merge(store: SnapshotStore, feed: str, batch: DataFrame) -> None:

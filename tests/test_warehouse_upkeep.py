@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from growthlens.config import Window
 from growthlens.operators.tables import BlockedCommit, SnapshotStore, merge_latest
 from growthlens.plans import kpis
-from growthlens.plans.refresh import merge_feed, quarantine, refresh_warehouse
+from growthlens.plans.refresh import FEED_KEYS, merge_feed, quarantine, refresh_warehouse
+from growthlens.plans.warehouse import Warehouse
 from growthlens.sources import Feeds
 from growthlens.streaming.upkeep import STREAM_KPI_COLUMNS, stream_daily_kpis, stream_refresh
 
@@ -30,6 +31,16 @@ def test_incremental_runs_equal_one_full_load(spark, small):
     assert inc == full
 
 
+def test_tables_of_current_rows_are_built_without_a_shuffle(spark, small):
+    feeds = Feeds(spark, small)
+    current = {name: merge_latest(None, feeds[name], FEED_KEYS[name][0]).localCheckpoint() for name in ("crm_contacts", "crm_messages", "ad_leads", "crm_payments")}
+    wh, anew = Warehouse(feeds.with_override(**current), current=current), Warehouse(feeds.with_override(**current))
+    for name in ("contacts", "messages", "stage_events", "ad_leads", "payments"):
+        rows = getattr(wh, name)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString(), name
+        assert rows.exceptAll(getattr(anew, name)).isEmpty() and rows.count() == getattr(anew, name).count()
+
+
 def test_stream_refresh_equals_batch_and_survives_restart(spark, small):
     store, ckpt = tempfile.mkdtemp(prefix="st-"), tempfile.mkdtemp(prefix="ck-")
     first = _counts(stream_refresh(spark, small, store, ckpt))
