@@ -2,7 +2,9 @@
 
 Each feed is read with ``readStream`` and processed with ``foreachBatch``
 under ``trigger(availableNow=True)`` and a checkpoint, so a stopped job
-resumes where it left off.  No watermark is set: a late or restated row must
+resumes where it left off.  All files that landed since the last run form one
+micro-batch, because each batch rewrites the months it touches: a batch per file
+would write the tables once per file.  No watermark is set: a late or restated row must
 still replace its entity's older version.  Every micro-batch merges into the
 current-version tables with "newest version wins", an idempotent and
 order-insensitive maximum, so a replayed batch (at-least-once delivery) or a
@@ -40,7 +42,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 def _feed_stream(spark: SparkSession, feeds: Feeds, feed: str) -> DataFrame:
     schema = feeds[feed].schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_source_path(spark, feeds.path(feed)))
+    return spark.readStream.schema(schema).parquet(stream_source_path(spark, feeds.path(feed)))
 
 
 def _current_warehouse(source: Feeds, store: SnapshotStore, streamed: tuple[str, ...]) -> Warehouse:

@@ -51,6 +51,21 @@ def test_stream_refresh_equals_batch_and_survives_restart(spark, small):
         assert full[name] == n, name
 
 
+def test_a_backlog_of_files_is_merged_at_once(spark, small, tmp_path):
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    for source in Path(small).glob("*.parquet"):
+        if source.name != "crm_contacts.parquet":
+            (feeds / source.name).symlink_to(source)
+    contacts = spark.read.parquet(f"{small}/crm_contacts.parquet")
+    contacts.repartition(6).write.parquet(str(feeds / "crm_contacts.parquet"))
+    w = Window(dt.date(2026, 4, 1), dt.date(2026, 6, 30))
+    got = stream_daily_kpis(spark, str(feeds), str(tmp_path / "store"), str(tmp_path / "checkpoint"), w)
+    assert len(list((tmp_path / "store" / "raw_crm_contacts").glob("v*"))) == 1
+    want = kpis.run_daily_kpis(spark, small, w).select(*STREAM_KPI_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_streamed_daily_kpis_equal_batch(spark, small):
     from growthlens.plans.warehouse import Warehouse
 
