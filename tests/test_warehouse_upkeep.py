@@ -15,7 +15,7 @@ from growthlens.plans import kpis
 from growthlens.plans.refresh import FEED_KEYS, merge_feed, quarantine, refresh_warehouse
 from growthlens.plans.warehouse import Warehouse
 from growthlens.sources import Feeds
-from growthlens.streaming.upkeep import STREAM_KPI_COLUMNS, stream_daily_kpis, stream_refresh
+from growthlens.streaming.upkeep import STREAM_KPI_COLUMNS, _feed_stream, stream_daily_kpis, stream_refresh
 
 
 def _counts(df):
@@ -51,6 +51,14 @@ def test_stream_refresh_equals_batch_and_survives_restart(spark, small):
         assert full[name] == n, name
 
 
+def test_landed_files_form_one_batch(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/crm_submissions.parquet").repartition(5).write.parquet(str(tmp_path / "crm_submissions.parquet"))
+    sizes = []
+    rows = _feed_stream(spark, Feeds(spark, str(tmp_path)), "crm_submissions").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    rows.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [spark.read.parquet(f"{small}/crm_submissions.parquet").count()]
+
+
 def test_a_backlog_of_files_is_merged_at_once(spark, small, tmp_path):
     feeds = tmp_path / "feeds"
     feeds.mkdir()
