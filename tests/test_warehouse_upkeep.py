@@ -59,6 +59,16 @@ def test_landed_files_form_one_batch(spark, small, tmp_path):
     assert sizes == [spark.read.parquet(f"{small}/crm_submissions.parquet").count()]
 
 
+def test_snapshots_are_stored_compactly(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = spark.range(10).selectExpr("id", "cast(id % 2 as string) as half")
+    store.commit("whole", rows)
+    store.commit("parted", rows, F.col("half"))
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+    assert store.read("whole").count() == store.read("parted").count() == 10
+
+
 def test_a_backlog_of_files_is_merged_at_once(spark, small, tmp_path):
     feeds = tmp_path / "feeds"
     feeds.mkdir()
