@@ -20,6 +20,9 @@ from growthlens.plans.warehouse import Warehouse
 from growthlens.session import written
 from growthlens.sources import Feeds
 
+#: Keys up to which every task gets all of them. Beyond it, feeds are shuffled to meet their keys.
+SHARED_KEYS = 2_000_000
+
 
 def personal_keys() -> dict[str, dict[str, Column]]:
     """What names a person in the rows of each feed: contact ids, e-mail keys and phone keys."""
@@ -46,11 +49,15 @@ def keys_of_people(contacts: DataFrame, requested: DataFrame) -> DataFrame:
     return people.select(pairs.alias("key")).select("key.*").dropna().distinct()
 
 
-def without_people(rows: DataFrame, named_by: dict[str, Column], erased: DataFrame) -> DataFrame:
-    """Rows that none of the erased keys names; those that name nobody stay."""
+def without_people(rows: DataFrame, named_by: dict[str, Column], erased: DataFrame, shared: bool = False) -> DataFrame:
+    """Rows that none of the erased keys names; those that name nobody stay.
+
+    With ``shared`` the keys are few enough to go to every task, and the rows stay where they are.
+    """
     columns = rows.columns
     for kind, value in named_by.items():
         gone = erased.where(F.col("kind") == kind).select(F.col("value").alias("_erased"))
+        gone = F.broadcast(gone) if shared else gone
         rows = rows.withColumn("_named", value).join(gone, F.col("_named") == F.col("_erased"), "left_anti").select(*columns)
     return rows
 
@@ -62,10 +69,11 @@ def erase_people(feeds: Feeds, requested: DataFrame, folder: str, store_root: st
     and kept. Both places must be new. A second run on the cleaned feeds removes nothing.
     """
     erased = written(keys_of_people(Warehouse(feeds).contacts, requested), "erased-keys")
+    shared = erased.count() <= SHARED_KEYS
     cleaned, counts = {}, []
     for name, named_by in personal_keys().items():
         path = f"{folder.rstrip('/')}/{name}.parquet"
-        without_people(feeds[name], named_by, erased).write.mode("errorifexists").parquet(path)
+        without_people(feeds[name], named_by, erased, shared).write.mode("errorifexists").parquet(path)
         cleaned[name] = feeds.spark.read.schema(feeds[name].schema).parquet(path)
         kept = cleaned[name].count()
         counts.append((name, feeds[name].count() - kept, kept))

@@ -27,6 +27,14 @@ def test_duplicate_contacts_are_found_through_shared_keys(spark):
     assert left.columns == payments.columns and sorted(row["n"] for row in left.collect()) == [3, 4, 4]
 
 
+def test_rows_stay_in_place_when_erased_keys_are_few(spark):
+    keys = spark.createDataFrame([("contact", "a"), ("email", "ann@x.test")], "kind string, value string")
+    fills = spark.createDataFrame([(1, "a", None), (2, "b", "Ann@x.test"), (3, None, None), (4, "b", "bob@x.test")], "n int, contact_id string, email string")
+    left = without_people(fills, personal_keys()["crm_submissions"], keys, shared=True)
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row["n"] for row in left.collect()) == [3, 4]
+
+
 def test_nobody_comes_back_from_cleaned_feeds(spark, small, tmp_path):
     feeds = Feeds(spark, small)
     contacts = Warehouse(feeds).contacts
