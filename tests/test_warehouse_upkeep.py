@@ -130,8 +130,7 @@ def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path,
     # Made up for the test: every appointment lands again, a day later and moved by a day.
     day = F.expr("INTERVAL 1 DAY")
     moved = landed.withColumns({"landed_at": F.col("landed_at") + day, "start_time": F.col("start_time") + day})
-    for batch in (landed, moved):
-        batch.coalesce(1).write.mode("append").parquet(str(feeds / "crm_appointments.parquet"))
+    land = lambda batch: batch.coalesce(1).write.mode("append").parquet(str(feeds / "crm_appointments.parquet"))
 
     w = Window(dt.date(2026, 4, 1), dt.date(2026, 6, 30))
     run = lambda: stream_daily_kpis(spark, str(feeds), str(tmp_path / "store"), str(tmp_path / "checkpoint"), w)
@@ -145,6 +144,9 @@ def test_streamed_kpis_correct_the_old_day_after_a_stop(spark, small, tmp_path,
 
     with monkeypatch.context() as patched:
         patched.setattr(SnapshotStore, "commit", stopping)
+        land(landed)
+        run()
+        land(moved)
         with pytest.raises(Exception, match="stopped"):
             run()
     got = run()
